@@ -156,16 +156,21 @@ ITEM_PAYLOAD = (
 )
 
 
-def current_versions(items: DataFrame) -> DataFrame:
+def current_versions(items: DataFrame, keep_order: bool = False) -> DataFrame:
     """The chosen record of each drug code with the columns the master needs,
-    and the number of records for the code (repeats included)."""
+    and the number of records for the code (repeats included).
+
+    With ``keep_order`` the ordering struct is kept as ``_ord``, so chosen
+    versions of two batches can be merged later with the same ``max_by``.
+    """
     require_columns(items, ("drug_code", "src_line"), "items")
     payload = F.struct(*[col_or_null(items, c).alias(c) for c in ITEM_PAYLOAD])
-    return (
-        items.groupBy("drug_code")
-        .agg(F.max_by(payload, _version_order(items)).alias("v"), F.count("*").alias("versions"))
-        .select("drug_code", "versions", "v.*")
-    )
+    order = _version_order(items)
+    aggs = [F.max_by(payload, order).alias("v"), F.count("*").alias("versions")]
+    if keep_order:
+        aggs.append(F.max(order).alias("_ord"))
+    out = items.groupBy("drug_code").agg(*aggs)
+    return out.select("drug_code", "versions", "v.*", *(["_ord"] if keep_order else []))
 
 
 def latest_item_versions(items: DataFrame) -> DataFrame:
@@ -174,11 +179,16 @@ def latest_item_versions(items: DataFrame) -> DataFrame:
     return current_versions(items).select("drug_code", "src_line", "valid_from", "valid_to", "versions")
 
 
-def _linked_versions(items: DataFrame, licenses: DataFrame) -> DataFrame:
-    cur = current_versions(items).withColumn("license_key", T.license_key(T.url_lic_id("license_url")))
+def link_versions(current: DataFrame, winners: DataFrame) -> DataFrame:
+    """Join chosen item versions to the key winners on the URL's license key."""
+    cur = current.withColumn("license_key", T.license_key(T.url_lic_id("license_url")))
     # Bounded by LICENSE_KEY_SPACE rows: safe to broadcast at any input size.
-    winners = F.broadcast(key_winners(licenses).drop("key_collisions"))
-    return cur.join(winners, "license_key", "left")
+    w = winners.drop(*[c for c in ("key_collisions",) if c in winners.columns])
+    return cur.join(F.broadcast(w), "license_key", "left")
+
+
+def _linked_versions(items: DataFrame, licenses: DataFrame) -> DataFrame:
+    return link_versions(current_versions(items), key_winners(licenses))
 
 
 def item_license_link(items: DataFrame, licenses: DataFrame) -> DataFrame:
@@ -202,7 +212,12 @@ def group_key(ingredient_n: Column, form_n: Column, strength_n: Column, atc_n: C
 def linked_master(items: DataFrame, licenses: DataFrame, decimal_safe_strength: bool = False) -> DataFrame:
     """The master with link details the feature builders need: the license key,
     the linked license record and its raw expiry date."""
-    linked = _linked_versions(items, licenses)
+    return master_from_links(_linked_versions(items, licenses), decimal_safe_strength)
+
+
+def master_from_links(linked: DataFrame, decimal_safe_strength: bool = False) -> DataFrame:
+    """Master fields from linked versions: first non-null of item and license
+    values, normalized text and the shortage group key."""
     strength_fn = T.strength_text_decimal_safe if decimal_safe_strength else T.strength_text
     m = linked.select(
         "drug_code",

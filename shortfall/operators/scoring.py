@@ -233,3 +233,22 @@ def risk_scores(
     cfg = cfg or ScoringConfig()
     comps = component_scores(assemble_features(master, supply, demand, recall, external), cfg)
     return scores_from_components(comps, cfg.weights)
+
+
+def market_exit_signal(items: DataFrame, master: DataFrame) -> DataFrame:
+    """An exit signal per group from the reimbursement listings themselves:
+    100 times the share of the group's drug codes whose current listing has
+    an end date (anything but the open-ended ``9991231``)."""
+    from shortfall.operators.master import current_versions
+    from shortfall.functions.text import number
+
+    ended = current_versions(items).select(
+        "drug_code", F.coalesce(number("valid_to") < 9991231, F.lit(False)).alias("ended")
+    )
+    return (
+        master.select("drug_code", "shortage_group_key")
+        .join(ended, "drug_code")
+        .groupBy("shortage_group_key")
+        .agg((100.0 * F.avg(F.col("ended").cast("double"))).alias("price_or_exit_score"))
+        .withColumn("global_shortage_score", F.lit(None).cast("double"))
+    )

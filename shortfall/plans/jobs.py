@@ -12,13 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.config import DEFAULT_AS_OF
+from shortfall.functions import text as T
+from shortfall.operators import clusters as C
 from shortfall.operators import demand as D
 from shortfall.operators import explore as X
 from shortfall.operators import master as M
+from shortfall.operators import profiling as PR
 from shortfall.operators import recalls as R
+from shortfall.operators import sampling as SA
 from shortfall.operators import scoring as S
 from shortfall.operators import supply as P
+from shortfall.plans import refresh as RF
 from shortfall.plans.pipeline import Pipeline, Sources
+from shortfall.session import work_dir
+from shortfall.sources import csvio as CSV
+from shortfall.sources import extracts as EX
+from shortfall.sources.raw import CLAIMS, EXTRACTS, ITEMS, LICENSES, RECALLS, read_source
+from shortfall.sources.tables import read_optional_table, read_table, write_table
+
+DEMAND_SCHEMA = (
+    "shortage_group_key string, total_claim_qty_latest_year double, demand_rank_percentile double, "
+    "demand_share_within_group double, claim_qty_yoy_growth double, claim_qty_3y_cv double"
+)
 
 
 def _p(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> Pipeline:
@@ -251,3 +266,171 @@ def score_change_between_dates(spark: SparkSession, source_dir: str, before: str
         (F.col("total_after") - F.col("total_before")).alias("delta"),
         (F.col("_lb") != F.col("_la")).alias("level_changed"),
     )
+
+
+# Approximate aggregates
+
+def approx_group_manufacturers(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct manufacturers and codes per group (HyperLogLog++,
+    mergeable partial sketches; relative standard error ``rsd``)."""
+    m = _p(spark, source_dir).master
+    return m.groupBy("shortage_group_key").agg(
+        F.approx_count_distinct(T.supplier_label("manufacturer"), rsd).alias("approx_manufacturers"),
+        F.approx_count_distinct("drug_code", rsd).alias("approx_codes"),
+    )
+
+
+def substitute_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.substitute_clusters(_p(spark, source_dir).master)
+
+
+def external_signal_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scores with an external market-exit signal blended in: the share of a
+    group's drug codes whose current reimbursement listing has ended."""
+    p = _p(spark, source_dir)
+    signals = S.market_exit_signal(p.src.items, p.master)
+    return Pipeline(p.src, p.as_of, p.cfg, external=signals).scores
+
+
+# Profiling and join discovery
+
+def _tables(spark: SparkSession, source_dir: str) -> dict:
+    s = Sources.load(spark, source_dir)
+    return {ITEMS: s.items, LICENSES: s.licenses, CLAIMS: s.claims, RECALLS: s.recalls}
+
+
+def profile_missing_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return PR.profile_missing_values(_tables(spark, source_dir))
+
+
+def profile_sample_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return PR.profile_sample_values(_tables(spark, source_dir))
+
+
+def candidate_join_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return PR.candidate_join_columns(_tables(spark, source_dir))
+
+
+def column_overlap_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources.load(spark, source_dir)
+    return PR.column_overlap_matrix(s.claims, s.items).drop("left_pos", "right_pos")
+
+
+def best_join_pair(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources.load(spark, source_dir)
+    return PR.best_join_pair(PR.column_overlap_matrix(s.claims, s.items))
+
+
+def detect_id_url_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return PR.detect_id_url_columns(_tables(spark, source_dir))
+
+
+def _harvest(spark: SparkSession, s: Sources) -> DataFrame:
+    detected = PR.detect_id_url_columns({ITEMS: s.items})
+    return PR.harvest_license_ids(s.items, PR.flagged_columns(detected, ITEMS))
+
+
+def harvest_license_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _harvest(spark, Sources.load(spark, source_dir))
+
+
+def _mentioning(s: Sources, ids: DataFrame) -> DataFrame:
+    found = PR.rows_mentioning_ids(s.licenses, ids, PR.variant_lengths(ids))
+    return s.licenses.select("src_line", F.col("license_number").alias("license_no")).join(found, "src_line")
+
+
+def rows_mentioning_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources.load(spark, source_dir)
+    return _mentioning(s, _harvest(spark, s))
+
+
+def shared_item_claim_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources.load(spark, source_dir)
+    return SA.shared_item_claim_codes(s.claims, s.items)
+
+
+def rows_with_selected_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources.load(spark, source_dir)
+    return SA.rows_with_selected_keys(s.claims, s.items, SA.shared_item_claim_codes(s.claims, s.items))
+
+
+def preferred_first_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources.load(spark, source_dir)
+    return SA.preferred_first_sample(s.items, s.claims).select("src_line", "drug_code", "preferred")
+
+
+def linked_samples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four samples that still join: items and claims of shared codes,
+    licenses named by the sampled items' links, recalls of those licenses."""
+    s = Sources.load(spark, source_dir)
+    return SA.linked_samples(s.items, s.claims, s.licenses, s.recalls).select("sample", "src_line", "preferred")
+
+
+def sample_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the preferred-first item sample as CSV under the source's own
+    headers and return the file as read back."""
+    s = Sources.load(spark, source_dir)
+    sample = SA.preferred_first_sample(s.items, s.claims).drop("preferred")
+    path = work_dir(spark, source_dir, "samples/benefit_items_csv")
+    CSV.write_source_csv(sample, path, ITEMS)
+    back = CSV.read_source_csv_back(spark, path, ITEMS)
+    return back.select("src_line", "drug_code", "composition", "license_url")
+
+
+def joinability_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Broken links among the four sources, one check per row."""
+    s = Sources.load(spark, source_dir)
+    ids = _harvest(spark, s)
+    p = Pipeline(s)
+    matched = R.recall_matches(s.recalls, p.master)
+    checks = [
+        ("shared_codes", SA.shared_codes(s.claims, s.items).agg(F.count("*").alias("m")), 0),
+        ("license_ids", ids.agg(F.count("*").alias("m")), 0),
+        ("linked_licenses", _mentioning(s, ids).agg(F.count("*").alias("m")), 0),
+        ("joinable_recalls", matched.agg(F.count_distinct("src_line").alias("m")), 0),
+        ("claim_years", s.claims.agg(F.count_distinct(T.number("claim_year")).alias("m")), 1),
+    ]
+    parts = [df.select(F.lit(name).alias("check_name"), F.col("m").cast("bigint").alias("measure"),
+                       (F.col("m") > floor).alias("ok")) for name, df, floor in checks]
+    out = parts[0]
+    for q in parts[1:]:
+        out = out.unionByName(q)
+    return out
+
+
+# Raw extract files
+
+def extract_decoding(spark: SparkSession, source_dir: str) -> DataFrame:
+    return EX.extract_decoding(read_source(spark, source_dir, EXTRACTS))
+
+
+def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return EX.source_profile(read_source(spark, source_dir, EXTRACTS))
+
+
+# Written stage tables
+
+def scoring_refresh_run(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Write master, supply, demand, recall and score tables and report the
+    rows written."""
+    return RF.refresh(Sources.load(spark, source_dir), work_dir(spark, source_dir, "refresh"), as_of)
+
+
+def optional_feature_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the demand feature table, then read it as an optional table in
+    its fixed schema."""
+    s = Sources.load(spark, source_dir)
+    out = work_dir(spark, source_dir, "optional_scan")
+    master = M.product_master(s.items, s.licenses)
+    RF.write_demand(s.claims, master, out)
+    return read_optional_table(spark, RF.table_path(out, "demand"), DEMAND_SCHEMA)
+
+
+def score_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the score table, then report its rows, the latest recall date
+    behind it and when it was written."""
+    p = _p(spark, source_dir)
+    out = work_dir(spark, source_dir, "freshness")
+    write_table(p.scores, RF.table_path(out, "scores"), S.SCORE_COLUMNS)
+    written = read_table(spark, RF.table_path(out, "scores"))
+    return X.score_freshness(written, p.recall)
