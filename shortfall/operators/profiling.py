@@ -258,7 +258,7 @@ def rows_mentioning_ids(table: DataFrame, ids: DataFrame, id_lengths: Sequence[i
         starts = F.when(F.length("run") >= n, F.sequence(F.lit(1), F.length("run") - n + 1)).otherwise(
             F.array().cast("array<int>")
         )
-        pieces.append(F.transform(starts, lambda i, n=n: F.substring(F.col("run"), i, n)))
+        pieces.append(F.transform(starts, _substring_of_run(n)))
     subs = per_row.select("src_line", F.explode(F.flatten(F.array(*pieces))).alias("variant")).distinct()
     return (
         subs.join(id_variants(ids), "variant")
@@ -267,6 +267,11 @@ def rows_mentioning_ids(table: DataFrame, ids: DataFrame, id_lengths: Sequence[i
     )
 
 
+def _substring_of_run(n: int):
+    # A one-argument lambda: transform() passes the element index to a second one.
+    return lambda i: F.substring(F.col("run"), i, n)
+
+
 def variant_lengths(ids: DataFrame) -> list[int]:
     """Distinct lengths of the ids and their zero-stripped forms; a few small
     integers however many ids there are."""
