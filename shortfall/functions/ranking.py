@@ -1,10 +1,10 @@
 """Global ranks without a single-task window.
 
 An unpartitioned window sorts the whole input in one task. Instead, values
-are cut into range buckets whose bounds come from an approximate quantile
-sketch (one aggregate with partial merges); bucket sizes and their running
-offsets form a table of at most a few thousand rows, and only the rows of
-one bucket are ever sorted together.
+are cut into range buckets (fixed log-scale buckets for the exact rank,
+bounds from an approximate quantile sketch for the approximate one); bucket
+sizes and their running offsets form a table of at most a few thousand rows,
+and only the rows of one bucket are ever sorted together.
 """
 
 from __future__ import annotations
@@ -30,35 +30,54 @@ def _count_below(bounds: Column, v: Column) -> Column:
     return F.array_position(F.sort_array(F.array_union(bounds, F.array(v))), v) - 1
 
 
+def value_bucket(v: Column, per_octave: int = 16) -> Column:
+    """A fixed, monotone bucket of a value on a signed log scale.
+
+    Needs no pass over the data, never decreases as the value grows, and
+    spreads values that differ by orders of magnitude (claim totals do) over
+    many buckets.
+    """
+    d = v.cast("double")
+    mag = F.floor(F.log2(F.lit(1.0) + F.abs(d)) * per_octave)
+    return F.when(d < 0, -mag - 1).otherwise(mag).cast("long")
+
+
 def tie_averaged_percentile(df: DataFrame, key: str, value: str, out: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exact ascending percentile rank with ties averaged.
 
     For ``n`` rows, a value's percentile is the mean of the 1-based ranks its
     ties occupy, divided by ``n``: totals 10, 20, 20, 30 give 0.25, 0.625,
     0.625 and 1.0. ``df`` has one row per ``key``; null values are dropped.
+
+    Distinct values are counted (ties collapse to one row), placed in fixed
+    log-scale buckets, and ranked within their bucket; each bucket's offset
+    comes from a table with one row per non-empty bucket, whose grand total
+    is also ``n``. ``buckets`` sets the buckets per doubling of the value.
     """
     rows = df.select(key, value).where(F.col(value).isNotNull())
-    n = rows.select(F.count("*")).scalar()
-    hist = rows.groupBy(value).agg(F.count("*").alias("_ties"))
-    bounds = _bounds(hist, value, buckets)
-    hist = hist.withColumn("_bucket", _count_below(bounds, F.col(value).cast("double")))
+    hist = rows.groupBy(value).agg(F.count("*").alias("_ties")).withColumn(
+        "_bucket", value_bucket(F.col(value), max(1, buckets // 16))
+    )
     offsets = (
         hist.groupBy("_bucket")
         .agg(F.sum("_ties").alias("_in_bucket"))
-        .withColumn(
-            "_before",
-            F.sum("_in_bucket").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+        .select(
+            "_bucket",
+            F.coalesce(
+                F.sum("_in_bucket").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0),
+            ).alias("_before"),
+            F.sum("_in_bucket").over(Window.partitionBy()).alias("_n"),
         )
-        .select("_bucket", F.coalesce("_before", F.lit(0)).alias("_before"))
     )
     w = Window.partitionBy("_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
         hist.withColumn("_upto", F.sum("_ties").over(w))
-        # At most `buckets` rows, so the broadcast is bounded.
+        # One row per non-empty bucket: a small, bounded broadcast.
         .join(F.broadcast(offsets), "_bucket")
         .select(
             value,
-            ((F.col("_before") + F.col("_upto") - F.col("_ties") + (F.col("_ties") + 1) / 2.0) / n).alias(out),
+            ((F.col("_before") + F.col("_upto") - F.col("_ties") + (F.col("_ties") + 1) / 2.0) / F.col("_n")).alias(out),
         )
     )
     return rows.join(ranked, value).select(key, value, out)

@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 # Unicode white space as Python's str.isspace sees it.
 WS = r"[\s\x1c-\x1f]"
 
+# The same 29 characters listed out, for the linear-time trim.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Country labels that mean "made in Taiwan"; anything else non-null is imported.
 DOMESTIC_COUNTRIES = ("TW", "TAIWAN", "ROC", "R.O.C.", "台灣", "臺灣")
 
@@ -30,8 +37,9 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), rf"(?U)^{WS}+|{WS}+$", "")
+    """Remove leading and trailing Unicode white space (a character-set trim,
+    linear in the string, unlike an anchored regular expression)."""
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def blank_to_null(c: Column | str) -> Column:
