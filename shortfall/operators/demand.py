@@ -180,7 +180,11 @@ def demand_trend(annual: DataFrame, latest: Column) -> DataFrame:
 
 def demand_features(claims: DataFrame, master: DataFrame) -> DataFrame:
     """All demand features per group claimed in the latest year."""
-    linked = linked_claims(claims, master)
+    return features_from_linked(linked_claims(claims, master))
+
+
+def features_from_linked(linked: DataFrame) -> DataFrame:
+    """:func:`demand_features` from claims already linked to groups."""
     latest = latest_year(linked)
     annual = annual_group_demand(linked)
     pct = demand_percentile(annual, latest)

@@ -20,6 +20,7 @@ from shortfall.operators import master as M
 from shortfall.operators import recalls as R
 from shortfall.operators import scoring as S
 from shortfall.operators import supply as P
+from shortfall.session import checkpoint_root
 from shortfall.sources.raw import CLAIMS, ITEMS, LICENSES, RECALLS, read_source
 
 
@@ -44,24 +45,36 @@ class Pipeline:
     """Stages of the scoring pipeline for one set of sources and one as-of date."""
 
     def __init__(self, sources: Sources, as_of: str | _dt.date = DEFAULT_AS_OF, cfg: ScoringConfig | None = None,
-                 external: DataFrame | None = None):
+                 external: DataFrame | None = None, materialize: bool = True):
         self.src = sources
         self.as_of = as_of
         self.cfg = cfg or ScoringConfig()
         self.external = external
+        self.materialize = materialize
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        """Write a stage with several consumers to the shared checkpoint folder
+        once, so later stages (and global scalars over it) read it instead of
+        recomputing it, and a lost executor recomputes from here."""
+        if not self.materialize:
+            return df
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     @classmethod
     def load(cls, spark: SparkSession, source_dir: str, **kw) -> "Pipeline":
         return cls(Sources.load(spark, source_dir), **kw)
 
     def at(self, as_of: str | _dt.date) -> "Pipeline":
-        """The same sources at another as-of date."""
-        return Pipeline(self.src, as_of, self.cfg, self.external)
+        """The same sources at another as-of date, sharing the master."""
+        other = Pipeline(self.src, as_of, self.cfg, self.external, self.materialize)
+        other.__dict__["linked_master"] = self.linked_master
+        return other
 
     # master
     @cached_property
     def linked_master(self) -> DataFrame:
-        return M.linked_master(self.src.items, self.src.licenses)
+        return self._cut(M.linked_master(self.src.items, self.src.licenses))
 
     @cached_property
     def master(self) -> DataFrame:
@@ -79,7 +92,7 @@ class Pipeline:
     # demand
     @cached_property
     def linked_claims(self) -> DataFrame:
-        return D.linked_claims(self.src.claims, self.master)
+        return self._cut(D.linked_claims(self.src.claims, self.master))
 
     @cached_property
     def latest_year(self):
@@ -91,7 +104,7 @@ class Pipeline:
 
     @cached_property
     def demand(self) -> DataFrame:
-        return D.demand_features(self.src.claims, self.master)
+        return D.features_from_linked(self.linked_claims)
 
     # recalls
     @cached_property
