@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -74,6 +76,11 @@ def summarize_file(content: bytes | None) -> dict:
     }
 
 
+# The decoder needs only the standard library and pandas, so it is shipped to
+# the Python workers by value: executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(SUMMARY)
 def _summaries(contents: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([summarize_file(c) for c in contents])
@@ -100,7 +107,7 @@ def source_profile(extracts: DataFrame) -> DataFrame:
     s = extract_summaries(extracts)
     ok = s.where(F.col("status") == "decoded").select(
         "file_name",
-        "status",
+        F.lit("profiled").alias("status"),
         "encoding",
         F.col("record_count").alias("row_count"),
         F.size("header").cast("bigint").alias("column_count"),
