@@ -192,21 +192,38 @@ def best_join_pair(matrix: DataFrame) -> DataFrame:
     )
 
 
+def _marked_columns(df: DataFrame, table: str, limit: int, marker: str) -> DataFrame:
+    """Flagged columns of one table, from two grouped aggregates and no sort.
+
+    A column is flagged when its earliest non-blank value holding the marker
+    is among its first ``limit`` non-blank values, that is, when fewer than
+    ``limit`` non-blank values come before it. The first aggregate finds, per
+    column, the ``src_line`` of the earliest marked value; the second counts
+    the non-blank values before it. Both combine map-side, so each task sends
+    one row per column whatever the table's size, and no column is ever
+    sorted. Rows that repeat a ``src_line`` are copies, so they are marked
+    alike and count once each, as in file order.
+    """
+    cells = long_values(df, table).where(T.blank_to_null("value").isNotNull())
+    first_marked = (
+        cells.where(F.lower("value").contains(marker))
+        .groupBy("column_name")
+        .agg(F.min("src_line").alias("marked_line"))
+    )
+    # One row per column of the table: a bounded broadcast.
+    before = (
+        cells.join(F.broadcast(first_marked), "column_name")
+        .groupBy("column_name", "marked_line")
+        .agg(F.count_if(F.col("src_line") < F.col("marked_line")).alias("before"))
+    )
+    return before.where(F.col("before") < limit).select(F.lit(table).alias("table_name"), "column_name")
+
+
 def detect_id_url_columns(tables: Mapping[str, DataFrame], limit: int = URL_SCAN_LIMIT,
                           marker: str = LICENSE_LINK_MARKER) -> DataFrame:
     """Columns whose first ``limit`` non-blank values (by ``src_line``) hold a
     license link marker in any letter case."""
-    long = _union([long_values(df, name) for name, df in tables.items()])
-    w = Window.partitionBy("table_name", "column_name").orderBy("src_line")
-    first = long.where(T.blank_to_null("value").isNotNull()).withColumn("_rn", F.row_number().over(w)).where(
-        F.col("_rn") <= limit
-    )
-    return (
-        first.groupBy("table_name", "column_name")
-        .agg(F.bool_or(F.lower("value").contains(marker)).alias("flag"))
-        .where("flag")
-        .select("table_name", "column_name")
-    )
+    return _union([_marked_columns(df, name, limit, marker) for name, df in tables.items()])
 
 
 def harvest_license_ids(table: DataFrame, link_columns: Sequence[str]) -> DataFrame:

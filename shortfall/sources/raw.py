@@ -126,12 +126,28 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> DataFra
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over at least as many tasks as the session has cores.
+
+    A Parquet file splits only at row-group boundaries, so a small table
+    written as one row group is scanned by one task, and every expression
+    before the first shuffle (the text cleaning is regular-expression heavy)
+    would run on one core. Such a scan is redistributed round-robin; a large
+    input already has more splits than cores and is left untouched, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read one raw table stored as ``<source_dir>/<table>.parquet``."""
     df = spark.read.parquet(os.path.join(source_dir, f"{table}.parquet"))
     if table in REQUIRED:
         require_columns(df, REQUIRED[table], table)
-    return df
+    return spread(df)
 
 
 def read_source_csv(spark: SparkSession, path: str, table: str) -> DataFrame:

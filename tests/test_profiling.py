@@ -61,6 +61,25 @@ def test_rows_mentioning_ids_equals_brute_force(spark):
     assert got == want
 
 
+def test_detect_id_url_columns_equals_brute_force(spark):
+    rnd = random.Random(5)
+    # Made-up cells: blanks, nulls, links with the marker in any case, plain text.
+    pool = [None, "", "  ", "x", "https://x.example/?licId=1", "see LICID=2", "licid", "a\tb"]
+    rows = [tuple(rnd.choice(pool) for _ in range(4)) + (i // 3 * 3 if i % 7 else i,) for i in range(60)]
+    # Rows that share a src_line are copies of one another.
+    by_line = {}
+    rows = [by_line.setdefault(r[-1], r) for r in rows]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string, src_line bigint")
+    for limit in (1, 3, 10, 100):
+        got = {r["column_name"] for r in PR.detect_id_url_columns({"t": df}, limit=limit).collect()}
+        want = set()
+        for j, name in enumerate("abcd"):
+            firsts = [r[j] for r in sorted(rows, key=lambda r: r[-1]) if r[j] is not None and r[j].strip()][:limit]
+            if any("licid=" in v.lower() for v in firsts):
+                want.add(name)
+        assert got == want, limit
+
+
 def test_harvest_ids(spark):
     df = spark.createDataFrame([("https://x.example/?LicId=0123&licId=999", 0), ("none", 1), ("a licid=0123", 2)],
                                "u string, src_line bigint")
@@ -81,4 +100,5 @@ def test_extract_decoding(spark):
     prof = {(r["file_name"], r["column_name"]): r for r in EX.source_profile(df).collect()}
     assert prof[("b.csv", "藥品代碼")]["missing_ratio"] == 0.0
     assert prof[("b.csv", "中文品名")]["missing_ratio"] == 0.5
+    assert prof[("b.csv", "中文品名")]["status"] == "profiled"
     assert prof[("c.csv", None)]["status"] == "error"
