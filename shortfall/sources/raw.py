@@ -126,18 +126,34 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> DataFra
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
+# Below this many input bytes a scan is cheap enough for one task.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def _input_bytes(df: DataFrame) -> int:
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
+def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     """Spread a scan over at least as many tasks as the session has cores.
 
-    A Parquet file splits only at row-group boundaries, so a small table
-    written as one row group is scanned by one task, and every expression
-    before the first shuffle (the text cleaning is regular-expression heavy)
-    would run on one core. Such a scan is redistributed round-robin; a large
-    input already has more splits than cores and is left untouched, so no
-    shuffle is added at scale.
+    A Parquet file splits only at row-group boundaries, so a table written
+    as one row group is scanned by one task, and every expression before the
+    first shuffle (the text cleaning is regular-expression heavy) would run
+    on one core. Such a scan, if it holds at least ``min_bytes``, is
+    redistributed round-robin. A large input already has more splits than
+    cores and is left untouched, so no shuffle is added at scale; a tiny one
+    is not worth a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < cores and _input_bytes(df) >= min_bytes:
         return df.repartition(cores)
     return df
 
