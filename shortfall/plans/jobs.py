@@ -408,6 +408,12 @@ def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return EX.source_profile(read_source(spark, source_dir, EXTRACTS))
 
 
+def extract_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every record of every decodable raw extract file, keyed by column name,
+    ready to land in its source table's shape (see ``extracts.landed_table``)."""
+    return EX.extract_records(read_source(spark, source_dir, EXTRACTS))
+
+
 # Written stage tables
 
 def scoring_refresh_run(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

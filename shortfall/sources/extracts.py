@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from shortfall.sources.raw import CLAIMS, HEADERS, ITEMS, LICENSES, RECALLS
+
 # Encodings tried in order; the first that decodes the whole file wins.
 ENCODINGS = ("utf-8-sig", "utf-8", "cp950", "big5")
 
@@ -34,31 +36,53 @@ SUMMARY = StructType(
 )
 
 
-def summarize_file(content: bytes | None) -> dict:
-    """Encoding, record count, header and per-column empty-field counts of
-    one CSV file's bytes. Undecodable files report status ``error``."""
+# Dataset names the extract files carry, and the source table each one feeds.
+DATASET_TABLES = {"licenses": LICENSES, "items": ITEMS, "claims": CLAIMS, "recalls": RECALLS}
+
+RECORD_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("dataset", StringType()),
+        StructField("encoding", StringType()),
+        StructField("record_no", LongType()),
+        StructField("header", ArrayType(StringType())),
+        StructField("fields", ArrayType(StringType())),
+    ]
+)
+
+
+def decode(content: bytes | None) -> tuple[str | None, str | None]:
+    """The file's text and the first encoding that decodes all of it, or
+    ``(None, None)`` when none does. A leading BOM is not part of the text."""
     if content is None:
-        return {"encoding": None, "status": "error", "record_count": None, "header": None, "empty_fields": None}
-    text = None
-    encoding = None
+        return None, None
     for enc in ENCODINGS:
         try:
             text = bytes(content).decode(enc)
-            encoding = enc
-            break
         except UnicodeDecodeError:
             continue
+        return (text[1:] if text.startswith("\ufeff") else text), enc
+    return None, None
+
+
+def csv_rows(text: str):
+    """CSV records of a decoded file: double-quote quoting, quoted fields may
+    span lines, blank lines skipped."""
+    for row in csv.reader(io.StringIO(text, newline=""), quotechar='"', doublequote=True):
+        if row:
+            yield row
+
+
+def summarize_file(content: bytes | None) -> dict:
+    """Encoding, record count, header and per-column empty-field counts of
+    one CSV file's bytes. Undecodable files report status ``error``."""
+    text, encoding = decode(content)
     if text is None:
         return {"encoding": None, "status": "error", "record_count": None, "header": None, "empty_fields": None}
-    if text.startswith("﻿"):
-        text = text[1:]
-    reader = csv.reader(io.StringIO(text, newline=""), quotechar='"', doublequote=True)
     header = None
     empties: list[int] = []
     records = 0
-    for row in reader:
-        if not row:
-            continue
+    for row in csv_rows(text):
         if header is None:
             header = row
             empties = [0] * len(header)
@@ -76,6 +100,48 @@ def summarize_file(content: bytes | None) -> dict:
     }
 
 
+def unique_names(header: list[str]) -> list[str]:
+    """Header names made unique as pandas does: a repeat of ``X`` becomes
+    ``X.1``, ``X.2``, and so on."""
+    seen: dict[str, int] = {}
+    out = []
+    for h in header:
+        name = h
+        while name in seen:
+            seen[h] += 1
+            name = f"{h}.{seen[h]}"
+        seen.setdefault(name, 0)
+        out.append(name)
+    return out
+
+
+def file_records(batches):
+    """``mapInPandas`` body: every record of every decodable file in the
+    batch, with the file's header. Short records are padded with empty
+    fields and long ones cut to the header's width. One output frame per
+    file, so a task holds one file's records at a time."""
+    for batch in batches:
+        for name, dataset, content in zip(batch["file_name"], batch["dataset"], batch["content"]):
+            text, encoding = decode(content)
+            if text is None:
+                continue
+            rows = csv_rows(text)
+            header = next(rows, None)
+            if header is None:
+                continue
+            header = unique_names(header)
+            n = len(header)
+            records = [(r + [""] * (n - len(r)))[:n] for r in rows]
+            yield pd.DataFrame({
+                "file_name": name,
+                "dataset": dataset,
+                "encoding": encoding,
+                "record_no": range(1, len(records) + 1),
+                "header": [header] * len(records),
+                "fields": records,
+            })
+
+
 # The decoder needs only the standard library and pandas, so it is shipped to
 # the Python workers by value: executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -86,6 +152,43 @@ def _summaries(contents: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([summarize_file(c) for c in contents])
 
 
+def extract_records(extracts: DataFrame) -> DataFrame:
+    """Every record of every decodable extract file, one row per record:
+    ``record_no`` counts from 1 after the header, and ``record`` maps each
+    column's English name (its source header where the dataset's headers do
+    not name it) to the field text, an empty field being null.
+
+    Files are independent, so Spark spreads them over tasks; each file is
+    decoded and parsed once, in the task that holds it. Undecodable files
+    give no records (``extract_decoding`` reports them).
+    """
+    raw = extracts.select("file_name", "dataset", "content").mapInPandas(file_records, RECORD_SCHEMA)
+    names = F.col("header")
+    for dataset, table in DATASET_TABLES.items():
+        to_en = F.create_map(*[x for en, zh in HEADERS[table] for x in (F.lit(zh), F.lit(en))])
+        renamed = F.transform("header", _renamer(to_en))
+        names = F.when(F.col("dataset") == dataset, renamed).otherwise(names)
+    values = F.transform("fields", lambda v: F.nullif(v, F.lit("")))
+    return raw.select(
+        "file_name", "dataset", "encoding", "record_no",
+        F.map_from_arrays(names, values).alias("record"),
+    )
+
+
+def _renamer(to_en):
+    # A one-argument lambda: transform() passes the element index to a second one.
+    return lambda h: F.coalesce(to_en[h], h)
+
+
+def landed_table(records: DataFrame, dataset: str) -> DataFrame:
+    """The records of one dataset in its source table's shape: every source
+    column in source order (null where a file lacks it), then ``file_name``
+    and ``record_no``."""
+    table = DATASET_TABLES[dataset]
+    rows = records.where(F.col("dataset") == dataset)
+    return rows.select(*[F.col("record")[en].alias(en) for en, _ in HEADERS[table]], "file_name", "record_no")
+
+
 def extract_summaries(extracts: DataFrame) -> DataFrame:
     """One row per file with its decode summary."""
     return extracts.select("file_name", "dataset", _summaries("content").alias("s")).select("file_name", "dataset", "s.*")

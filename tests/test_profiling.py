@@ -102,3 +102,37 @@ def test_extract_decoding(spark):
     assert prof[("b.csv", "中文品名")]["missing_ratio"] == 0.5
     assert prof[("b.csv", "中文品名")]["status"] == "profiled"
     assert prof[("c.csv", None)]["status"] == "error"
+
+
+def test_extract_records_land_in_source_shape(spark):
+    # Made-up recall extract: cp950, a quoted field spanning lines, a short
+    # record, an empty field and a repeated header name.
+    text = "回收分級,文號,日期,產品,許可證字號,原因,原因\r\n1,A-1,2024/01/02,\"甲\n乙\",衛署藥製字第000001號,x,y\r\n2,A-2\r\n,A-3,2024/3/4,丙,,z,\r\n"
+    files = [("r.csv", "recalls", text.encode("cp950")), ("bad.csv", "recalls", b"\xff\xfe\xfa\x00\x81")]
+    df = spark.createDataFrame(files, "file_name string, dataset string, content binary")
+    rec = EX.extract_records(df)
+    assert {r["file_name"] for r in rec.collect()} == {"r.csv"}
+    land = {r["record_no"]: r for r in EX.landed_table(rec, "recalls").collect()}
+    assert sorted(land) == [1, 2, 3]
+    assert land[1]["product"] == "甲\n乙" and land[1]["license_numbers"] == "衛署藥製字第000001號"
+    assert land[1]["reason"] == "x" and land[1]["lot_numbers"] is None
+    assert land[2]["notice_no"] == "A-2" and land[2]["notice_date"] is None
+    assert land[3]["recall_level"] is None and land[3]["notice_date"] == "2024/3/4"
+    keys = rec.where("record_no = 1").first()["record"]
+    assert keys["原因.1"] == "y"
+
+
+def test_landed_extracts_are_source_rows(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from shortfall.sources.raw import EXTRACTS, read_source
+
+    d = os.path.join(data_dir, "sf0.01")
+    rec = EX.extract_records(read_source(spark, d, EXTRACTS))
+    for dataset, table in EX.DATASET_TABLES.items():
+        land = EX.landed_table(rec, dataset).drop("file_name", "record_no")
+        # An extract's empty field reads as null; the tables may hold "" there.
+        src = read_source(spark, d, table).select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in land.columns])
+        assert land.exceptAll(src).count() == 0, dataset
