@@ -28,17 +28,27 @@ def product_links(master: DataFrame) -> DataFrame:
 
 
 def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(drug_code, cluster_id)``: the smallest drug code of each component."""
+    """``(drug_code, cluster_id)``: the smallest drug code of each component.
+
+    Each round moves labels one hop across the graph (product to entity to
+    product) and then jumps pointers: a product takes its label's own label,
+    which is also in its component and never larger. The jump lets labels
+    travel along long chains in about logarithmically many rounds instead
+    of one round per hop.
+    """
     checkpoint_root(nodes.sparkSession)
     labels = nodes.select("drug_code", F.col("drug_code").alias("label")).checkpoint()
     edges = edges.checkpoint()
     while True:
         ent = edges.join(labels, "drug_code").groupBy("entity").agg(F.min("label").alias("elabel"))
         cand = edges.join(ent, "entity").groupBy("drug_code").agg(F.min("elabel").alias("cand"))
+        hop = labels.join(cand, "drug_code", "left").select(
+            "drug_code", F.least("label", F.coalesce("cand", "label")).alias("hop"), F.col("label").alias("old")
+        )
+        parent = hop.select(F.col("drug_code").alias("hop"), F.col("hop").alias("jump"))
         new = (
-            labels.join(cand, "drug_code", "left")
-            .select("drug_code", F.least("label", F.coalesce("cand", "label")).alias("label"), "label")
-            .toDF("drug_code", "label", "old")
+            hop.join(parent, "hop", "left")
+            .select("drug_code", F.least("hop", F.coalesce("jump", "hop")).alias("label"), "old")
         ).checkpoint()
         if new.where(F.col("label") != F.col("old")).isEmpty():
             return new.select("drug_code", F.col("label").alias("cluster_id"))
