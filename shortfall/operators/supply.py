@@ -42,6 +42,8 @@ def license_activity(lmaster: DataFrame, as_of: str | _dt.date, window_days: int
         "drug_code",
         "shortage_group_key",
         "license_no",
+        (F.col("license_src_line") if "license_src_line" in lmaster.columns
+         else F.lit(None).cast("bigint")).alias("license_src_line"),
         expiry.alias("expiry_date"),
         (has_license & (expiry.isNull() | (expiry >= as_of_c))).alias("is_active"),
         (has_license & F.coalesce(expiry.between(as_of_c, F.date_add(as_of_c, window_days)), F.lit(False))).alias("is_expiring"),
@@ -108,3 +110,42 @@ def supply_features(lmaster: DataFrame, as_of: str | _dt.date, window_days: int
         (F.col("manufacturer_count") == 1).alias("single_supplier_flag"),
         "expiring_license_count",
     )
+
+
+def cancellation_exposure(activity: DataFrame, licenses: DataFrame, as_of: str | _dt.date) -> DataFrame:
+    """Per shortage group, how much of its counted supply rests on cancelled
+    licenses.
+
+    The supply features count a license as active from its expiry date
+    alone, so a cancelled license still counts. Here each master product's
+    linked license record (``license_src_line`` of ``activity``) is looked up
+    for a cancellation: a non-blank status, or a cancellation date on or
+    before the as-of date. Per group: distinct linked licenses, distinct
+    cancelled ones, the cancelled share (0 without licenses) and how many of
+    the licenses counted as active are cancelled.
+    """
+    as_of_c = as_date(as_of)
+    cancel = licenses.select(
+        F.col("src_line").alias("license_src_line"),
+        (
+            T.blank_to_null("cancel_status").isNotNull()
+            | F.coalesce(slash_date("cancel_date") <= as_of_c, F.lit(False))
+        ).alias("is_cancelled"),
+    )
+    lic = T.supplier_label("license_no")
+    linked = activity.join(cancel, "license_src_line", "left")
+    cancelled = F.coalesce(F.col("is_cancelled"), F.lit(False))
+    out = linked.groupBy("shortage_group_key").agg(
+        F.count_distinct(lic).alias("linked_licenses"),
+        F.count_distinct(F.when(cancelled, lic)).alias("cancelled_licenses"),
+        F.count_distinct(F.when(cancelled & F.col("is_active"), lic)).alias("active_but_cancelled"),
+    )
+    return out.select(
+        "shortage_group_key",
+        "linked_licenses",
+        "cancelled_licenses",
+        F.coalesce(
+            F.try_divide(F.col("cancelled_licenses").cast("double"), F.col("linked_licenses")), F.lit(0.0)
+        ).alias("cancelled_share"),
+        "active_but_cancelled",
+    )

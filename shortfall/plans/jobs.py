@@ -87,7 +87,14 @@ def license_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 # Supply
 
 def license_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _p(spark, source_dir).license_activity.drop("license_no")
+    return _p(spark, source_dir).license_activity.drop("license_no", "license_src_line")
+
+
+def license_cancellation_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per group, the linked licenses that are cancelled, and how many of the
+    licenses the supply features count as active are among them."""
+    p = _p(spark, source_dir)
+    return P.cancellation_exposure(p.license_activity, p.src.licenses, p.as_of)
 
 
 def group_license_counts(spark: SparkSession, source_dir: str) -> DataFrame:

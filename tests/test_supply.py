@@ -52,3 +52,19 @@ def test_labels_are_normalized(spark):
     f = feats(spark, [("c1", "G", " l1 ", " m1", " tw", None), ("c2", "G", "L1", "M1 ", "TW", None),
                       ("c3", "G", "  ", "  ", None, None)])["G"]
     assert f["active_license_count"] == 1 and f["manufacturer_count"] == 1
+
+
+def test_cancellation_exposure(spark):
+    # Made-up linked products and license records.
+    schema = ("drug_code string, shortage_group_key string, license_no string, manufacturer string, "
+              "country string, license_expiry_date string, license_src_line bigint")
+    rows = [("c1", "G", "L1", "M", "TW", None, 1), ("c2", "G", "L2", "M", "TW", "2020/01/01", 2),
+            ("c3", "G", "L3", "M", "TW", None, 3), ("c4", "G", "l3 ", "M", "TW", None, 3),
+            ("c5", "H", None, "M", "TW", None, None), ("c6", "K", "L6", "M", "TW", None, 6)]
+    act = P.license_activity(spark.createDataFrame(rows, schema), AS_OF)
+    lic = spark.createDataFrame(
+        [(1, "已註銷", None), (2, " ", "2021/01/01"), (3, None, None), (6, None, "2030/01/01")],
+        "src_line bigint, cancel_status string, cancel_date string",
+    )
+    got = {r["shortage_group_key"]: tuple(r)[1:] for r in P.cancellation_exposure(act, lic, AS_OF).collect()}
+    assert got == {"G": (3, 2, 2 / 3, 1), "H": (0, 0, 0.0, 0), "K": (1, 0, 0.0, 0)}
