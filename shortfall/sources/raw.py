@@ -153,7 +153,7 @@ def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     is not worth a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores and _input_bytes(df) >= min_bytes:
+    if _input_bytes(df) >= min_bytes and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
