@@ -16,6 +16,7 @@ from shortfall.functions import text as T
 from shortfall.operators import clusters as C
 from shortfall.operators import demand as D
 from shortfall.operators import explore as X
+from shortfall.operators import history as H
 from shortfall.operators import master as M
 from shortfall.operators import profiling as PR
 from shortfall.operators import recalls as R
@@ -275,6 +276,14 @@ def score_change_between_dates(spark: SparkSession, source_dir: str, before: str
     )
 
 
+def risk_score_history(spark: SparkSession, source_dir: str, quarters: int = 8) -> DataFrame:
+    """Every group's scores at each of the last ``quarters`` quarter ends up
+    to the as-of date: how risk has moved as licenses lapse and recalls age."""
+    p = _p(spark, source_dir)
+    dates = H.quarter_ends(p.as_of, quarters)
+    return H.score_history(p.linked_master, p.demand, p.matched_recalls, dates, p.cfg)
+
+
 # Approximate aggregates
 
 def approx_group_manufacturers(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
