@@ -7,8 +7,8 @@ each entity takes the smallest label of its products, each product the
 smallest label of its entities, until nothing changes. Every step is two
 grouped aggregations, so a manufacturer with a third of all products is
 reduced map-side and never emits product pairs. Each round's labels are
-checkpointed to the shared checkpoint folder, which keeps the plan short
-and lets a lost executor recompute one round, not all of them.
+written as a table in the shared checkpoint folder, which keeps the plan
+short and lets a lost executor recompute one round, not all of them.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions import text as T
-from shortfall.session import checkpoint_root
+from shortfall.session import stage_table
 
 
 def product_links(master: DataFrame) -> DataFrame:
@@ -36,9 +36,8 @@ def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     travel along long chains in about logarithmically many rounds instead
     of one round per hop.
     """
-    checkpoint_root(nodes.sparkSession)
-    labels = nodes.select("drug_code", F.col("drug_code").alias("label")).checkpoint()
-    edges = edges.checkpoint()
+    labels = stage_table(nodes.select("drug_code", F.col("drug_code").alias("label")), "cluster_labels")
+    edges = stage_table(edges, "cluster_edges")
     while True:
         ent = edges.join(labels, "drug_code").groupBy("entity").agg(F.min("label").alias("elabel"))
         cand = edges.join(ent, "entity").groupBy("drug_code").agg(F.min("elabel").alias("cand"))
@@ -46,10 +45,12 @@ def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             "drug_code", F.least("label", F.coalesce("cand", "label")).alias("hop"), F.col("label").alias("old")
         )
         parent = hop.select(F.col("drug_code").alias("hop"), F.col("hop").alias("jump"))
-        new = (
-            hop.join(parent, "hop", "left")
-            .select("drug_code", F.least("hop", F.coalesce("jump", "hop")).alias("label"), "old")
-        ).checkpoint()
+        new = stage_table(
+            hop.join(parent, "hop", "left").select(
+                "drug_code", F.least("hop", F.coalesce("jump", "hop")).alias("label"), "old"
+            ),
+            "cluster_labels",
+        )
         if new.where(F.col("label") != F.col("old")).isEmpty():
             return new.select("drug_code", F.col("label").alias("cluster_id"))
         labels = new.select("drug_code", "label")

@@ -20,7 +20,7 @@ from shortfall.operators import master as M
 from shortfall.operators import recalls as R
 from shortfall.operators import scoring as S
 from shortfall.operators import supply as P
-from shortfall.session import checkpoint_root
+from shortfall.session import stage_table
 from shortfall.sources.raw import CLAIMS, ITEMS, LICENSES, RECALLS, read_source
 
 
@@ -52,14 +52,13 @@ class Pipeline:
         self.external = external
         self.materialize = materialize
 
-    def _cut(self, df: DataFrame) -> DataFrame:
+    def _cut(self, df: DataFrame, purpose: str) -> DataFrame:
         """Write a stage with several consumers to the shared checkpoint folder
         once, so later stages (and global scalars over it) read it instead of
         recomputing it, and a lost executor recomputes from here."""
         if not self.materialize:
             return df
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
+        return stage_table(df, purpose)
 
     @classmethod
     def load(cls, spark: SparkSession, source_dir: str, **kw) -> "Pipeline":
@@ -74,7 +73,7 @@ class Pipeline:
     # master
     @cached_property
     def linked_master(self) -> DataFrame:
-        return self._cut(M.linked_master(self.src.items, self.src.licenses))
+        return self._cut(M.linked_master(self.src.items, self.src.licenses), "linked_master")
 
     @cached_property
     def master(self) -> DataFrame:
@@ -92,7 +91,7 @@ class Pipeline:
     # demand
     @cached_property
     def linked_claims(self) -> DataFrame:
-        return self._cut(D.linked_claims(self.src.claims, self.master))
+        return self._cut(D.linked_claims(self.src.claims, self.master), "linked_claims")
 
     @cached_property
     def latest_year(self):

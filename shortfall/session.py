@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on; anything a cluster already sets wins.
 DEFAULT_CONF = {
@@ -59,3 +60,19 @@ def work_dir(spark: SparkSession, source_dir: str, purpose: str) -> str:
     key = source_dir if "://" in source_dir else os.path.abspath(source_dir)
     tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/shortfall/{tag}/{purpose}"
+
+
+def stage_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh folder under the checkpoint
+    root and return the table read back.
+
+    This cuts the lineage like ``checkpoint()``: a lost executor recomputes
+    from the written files, not from the raw sources. Unlike an eager
+    checkpoint, which runs the plan a second time to write it unless the
+    data is cached, the plan runs once; and later stages read only the
+    columns they need, with filters pushed into the scan.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/shortfall/stages/{purpose}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
