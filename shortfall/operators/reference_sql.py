@@ -487,6 +487,122 @@ SELECT count(*) AS group_count, max(total_risk_score) AS max_total_score, avg(to
 FROM scored
 """
 
+
+_EXPLAINED_CTE = f"""
+{_SCORES_CTE},
+explained AS (
+  SELECT shortage_group_key, supply_score, demand_score, recall_score, global_shortage_score, price_or_exit_score,
+         total_risk_score, risk_level,
+         CASE WHEN phrases = '' THEN 'Low current rule-based signal across available features.'
+              ELSE 'Rule-based score reflects ' || phrases || '.' END AS risk_explanation
+  FROM scored),
+top AS (
+  SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY total_risk_score DESC NULLS LAST, shortage_group_key) AS INTEGER)
+             AS rank_no, *
+    FROM explained)
+  WHERE rank_no <= 50),
+attrs AS (
+  SELECT shortage_group_key, arg_min_null(ingredient_normalized, drug_code) AS ingredient_normalized,
+         arg_min_null(atc_code, drug_code) AS atc_code, arg_min_null(manufacturer, drug_code) AS manufacturer
+  FROM master GROUP BY shortage_group_key),
+with_attrs AS (SELECT e.*, a.ingredient_normalized, a.atc_code, a.manufacturer
+               FROM explained e LEFT JOIN attrs a USING (shortage_group_key))
+"""
+
+RISK_EXPLANATIONS = f"""
+WITH {_EXPLAINED_CTE}
+SELECT shortage_group_key, risk_explanation FROM explained
+"""
+
+COMPONENT_SCORES = f"""
+WITH {_EXPLAINED_CTE}
+SELECT c.shortage_group_key, x.supply_score, x.demand_score, x.recall_score,
+       (s.active_license_count IS NOT NULL OR s.manufacturer_count IS NOT NULL
+        OR s.import_manufacturer_ratio IS NOT NULL OR s.single_supplier_flag IS NOT NULL
+        OR s.expiring_license_count IS NOT NULL) AS supply_available,
+       c.demand_available,
+       (r.recall_count_12m IS NOT NULL OR r.recall_count_24m IS NOT NULL OR r.severe_recall_flag IS NOT NULL
+        OR r.latest_recall_date IS NOT NULL OR r.match_confidence IS NOT NULL) AS recall_available
+FROM comp c JOIN explained x USING (shortage_group_key)
+LEFT JOIN supply s USING (shortage_group_key)
+LEFT JOIN recall r USING (shortage_group_key)
+"""
+
+WEIGHTED_TOTAL_SCORES = f"""
+WITH {_EXPLAINED_CTE}
+SELECT shortage_group_key, total_risk_score, risk_level FROM explained
+"""
+
+TOP_RISK_GROUPS = f"""
+WITH {_EXPLAINED_CTE}
+SELECT rank_no, shortage_group_key, total_risk_score, risk_level, supply_score, demand_score, recall_score,
+       risk_explanation
+FROM top
+"""
+
+SCORE_BREAKDOWN = f"""
+WITH {_EXPLAINED_CTE}
+SELECT shortage_group_key, risk_level, total_risk_score, supply_score, demand_score, recall_score,
+       global_shortage_score, risk_explanation
+FROM top
+"""
+
+EXPLANATION_LOOKUP = f"""
+WITH {_EXPLAINED_CTE}
+SELECT shortage_group_key, risk_level, total_risk_score, risk_explanation FROM top WHERE rank_no = 1
+"""
+
+FILTER_SCORES = f"""
+WITH {_EXPLAINED_CTE}
+SELECT shortage_group_key, risk_level, total_risk_score, ingredient_normalized, atc_code, manufacturer
+FROM with_attrs
+WHERE risk_level IN ('High', 'Medium') AND ingredient_normalized = 'PARVACETOL'
+"""
+
+FILTER_FACETS = f"""
+WITH {_EXPLAINED_CTE},
+opts AS (
+  SELECT 'ingredient_normalized' AS facet, ingredient_normalized AS option FROM with_attrs
+  UNION SELECT 'atc_code', atc_code FROM with_attrs
+  UNION SELECT 'manufacturer', manufacturer FROM with_attrs
+  UNION SELECT 'risk_level', risk_level FROM with_attrs)
+SELECT facet, CAST(row_number() OVER (PARTITION BY facet ORDER BY option) AS INTEGER) AS position, option
+FROM opts WHERE option IS NOT NULL
+UNION ALL
+SELECT facet, 0, 'All' FROM (VALUES ('ingredient_normalized'), ('atc_code'), ('manufacturer')) f(facet)
+"""
+
+INGREDIENT_RISK_ROLLUP = f"""
+WITH {_EXPLAINED_CTE},
+ing AS (SELECT DISTINCT shortage_group_key, coalesce(ingredient_normalized, 'UNKNOWN') AS ingredient FROM master)
+SELECT ingredient, count(DISTINCT shortage_group_key) AS groups, max(total_risk_score) AS max_total_score,
+       avg(total_risk_score) AS mean_total_score,
+       count(DISTINCT CASE WHEN risk_level = 'High' THEN shortage_group_key END) AS high_groups
+FROM explained JOIN ing USING (shortage_group_key)
+GROUP BY ingredient
+"""
+
+MANUFACTURER_EXPOSURE = f"""
+WITH {_SUPPLY_CTE},
+m AS (SELECT {_label('manufacturer')} AS mk, shortage_group_key, drug_code FROM master)
+SELECT mk AS manufacturer, count(DISTINCT m.shortage_group_key) AS groups,
+       count(DISTINCT CASE WHEN s.manufacturer_count = 1 THEN m.shortage_group_key END) AS sole_supplier_groups,
+       count(DISTINCT drug_code) AS codes
+FROM m LEFT JOIN supply s USING (shortage_group_key)
+WHERE mk IS NOT NULL
+GROUP BY mk
+"""
+
+LICENSE_KEY_COLLISIONS = f"""
+WITH {_MASTER_CTE},
+{_LICENSE_KEYS_CTE}
+SELECT k.license_key, k.key_collisions AS licenses, k.license_no AS winner_license_no,
+       (SELECT count(*) FROM master m WHERE m.license_no = k.license_no) AS linked_codes
+FROM lk2 k
+WHERE k.is_key_winner AND k.key_collisions >= 2
+"""
+
 SHARED_ITEM_CLAIM_CODES = f"""
 SELECT drug_code FROM (
   SELECT DISTINCT {_blank('drug_code')} AS drug_code FROM benefit_claims WHERE {_blank('drug_code')} IS NOT NULL
@@ -526,4 +642,15 @@ REFERENCE_SQL = {
     "risk_scores": RISK_SCORES,
     "score_kpis": SCORE_KPIS,
     "shared_item_claim_codes": SHARED_ITEM_CLAIM_CODES,
+    "risk_explanations": RISK_EXPLANATIONS,
+    "component_scores": COMPONENT_SCORES,
+    "weighted_total_scores": WEIGHTED_TOTAL_SCORES,
+    "top_risk_groups": TOP_RISK_GROUPS,
+    "score_breakdown": SCORE_BREAKDOWN,
+    "explanation_lookup": EXPLANATION_LOOKUP,
+    "filter_scores": FILTER_SCORES,
+    "filter_facets": FILTER_FACETS,
+    "ingredient_risk_rollup": INGREDIENT_RISK_ROLLUP,
+    "manufacturer_exposure": MANUFACTURER_EXPOSURE,
+    "license_key_collisions": LICENSE_KEY_COLLISIONS,
 }
