@@ -100,10 +100,11 @@ def score_breakdown(top: DataFrame) -> DataFrame:
     )
 
 
-def explanation_lookup(scores: DataFrame, top: DataFrame) -> DataFrame:
-    """The explanation of the top-ranked group (no row when there are none)."""
-    first = top.where(F.col("rank_no") == 1).select("shortage_group_key")
-    return scores.join(first, "shortage_group_key", "left_semi").select(
+def explanation_lookup(top: DataFrame, rank_no: int = 1) -> DataFrame:
+    """The explanation of the group at ``rank_no`` of the top groups (no row
+    when there is none). The top rows carry the full score rows, so no
+    second pass over the scores is needed."""
+    return top.where(F.col("rank_no") == rank_no).select(
         "shortage_group_key", "risk_level", "total_risk_score", "risk_explanation"
     )
 

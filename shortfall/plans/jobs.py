@@ -236,8 +236,7 @@ def score_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def explanation_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _p(spark, source_dir)
-    return X.explanation_lookup(p.scores, p.top)
+    return X.explanation_lookup(_p(spark, source_dir).top)
 
 
 def filter_scores(spark: SparkSession, source_dir: str) -> DataFrame:
