@@ -224,8 +224,8 @@ def risk_explanations(spark: SparkSession, source_dir: str) -> DataFrame:
     return _p(spark, source_dir).scores.select("shortage_group_key", "risk_explanation")
 
 
-def top_risk_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _p(spark, source_dir).top.select(
+def top_risk_groups(spark: SparkSession, source_dir: str, k: int = X.TOP_K) -> DataFrame:
+    return X.top_risk_groups(_p(spark, source_dir).scores, k).select(
         "rank_no", "shortage_group_key", "total_risk_score", "risk_level",
         "supply_score", "demand_score", "recall_score", "risk_explanation",
     )
@@ -239,9 +239,12 @@ def explanation_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.explanation_lookup(_p(spark, source_dir).top)
 
 
-def filter_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def filter_scores(spark: SparkSession, source_dir: str, levels=("High", "Medium"), ingredient: str = "PARVACETOL",
+                  atc_code: str = X.ALL, manufacturer: str = X.ALL) -> DataFrame:
+    """Scores of the chosen levels whose group attributes equal the chosen
+    values (``All`` switches a filter off); the defaults are a worked example."""
     scored = _p(spark, source_dir).scored_with_attributes
-    return X.filter_scores(scored, ("High", "Medium"), ingredient="PARVACETOL").select(
+    return X.filter_scores(scored, levels, ingredient=ingredient, atc_code=atc_code, manufacturer=manufacturer).select(
         "shortage_group_key", "risk_level", "total_risk_score", "ingredient_normalized", "atc_code", "manufacturer"
     )
 
