@@ -12,6 +12,8 @@ with capture groups.
 
 from __future__ import annotations
 
+from shortfall.sources.raw import HEADERS
+
 # Unicode white space as Python's str.isspace sees it, in RE2 syntax.
 WS = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
@@ -611,6 +613,121 @@ SELECT drug_code FROM (
 ORDER BY drug_code LIMIT 25
 """
 
+
+def _q(name: str) -> str:
+    return '"' + name + '"'
+
+
+def _source_columns(table: str) -> list[str]:
+    return [en for en, _ in HEADERS[table]]
+
+
+def _long(table: str) -> str:
+    """Every non-null cell of a source table as ``(table_name, column_name, value, src_line)``."""
+    cols = ", ".join(_q(c) for c in _source_columns(table))
+    return (f"SELECT '{table}' AS table_name, column_name, value, src_line "
+            f"FROM (UNPIVOT (SELECT src_line, {cols} FROM {table}) ON {cols} INTO NAME column_name VALUE value)")
+
+
+_SOURCES = ("benefit_items", "drug_licenses", "benefit_claims", "drug_recalls")
+_ALL_LONG = "\nUNION ALL\n".join(_long(t) for t in _SOURCES)
+
+PROFILE_MISSING_VALUES = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+    f"coalesce(count(*) FILTER (WHERE {_q(c)} IS NULL) / nullif(count(*), 0), 0.0) AS missing_ratio FROM {t}"
+    for t in _SOURCES for c in _source_columns(t)
+)
+
+PROFILE_SAMPLE_VALUES = f"""
+WITH cells AS ({_ALL_LONG}),
+firsts AS (SELECT table_name, column_name, value, min(src_line) AS first_line
+           FROM cells GROUP BY table_name, column_name, value),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY table_name, column_name ORDER BY first_line, value) AS ordinal
+           FROM firsts)
+SELECT table_name, column_name, CAST(ordinal AS INTEGER) AS ordinal, value FROM ranked WHERE ordinal <= 5
+"""
+
+DETECT_ID_URL_COLUMNS = f"""
+WITH cells AS ({_ALL_LONG}),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY table_name, column_name ORDER BY src_line) AS rn
+           FROM cells WHERE {_blank('value')} IS NOT NULL)
+SELECT table_name, column_name FROM firsts WHERE rn <= 100
+GROUP BY table_name, column_name HAVING bool_or(contains(lower(value), 'licid='))
+"""
+
+
+def _positions(table: str) -> str:
+    return ", ".join(f"('{c}', {i})" for i, c in enumerate(_source_columns(table)))
+
+
+_OVERLAP_CTE = f"""
+lv AS (SELECT DISTINCT column_name AS left_column, {_blank('value')} AS v
+       FROM ({_long('benefit_claims')}) WHERE {_blank('value')} IS NOT NULL),
+rv AS (SELECT DISTINCT column_name AS right_column, {_blank('value')} AS v
+       FROM ({_long('benefit_items')}) WHERE {_blank('value')} IS NOT NULL),
+shared AS (SELECT left_column, right_column, count(*) AS n FROM lv JOIN rv USING (v) GROUP BY ALL),
+lp AS (SELECT * FROM (VALUES {_positions('benefit_claims')}) t(left_column, left_pos)),
+rp AS (SELECT * FROM (VALUES {_positions('benefit_items')}) t(right_column, right_pos)),
+matrix AS (SELECT lp.left_column, rp.right_column, coalesce(s.n, 0) AS shared, left_pos, right_pos
+           FROM lp CROSS JOIN rp LEFT JOIN shared s
+             ON s.left_column = lp.left_column AND s.right_column = rp.right_column)
+"""
+
+COLUMN_OVERLAP_MATRIX = f"""
+WITH {_OVERLAP_CTE}
+SELECT left_column, right_column, shared FROM matrix
+"""
+
+BEST_JOIN_PAIR = f"""
+WITH {_OVERLAP_CTE}
+SELECT left_column, right_column, shared FROM matrix WHERE shared > 0
+ORDER BY shared DESC, left_pos, right_pos LIMIT 1
+"""
+
+RECALL_LICENSE_KEYS = f"""
+WITH toks AS (
+  SELECT src_line, t.tok, t.i
+  FROM drug_recalls,
+       LATERAL (SELECT unnest(parts) AS tok, generate_subscripts(parts, 1) AS i
+                FROM (SELECT string_split_regex({_strip('license_numbers')}, '(?:[、,;；]|{WS})+') AS parts)) t),
+keyed AS (SELECT src_line, i, {_key('tok')} AS license_key FROM toks)
+SELECT src_line, CAST(row_number() OVER (PARTITION BY src_line ORDER BY i) AS INTEGER) AS position, license_key
+FROM keyed WHERE license_key IS NOT NULL
+"""
+
+RECALL_MONTHLY_TREND = f"""
+WITH {_RECALL_CTE}
+SELECT CAST(date_trunc('month', recall_date) AS DATE) AS month, count(DISTINCT src_line) AS recalls,
+       count(DISTINCT src_line) FILTER (WHERE is_severe) AS severe, count(DISTINCT shortage_group_key) AS groups
+FROM mev WHERE recall_date IS NOT NULL GROUP BY ALL
+"""
+
+_SHARED_CTE = f"""
+shared AS (
+  SELECT drug_code FROM (
+    SELECT DISTINCT {_blank('drug_code')} AS drug_code FROM benefit_claims WHERE {_blank('drug_code')} IS NOT NULL
+    INTERSECT
+    SELECT DISTINCT {_blank('drug_code')} AS drug_code FROM benefit_items WHERE {_blank('drug_code')} IS NOT NULL)
+  ORDER BY drug_code LIMIT 25)
+"""
+
+ROWS_WITH_SELECTED_KEYS = f"""
+WITH {_SHARED_CTE}
+SELECT 'benefit_claims' AS source, src_line, {_blank('drug_code')} AS drug_code FROM benefit_claims
+WHERE {_blank('drug_code')} IN (SELECT drug_code FROM shared)
+UNION ALL
+SELECT 'benefit_items', src_line, {_blank('drug_code')} FROM benefit_items
+WHERE {_blank('drug_code')} IN (SELECT drug_code FROM shared)
+"""
+
+PREFERRED_FIRST_SAMPLE = f"""
+WITH {_SHARED_CTE}
+SELECT src_line, drug_code, preferred FROM (
+  SELECT src_line, drug_code, coalesce({_blank('drug_code')} IN (SELECT drug_code FROM shared), false) AS preferred
+  FROM benefit_items)
+ORDER BY preferred DESC, src_line LIMIT 25
+"""
+
 REFERENCE_SQL = {
     "catalog_text": CATALOG_TEXT,
     "strength_forms": STRENGTH_FORMS,
@@ -653,4 +770,13 @@ REFERENCE_SQL = {
     "ingredient_risk_rollup": INGREDIENT_RISK_ROLLUP,
     "manufacturer_exposure": MANUFACTURER_EXPOSURE,
     "license_key_collisions": LICENSE_KEY_COLLISIONS,
+    "profile_missing_values": PROFILE_MISSING_VALUES,
+    "profile_sample_values": PROFILE_SAMPLE_VALUES,
+    "detect_id_url_columns": DETECT_ID_URL_COLUMNS,
+    "column_overlap_matrix": COLUMN_OVERLAP_MATRIX,
+    "best_join_pair": BEST_JOIN_PAIR,
+    "recall_license_keys": RECALL_LICENSE_KEYS,
+    "recall_monthly_trend": RECALL_MONTHLY_TREND,
+    "rows_with_selected_keys": ROWS_WITH_SELECTED_KEYS,
+    "preferred_first_sample": PREFERRED_FIRST_SAMPLE,
 }
