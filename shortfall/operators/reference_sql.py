@@ -728,6 +728,55 @@ SELECT src_line, drug_code, preferred FROM (
 ORDER BY preferred DESC, src_line LIMIT 25
 """
 
+
+_HARVEST_CTE = f"""
+item_cells AS ({_long('benefit_items')}),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY src_line) AS rn
+           FROM item_cells WHERE {_blank('value')} IS NOT NULL),
+link_cols AS (SELECT column_name FROM firsts WHERE rn <= 100
+              GROUP BY column_name HAVING bool_or(contains(lower(value), 'licid='))),
+ids AS (SELECT license_id, count(*) AS cells
+        FROM (SELECT regexp_extract(value, '(?i)licid=([0-9]+)', 1) AS license_id
+              FROM item_cells WHERE column_name IN (SELECT column_name FROM link_cols))
+        WHERE license_id <> '' GROUP BY license_id),
+variants AS (SELECT DISTINCT license_id AS variant, license_id FROM ids
+             UNION
+             SELECT DISTINCT ltrim(license_id, '0'), license_id FROM ids WHERE ltrim(license_id, '0') <> ''),
+lic_text AS (SELECT src_line, license_number,
+                    concat_ws(chr(1), {", ".join(_q(c) for c in _source_columns("drug_licenses"))}) AS t
+             FROM drug_licenses),
+mentioning AS (SELECT l.src_line, any_value(l.license_number) AS license_no,
+                      count(DISTINCT v.license_id) AS matched_ids
+               FROM lic_text l JOIN variants v ON contains(l.t, v.variant)
+               GROUP BY l.src_line)
+"""
+
+HARVEST_LICENSE_IDS = f"""
+WITH {_HARVEST_CTE}
+SELECT license_id, cells FROM ids
+"""
+
+ROWS_MENTIONING_IDS = f"""
+WITH {_HARVEST_CTE}
+SELECT src_line, license_no, matched_ids FROM mentioning
+"""
+
+JOINABILITY_AUDIT = f"""
+WITH {_RECALL_CTE},
+{_HARVEST_CTE},
+shared_all AS (
+  SELECT DISTINCT {_blank('drug_code')} AS drug_code FROM benefit_claims WHERE {_blank('drug_code')} IS NOT NULL
+  INTERSECT
+  SELECT DISTINCT {_blank('drug_code')} AS drug_code FROM benefit_items WHERE {_blank('drug_code')} IS NOT NULL),
+checks AS (
+  SELECT 'shared_codes' AS check_name, (SELECT count(*) FROM shared_all) AS measure, 0 AS floor
+  UNION ALL SELECT 'license_ids', (SELECT count(*) FROM ids), 0
+  UNION ALL SELECT 'linked_licenses', (SELECT count(*) FROM mentioning), 0
+  UNION ALL SELECT 'joinable_recalls', (SELECT count(DISTINCT src_line) FROM matches), 0
+  UNION ALL SELECT 'claim_years', (SELECT count(DISTINCT {_num('claim_year')}) FROM benefit_claims), 1)
+SELECT check_name, measure, measure > floor AS ok FROM checks
+"""
+
 REFERENCE_SQL = {
     "catalog_text": CATALOG_TEXT,
     "strength_forms": STRENGTH_FORMS,
@@ -779,4 +828,7 @@ REFERENCE_SQL = {
     "recall_monthly_trend": RECALL_MONTHLY_TREND,
     "rows_with_selected_keys": ROWS_WITH_SELECTED_KEYS,
     "preferred_first_sample": PREFERRED_FIRST_SAMPLE,
+    "harvest_license_ids": HARVEST_LICENSE_IDS,
+    "rows_mentioning_ids": ROWS_MENTIONING_IDS,
+    "joinability_audit": JOINABILITY_AUDIT,
 }
