@@ -777,6 +777,28 @@ checks AS (
 SELECT check_name, measure, measure > floor AS ok FROM checks
 """
 
+
+def _at(sql: str, as_of: str) -> str:
+    """The same query at another as-of date."""
+    return sql.replace("DATE '2026-06-30'", f"DATE '{as_of}'")
+
+
+SCORE_CHANGE_BETWEEN_DATES = f"""
+SELECT b.shortage_group_key, b.total_risk_score AS total_before, a.total_risk_score AS total_after,
+       a.total_risk_score - b.total_risk_score AS delta, a.risk_level <> b.risk_level AS level_changed
+FROM ({_at(RISK_SCORES, '2025-06-30')}) b JOIN ({RISK_SCORES}) a USING (shortage_group_key)
+"""
+
+# The eight quarter ends up to the default as-of date.
+HISTORY_DATES = ("2024-09-30", "2024-12-31", "2025-03-31", "2025-06-30",
+                 "2025-09-30", "2025-12-31", "2026-03-31", "2026-06-30")
+
+RISK_SCORE_HISTORY = "\nUNION ALL\n".join(
+    f"SELECT shortage_group_key, DATE '{d}' AS as_of_date, supply_score, demand_score, recall_score, "
+    f"total_risk_score, risk_level FROM ({_at(RISK_SCORES, d)})"
+    for d in HISTORY_DATES
+)
+
 REFERENCE_SQL = {
     "catalog_text": CATALOG_TEXT,
     "strength_forms": STRENGTH_FORMS,
@@ -831,4 +853,6 @@ REFERENCE_SQL = {
     "harvest_license_ids": HARVEST_LICENSE_IDS,
     "rows_mentioning_ids": ROWS_MENTIONING_IDS,
     "joinability_audit": JOINABILITY_AUDIT,
+    "score_change_between_dates": SCORE_CHANGE_BETWEEN_DATES,
+    "risk_score_history": RISK_SCORE_HISTORY,
 }
