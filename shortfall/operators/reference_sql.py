@@ -799,6 +799,25 @@ RISK_SCORE_HISTORY = "\nUNION ALL\n".join(
     for d in HISTORY_DATES
 )
 
+
+LICENSE_CANCELLATION_EXPOSURE = f"""
+WITH {_SUPPLY_CTE},
+canc AS (SELECT src_line AS license_src_line,
+                ({_blank('cancel_status')} IS NOT NULL
+                 OR coalesce({_slash_date('cancel_date')} <= DATE '2026-06-30', false)) AS is_cancelled
+         FROM drug_licenses),
+x AS (SELECT a.shortage_group_key, {_label('a.license_no')} AS lic, a.is_active,
+             coalesce(c.is_cancelled, false) AS cancelled
+      FROM act2 a JOIN master m USING (drug_code)
+      LEFT JOIN canc c ON c.license_src_line = m.license_src_line)
+SELECT shortage_group_key, count(DISTINCT lic) AS linked_licenses,
+       count(DISTINCT CASE WHEN cancelled THEN lic END) AS cancelled_licenses,
+       coalesce(count(DISTINCT CASE WHEN cancelled THEN lic END) / nullif(count(DISTINCT lic), 0), 0.0)
+         AS cancelled_share,
+       count(DISTINCT CASE WHEN cancelled AND is_active THEN lic END) AS active_but_cancelled
+FROM x GROUP BY shortage_group_key
+"""
+
 REFERENCE_SQL = {
     "catalog_text": CATALOG_TEXT,
     "strength_forms": STRENGTH_FORMS,
@@ -855,4 +874,5 @@ REFERENCE_SQL = {
     "joinability_audit": JOINABILITY_AUDIT,
     "score_change_between_dates": SCORE_CHANGE_BETWEEN_DATES,
     "risk_score_history": RISK_SCORE_HISTORY,
+    "license_cancellation_exposure": LICENSE_CANCELLATION_EXPOSURE,
 }
