@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from shortfall.operators import master as M
 from tests.helpers import table
 

@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from shortfall.functions import text as T
