@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from shortfall.operators import scoring as S
 
+
 def master(spark, keys):
     return spark.createDataFrame([(k,) for k in keys], "shortage_group_key string")
 
