@@ -1,4 +1,5 @@
-"""Each job with reference SQL returns exactly what the SQL returns."""
+"""Each job with reference SQL returns exactly what the SQL returns, on the
+regular tables and on the small copy with nulls, repeated rows and keys."""
 
 import os
 
@@ -9,6 +10,7 @@ from shortfall.operators.reference_sql import REFERENCE_SQL
 from shortfall.plans import jobs
 
 TABLES = ("benefit_items", "drug_licenses", "benefit_claims", "drug_recalls")
+FOLDERS = ("sf0.01", "odd")
 
 
 def _rows(rows):
@@ -16,15 +18,24 @@ def _rows(rows):
 
 
 @pytest.fixture(scope="module")
-def duck(data_dir):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, 'sf0.01', t)}.parquet')")
-    return con
-
-
+def ducks(data_dir):
+    cons = {}
+    for folder in FOLDERS:
+        d = os.path.join(data_dir, folder)
+        if not os.path.isdir(d):
+            continue
+        con = duckdb.connect()
+        for t in TABLES:
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(d, t)}.parquet')")
+        cons[folder] = con
+    return cons
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, data_dir, duck, name):
-    want = _rows(duck.sql(REFERENCE_SQL[name]).fetchall())
-    got = _rows(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.01")).collect())
+def test_job_matches_reference_sql(spark, data_dir, ducks, folder, name):
+    if folder not in ducks:
+        pytest.skip(f"no {folder} tables")
+    want = _rows(ducks[folder].sql(REFERENCE_SQL[name]).fetchall())
+    got = _rows(getattr(jobs, name)(spark, os.path.join(data_dir, folder)).collect())
     assert got == want
