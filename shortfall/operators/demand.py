@@ -142,11 +142,16 @@ def approx_demand_percentile(annual: DataFrame, latest: Column, buckets: int = 1
 
 def top_product_share(linked: DataFrame, latest: Column) -> DataFrame:
     """Largest share one code has of its group's latest-year quantity (0 when
-    the group total is 0), and a code that attains it."""
+    the group total is 0), and the smallest code that attains it."""
     agg = (
         linked.where(F.col("claim_year") == latest)
         .groupBy("shortage_group_key")
-        .agg(F.max("qty").alias("top"), F.sum("qty").alias("total"), F.max_by("drug_code", "qty").alias("top_drug_code"))
+        .agg(
+            F.max("qty").alias("top"),
+            F.sum("qty").alias("total"),
+            # The smallest code among those with the largest quantity, so reruns agree.
+            F.min_by("drug_code", F.struct(-F.col("qty"), F.col("drug_code"))).alias("top_drug_code"),
+        )
     )
     share = F.when(F.col("total") != 0, F.col("top").cast("double") / F.col("total").cast("double")).otherwise(0.0)
     return agg.select("shortage_group_key", share.alias("demand_share_within_group"), "top_drug_code")

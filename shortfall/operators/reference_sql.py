@@ -818,6 +818,21 @@ SELECT shortage_group_key, count(DISTINCT lic) AS linked_licenses,
 FROM x GROUP BY shortage_group_key
 """
 
+
+TOP_PRODUCT_SHARE = f"""
+WITH {_SUPPLY_CTE},
+{_CLAIMS_CTE},
+joined AS (SELECT c.*, m.shortage_group_key
+           FROM claims c JOIN (SELECT DISTINCT drug_code, shortage_group_key FROM master) m USING (drug_code)),
+per_code AS (SELECT shortage_group_key, drug_code, sum(qty) AS q FROM joined
+             WHERE claim_year = (SELECT max(claim_year) FROM joined) GROUP BY shortage_group_key, drug_code)
+SELECT shortage_group_key,
+       CASE WHEN sum(q) <> 0 THEN CAST(max(q) AS DOUBLE) / CAST(sum(q) AS DOUBLE) ELSE 0.0 END
+         AS demand_share_within_group,
+       arg_min(drug_code, (-q, drug_code)) AS top_drug_code
+FROM per_code GROUP BY shortage_group_key
+"""
+
 REFERENCE_SQL = {
     "catalog_text": CATALOG_TEXT,
     "strength_forms": STRENGTH_FORMS,
@@ -875,4 +890,5 @@ REFERENCE_SQL = {
     "score_change_between_dates": SCORE_CHANGE_BETWEEN_DATES,
     "risk_score_history": RISK_SCORE_HISTORY,
     "license_cancellation_exposure": LICENSE_CANCELLATION_EXPOSURE,
+    "top_product_share": TOP_PRODUCT_SHARE,
 }
