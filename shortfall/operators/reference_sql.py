@@ -12,6 +12,7 @@ with capture groups.
 
 from __future__ import annotations
 
+from shortfall.operators.profiling import JOIN_KEYWORDS
 from shortfall.sources.raw import HEADERS
 
 # Unicode white space as Python's str.isspace sees it, in RE2 syntax.
@@ -638,12 +639,16 @@ PROFILE_MISSING_VALUES = "\nUNION ALL\n".join(
     for t in _SOURCES for c in _source_columns(t)
 )
 
-PROFILE_SAMPLE_VALUES = f"""
-WITH cells AS ({_ALL_LONG}),
+_SAMPLES_CTE = f"""
+cells AS ({_ALL_LONG}),
 firsts AS (SELECT table_name, column_name, value, min(src_line) AS first_line
            FROM cells GROUP BY table_name, column_name, value),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY table_name, column_name ORDER BY first_line, value) AS ordinal
            FROM firsts)
+"""
+
+PROFILE_SAMPLE_VALUES = f"""
+WITH {_SAMPLES_CTE}
 SELECT table_name, column_name, CAST(ordinal AS INTEGER) AS ordinal, value FROM ranked WHERE ordinal <= 5
 """
 
@@ -833,6 +838,32 @@ SELECT shortage_group_key,
 FROM per_code GROUP BY shortage_group_key
 """
 
+
+def _catalog_rows() -> str:
+    rows = []
+    for t in _SOURCES:
+        for en, zh in HEADERS[t]:
+            rows.append(f"('{t}', '{en}', '{zh}')")
+    return ", ".join(rows)
+
+
+def _keyword_hit(x: str) -> str:
+    return "(" + " OR ".join(f"contains(lower({_strip(x)}), '{k}')" for k in JOIN_KEYWORDS) + ")"
+
+
+CANDIDATE_JOIN_COLUMNS = f"""
+WITH {_SAMPLES_CTE},
+by_value AS (SELECT table_name, column_name,
+                    bool_or(contains(lower(value), 'licid=') OR contains(lower(value), 'drugfilename=')) AS value_match
+             FROM ranked WHERE ordinal <= 5 GROUP BY table_name, column_name),
+cat AS (SELECT * FROM (VALUES {_catalog_rows()}) t(table_name, column_name, source_header)),
+named AS (SELECT *, coalesce({_keyword_hit('column_name')}, false)
+                    OR coalesce({_keyword_hit('source_header')}, false) AS name_match FROM cat)
+SELECT table_name, column_name, source_header, name_match, coalesce(value_match, false) AS value_match,
+       name_match OR coalesce(value_match, false) AS is_candidate
+FROM named LEFT JOIN by_value USING (table_name, column_name)
+"""
+
 REFERENCE_SQL = {
     "catalog_text": CATALOG_TEXT,
     "strength_forms": STRENGTH_FORMS,
@@ -891,4 +922,5 @@ REFERENCE_SQL = {
     "risk_score_history": RISK_SCORE_HISTORY,
     "license_cancellation_exposure": LICENSE_CANCELLATION_EXPOSURE,
     "top_product_share": TOP_PRODUCT_SHARE,
+    "candidate_join_columns": CANDIDATE_JOIN_COLUMNS,
 }
