@@ -7,9 +7,10 @@ Plan shape, and why it holds at scale:
   shuffle on ``drug_code``, so a code with very many versions never lands
   whole in one task.
 * Licenses are reduced to one winner per five-digit key the same way. The
-  key space has at most 100,000 values by construction, so the winner table
-  has a proven size bound and is broadcast to the item side: the largest
-  table is never shuffled for the link.
+  key space has at most 100,000 values by construction, and the winners'
+  payload is measured before the link: within a byte limit they are
+  broadcast to the item side, so the largest table is never shuffled for
+  the link; beyond it the link is a shuffle join.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from shortfall.sources.raw import require_columns
 # Five decimal digits: the license key space is bounded by this many values.
 LICENSE_KEY_SPACE = 100_000
 
+# Largest key-winner payload, in bytes of raw text, that the link broadcasts.
+BROADCAST_LIMIT_BYTES = 256 << 20
+
 MASTER_COLUMNS = (
     "drug_code",
     "license_no",
@@ -179,12 +183,28 @@ def latest_item_versions(items: DataFrame) -> DataFrame:
     return current_versions(items).select("drug_code", "src_line", "valid_from", "valid_to", "versions")
 
 
-def link_versions(current: DataFrame, winners: DataFrame) -> DataFrame:
-    """Join chosen item versions to the key winners on the URL's license key."""
+def payload_bytes(df: DataFrame) -> int:
+    """Total bytes of the text and numbers in ``df``: one small aggregate."""
+    sizes = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns]
+    total = sizes[0]
+    for x in sizes[1:]:
+        total = total + x
+    return int(df.agg(F.sum(total)).first()[0] or 0)
+
+
+def link_versions(current: DataFrame, winners: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Join chosen item versions to the key winners on the URL's license key.
+
+    The winners have at most ``LICENSE_KEY_SPACE`` rows whatever the input
+    size, and their payload is measured before the join: within
+    ``broadcast_limit`` bytes they are broadcast, so the item side is never
+    shuffled for the link; beyond it the join falls back to a shuffle join.
+    """
     cur = current.withColumn("license_key", T.license_key(T.url_lic_id("license_url")))
-    # Bounded by LICENSE_KEY_SPACE rows: safe to broadcast at any input size.
     w = winners.drop(*[c for c in ("key_collisions",) if c in winners.columns])
-    return cur.join(F.broadcast(w), "license_key", "left")
+    if payload_bytes(w) <= broadcast_limit:
+        w = F.broadcast(w)
+    return cur.join(w, "license_key", "left")
 
 
 def _linked_versions(items: DataFrame, licenses: DataFrame) -> DataFrame:
