@@ -115,6 +115,7 @@ def license_keys(licenses: DataFrame) -> DataFrame:
     winners = key_winners(licenses).select("license_key", "license_src_line", "key_collisions")
     keyed = licenses.select("src_line", F.col("license_number").alias("license_no"),
                             T.license_key("license_number").alias("license_key"))
+    # At most LICENSE_KEY_SPACE rows of a five-character key and two numbers: a few megabytes.
     return keyed.join(F.broadcast(winners), "license_key", "left").select(
         "src_line",
         "license_no",
