@@ -69,6 +69,9 @@ def filter_facets(scored: DataFrame) -> DataFrame:
     for p in parts[1:]:
         values = values.unionByName(p)
     values = values.where(F.col("option").isNotNull()).distinct()
+    # One facet's options are its distinct catalog values (ingredients, ATC
+    # codes, manufacturers, levels), which the catalog bounds, not the data
+    # volume; only those distinct values meet in a facet's task.
     w = Window.partitionBy("facet").orderBy("option")
     ranked = values.select("facet", F.row_number().over(w).cast("int").alias("position"), "option")
     spark = scored.sparkSession
