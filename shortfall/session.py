@@ -20,10 +20,13 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "shortfall", shuffle_partitions: int | None = None,
+def build_session(master: str | None = "local[*]", app_name: str = "shortfall", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the defaults above; the UI stays off."""
-    b = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+    """A session with the defaults above; the UI stays off. With ``master``
+    None the master comes from ``spark-submit`` or the cluster's settings."""
+    b = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    if master:
+        b = b.master(master)
     for k, v in DEFAULT_CONF.items():
         b = b.config(k, v)
     if shuffle_partitions:

@@ -69,3 +69,15 @@ def test_incremental_master_matches_rebuild(spark, data_dir, tmp_dir):
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
     again = upsert_master(spark, state, batches)
     assert again.count() == full.count()
+
+
+def test_command_line_runs_a_job(spark, data_dir, tmp_dir):
+    import os
+
+    from shortfall.__main__ import job_names, main
+
+    names = job_names()
+    assert "risk_scores" in names and "product_master" in names and "extract_records" in names
+    out = os.path.join(tmp_dir, "scores")
+    assert main(["supply_features", os.path.join(data_dir, "sf0.01"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() > 0
