@@ -864,6 +864,38 @@ SELECT table_name, column_name, source_header, name_match, coalesce(value_match,
 FROM named LEFT JOIN by_value USING (table_name, column_name)
 """
 
+
+EXTERNAL_SIGNAL_SCORES = f"""
+WITH {_SCORES_CTE},
+exit_sig AS (SELECT m.shortage_group_key,
+                    100.0 * avg(CASE WHEN coalesce(c.vt < 9991231, false) THEN 1.0 ELSE 0.0 END) AS p
+             FROM master m JOIN cur c USING (drug_code) GROUP BY m.shortage_group_key),
+ext AS (SELECT c.*, {_clamp('e.p')} AS price_or_exit_score, e.p IS NOT NULL AS price_available
+        FROM comp c LEFT JOIN exit_sig e USING (shortage_group_key)),
+blended AS (SELECT *,
+               {_clamp('(35.0 * supply_score + CASE WHEN demand_available THEN 25.0 * demand_score ELSE 0.0 END'
+                       ' + 20.0 * recall_score + CASE WHEN price_available THEN 10.0 * price_or_exit_score ELSE 0.0 END)'
+                       ' / (55.0 + CASE WHEN demand_available THEN 25.0 ELSE 0.0 END'
+                       ' + CASE WHEN price_available THEN 10.0 ELSE 0.0 END)')} AS total_risk_score
+        FROM ext),
+phrased AS (
+  SELECT *, concat_ws(', ',
+           CASE WHEN supply_score >= 70 THEN 'high supply fragility'
+                WHEN supply_score >= 40 THEN 'moderate supply fragility' END,
+           CASE WHEN demand_score >= 70 THEN 'high demand pressure'
+                WHEN demand_score >= 40 THEN 'moderate demand pressure' END,
+           CASE WHEN recall_score >= 70 THEN 'strong recall signal' WHEN recall_score > 0 THEN 'some recall signal' END,
+           CASE WHEN price_or_exit_score > 0 THEN 'price or market-exit signal' END) AS phrases
+  FROM blended)
+SELECT shortage_group_key, supply_score, demand_score, recall_score, 0.0 AS global_shortage_score,
+       price_or_exit_score, total_risk_score,
+       CASE WHEN total_risk_score >= 70 THEN 'High' WHEN total_risk_score >= 40 THEN 'Medium' ELSE 'Low' END
+         AS risk_level,
+       CASE WHEN phrases = '' THEN 'Low current rule-based signal across available features.'
+            ELSE 'Rule-based score reflects ' || phrases || '.' END AS risk_explanation
+FROM phrased
+"""
+
 REFERENCE_SQL = {
     "catalog_text": CATALOG_TEXT,
     "strength_forms": STRENGTH_FORMS,
@@ -923,4 +955,5 @@ REFERENCE_SQL = {
     "license_cancellation_exposure": LICENSE_CANCELLATION_EXPOSURE,
     "top_product_share": TOP_PRODUCT_SHARE,
     "candidate_join_columns": CANDIDATE_JOIN_COLUMNS,
+    "external_signal_scores": EXTERNAL_SIGNAL_SCORES,
 }

@@ -307,7 +307,7 @@ def external_signal_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     group's drug codes whose current reimbursement listing has ended."""
     p = _p(spark, source_dir)
     signals = S.market_exit_signal(p.src.items, p.master)
-    return Pipeline(p.src, p.as_of, p.cfg, external=signals).scores
+    return p.with_external(signals).scores
 
 
 # Profiling and join discovery

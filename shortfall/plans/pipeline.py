@@ -65,9 +65,19 @@ class Pipeline:
         return cls(Sources.load(spark, source_dir), **kw)
 
     def at(self, as_of: str | _dt.date) -> "Pipeline":
-        """The same sources at another as-of date, sharing the master."""
+        """The same sources at another as-of date, sharing the master and the
+        linked claims (neither depends on the date)."""
         other = Pipeline(self.src, as_of, self.cfg, self.external, self.materialize)
         other.__dict__["linked_master"] = self.linked_master
+        other.__dict__["linked_claims"] = self.linked_claims
+        return other
+
+    def with_external(self, external: DataFrame) -> "Pipeline":
+        """The same sources with external signals per group, sharing the
+        master and the linked claims (neither depends on the signals)."""
+        other = Pipeline(self.src, self.as_of, self.cfg, external, self.materialize)
+        other.__dict__["linked_master"] = self.linked_master
+        other.__dict__["linked_claims"] = self.linked_claims
         return other
 
     # master
