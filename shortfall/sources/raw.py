@@ -130,7 +130,10 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> DataFra
 SPREAD_MIN_BYTES = 1 << 20
 
 
-def _input_bytes(df: DataFrame) -> int:
+def _holds_at_least(df: DataFrame, min_bytes: int) -> bool:
+    """Whether the scan's files hold at least ``min_bytes``. Stops at the
+    first files that reach it, so a source of many files costs a few file
+    lookups, not one per file."""
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -138,7 +141,9 @@ def _input_bytes(df: DataFrame) -> int:
     for f in df.inputFiles():
         p = jvm.org.apache.hadoop.fs.Path(f)
         total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
+        if total >= min_bytes:
+            return True
+    return total >= min_bytes
 
 
 def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
@@ -153,7 +158,7 @@ def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     is not worth a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if _input_bytes(df) >= min_bytes and df.rdd.getNumPartitions() < cores:
+    if _holds_at_least(df, min_bytes) and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
