@@ -44,18 +44,17 @@ HISTORY_COLUMNS = (
 
 
 def quarter_ends(last: str | _dt.date, quarters: int) -> list[str]:
-    """``quarters`` quarter-end dates ending at ``last`` (itself a quarter
-    end), oldest first."""
+    """``quarters`` dates, oldest first: ``last`` itself and the quarter ends
+    before it. No date lies after ``last``."""
     d = last if isinstance(last, _dt.date) else _dt.date.fromisoformat(last)
-    out = []
-    y, m = d.year, d.month
-    for _ in range(quarters):
+    out = [d.isoformat()]
+    y, m = d.year, (d.month - 1) // 3 * 3
+    while len(out) < quarters:
+        if m == 0:
+            y, m = y - 1, 12
         nxt = _dt.date(y + (m == 12), m % 12 + 1, 1)
         out.append((nxt - _dt.timedelta(days=1)).isoformat())
         m -= 3
-        if m <= 0:
-            m += 12
-            y -= 1
     return sorted(out)
 
 

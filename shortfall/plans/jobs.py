@@ -279,8 +279,9 @@ def score_change_between_dates(spark: SparkSession, source_dir: str, before: str
 
 
 def risk_score_history(spark: SparkSession, source_dir: str, quarters: int = 8) -> DataFrame:
-    """Every group's scores at each of the last ``quarters`` quarter ends up
-    to the as-of date: how risk has moved as licenses lapse and recalls age."""
+    """Every group's scores at the as-of date and the quarter ends before it
+    (``quarters`` dates in all): how risk has moved as licenses lapse and
+    recalls age."""
     p = _p(spark, source_dir)
     dates = H.quarter_ends(p.as_of, quarters)
     return H.score_history(p.linked_master, p.demand, p.matched_recalls, dates, p.cfg)

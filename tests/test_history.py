@@ -9,6 +9,9 @@ from shortfall.plans.pipeline import Pipeline
 def test_quarter_ends():
     assert H.quarter_ends("2026-06-30", 4) == ["2025-09-30", "2025-12-31", "2026-03-31", "2026-06-30"]
     assert H.quarter_ends("2024-03-31", 2) == ["2023-12-31", "2024-03-31"]
+    assert H.quarter_ends("2026-05-15", 3) == ["2025-12-31", "2026-03-31", "2026-05-15"]
+    assert H.quarter_ends("2026-01-01", 2) == ["2025-12-31", "2026-01-01"]
+    assert H.quarter_ends("2026-06-30", 8)[0] == "2024-09-30"
 
 
 def test_history_equals_single_date_scores(spark, data_dir):
