@@ -32,7 +32,8 @@ def job_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="shortfall", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=job_names())
+    names = job_names()
+    parser.add_argument("job", choices=names, metavar="job", help="one of: " + ", ".join(names))
     parser.add_argument("source_dir", help="folder holding <table>.parquet for each raw source")
     parser.add_argument("--output", help="write the result here as Parquet, overwriting")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
