@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from shortfall.session import stage_table
 
-BROADCAST_ROWS = 2_000_000  # of two longs each: about 100 MB as a hash table
+BROADCAST_LONGS = 10_000_000  # 80 MB of values
 
 
-def by_id(df: DataFrame, ids: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join ``df`` with a written table of a few longs per row; it is broadcast only up to ``BROADCAST_ROWS``."""
-    return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, on, how)
+def by_id(df: DataFrame, ids: DataFrame, on: str, how: str = "inner", longs: int | None = None) -> DataFrame:
+    """Join ``df`` with a written table that is broadcast only up to ``BROADCAST_LONGS`` values.
+
+    ``longs`` is the number of values in ``ids``; by default four for each row.
+    Beyond the limit Spark picks the join.
+    """
+    longs = 4 * ids.count() if longs is None else longs
+    return df.join(F.broadcast(ids) if longs <= BROADCAST_LONGS else ids, on, how)
 
 
 def components(links: DataFrame) -> DataFrame:
