@@ -215,6 +215,32 @@ def repeated_strings(cut: DataFrame, length: int, share: int = 200_000) -> DataF
     return cut.repartition("core").sortWithinPartitions("core").transform(map_batches, run, "doc_id long, span long")
 
 
+def _repeats(docs: DataFrame, length: int) -> DataFrame:
+    """``docs`` with ``_spans``, the repeated stretches of each text as start * 2^32 + end."""
+    seen = stage_table(repeated_anchors(docs, length), "anchors")
+    span = F.shiftleft(F.col("first").cast("long"), 32) + F.col("last") + length
+    partial = repeated_strings(blocks(docs, seen.where("partly"), length), length)
+    spans = seen.where("whole").select("doc_id", span.alias("span")).union(partial)
+    lists = stage_table(spans.groupBy("doc_id").agg(F.collect_list("span").alias("_spans")), "spans")
+    return by_id(docs, lists, "doc_id", "left", lists.agg(F.sum(4 + F.size("_spans"))).first()[0] or 0)
+
+
+def _covered(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of a slice's texts, where each text starts, and which bytes the text's ``_spans`` cover."""
+    data, at = text_bytes(part.column("text"))
+    lists = part.column("_spans")
+    size = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    doc, spans = np.repeat(np.arange(part.num_rows), size), lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    depth = np.bincount((spans >> 32) + at[doc], minlength=len(data) + 1) - np.bincount((spans & 0xFFFFFFFF) + at[doc], minlength=len(data) + 1)
+    return data, at, np.cumsum(depth)[:-1] > 0
+
+
+def _rest(data: np.ndarray, at: np.ndarray, gone: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Where each text's rest starts, and the rests."""
+    left = np.append(0, np.cumsum(~gone))[at]
+    return left, pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(left.astype(np.int64).tobytes()), pa.py_buffer(data[~gone].tobytes())]).cast(pa.binary())
+
+
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """``doc_id, kept, n_bytes, n_removed, n_spans`` for every document (``doc_id, text``; ids are unique longs).
 
@@ -223,33 +249,34 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     and may start or end within a character. All strings are judged on the
     input. A null text is empty; texts shorter than ``length`` stay as they are.
     """
-    seen = stage_table(repeated_anchors(docs, length), "anchors")
-    span = F.shiftleft(F.col("first").cast("long"), 32) + F.col("last") + length
-    partial = repeated_strings(blocks(docs, seen.where("partly"), length), length)
-    spans = seen.where("whole").select("doc_id", span.alias("span")).union(partial)
-    lists = stage_table(spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "spans")
-    items = lists.agg(F.sum(4 + F.size("spans"))).first()[0] or 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            data, at = text_bytes(part.column("text"))
-            lists = part.column("spans")
-            size = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            doc, spans = np.repeat(np.arange(part.num_rows), size), lists.flatten().to_numpy(zero_copy_only=False)
-            depth = np.bincount((spans >> 32) + at[doc], minlength=len(data) + 1) - np.bincount((spans & 0xFFFFFFFF) + at[doc], minlength=len(data) + 1)
-            gone = np.cumsum(depth)[:-1] > 0
-            left = np.append(0, np.cumsum(~gone))
+            data, at, gone = _covered(part)
             edge = gone.copy()
             edge[1:] &= ~gone[:-1]
             starts = at[:-1][at[:-1] < at[1:]]
             edge[starts] = gone[starts]
-            runs = np.append(0, np.cumsum(edge))
-            kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), part.num_rows, [None, pa.py_buffer(left[at].astype(np.int64).tobytes()), pa.py_buffer(data[~gone].tobytes())])
-            n = np.diff(at)
-            yield _batch(["doc_id", "kept", "n_bytes", "n_removed", "n_spans"], part.column("doc_id"), kept.cast(pa.binary()), n, n - np.diff(left[at]), np.diff(runs[at]))
+            runs, (left, kept) = np.append(0, np.cumsum(edge))[at], _rest(data, at, gone)
+            yield _batch(["doc_id", "kept", "n_bytes", "n_removed", "n_spans"], part.column("doc_id"), kept, np.diff(at), np.diff(at) - np.diff(left), np.diff(runs))
 
-    texts = by_id(docs.select("doc_id", "text"), lists, "doc_id", "left", items)
-    return texts.transform(map_batches, run, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    found = _repeats(docs.select("doc_id", "text"), length)
+    return found.transform(map_batches, run, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+
+
+def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    """``docs`` with the same repeats taken out of ``text``, and with them any character they cut; all rows and columns stay."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            data, at, gone = _covered(part)
+            if len(data):
+                letter = np.cumsum((data & 0xC0) != 0x80) - 1
+                gone = (np.bincount(letter, gone) > 0)[letter]
+            text = _rest(data, at, gone)[1].cast(pa.string())
+            yield pa.RecordBatch.from_arrays([text if c == "text" else part.column(c) for c in docs.columns], docs.columns)
+
+    return _repeats(docs, length).select(*docs.columns, "_spans").transform(map_batches, run, docs.schema)
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
