@@ -266,6 +266,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
 def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """``docs`` with the same repeats taken out of ``text``, and with them any character they cut; all rows and columns stay."""
+    names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -274,9 +275,9 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 letter = np.cumsum((data & 0xC0) != 0x80) - 1
                 gone = (np.bincount(letter, gone) > 0)[letter]
             text = _rest(data, at, gone)[1].cast(pa.string())
-            yield pa.RecordBatch.from_arrays([text if c == "text" else part.column(c) for c in docs.columns], docs.columns)
+            yield pa.RecordBatch.from_arrays([text if c == "text" else part.column(c) for c in names], names)
 
-    return _repeats(docs, length).select(*docs.columns, "_spans").transform(map_batches, run, docs.schema)
+    return _repeats(docs, length).select(*names, "_spans").transform(map_batches, run, docs.schema)
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
