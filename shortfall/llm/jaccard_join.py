@@ -8,9 +8,11 @@ counted fragment by fragment and summed per pair, so a very long document never
 meets another as a whole.
 
 Groups of near copies are not compared pair by pair. Equal sets are one node.
-All documents that share a fragment are compared with the first of them only;
-what is linked that way is one component already, and only members that were
-not linked meet the rest of the group.
+All documents that share a fragment are compared with the first of them only,
+their center; what is linked that way is one component already. Two members that
+the center does not link can still be alike, but only if they have enough of the
+center in common, or n-grams that the center lacks. A prefix of those n-grams
+finds such pairs, which edits made one by one hardly ever form.
 """
 
 from __future__ import annotations
@@ -130,8 +132,12 @@ def shared_fragments(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return cuts.repartition("signature").sortWithinPartitions("signature", "doc_id").transform(map_batches, meet, "center long, member long").distinct()
 
 
-def overlaps(docs: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
-    """``center, member, n_center, n_member, common`` for pairs of document ids (a written table)."""
+def overlaps(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``center, member, n_center, n_member, common, extra`` for pairs of document ids (a written table).
+
+    ``extra`` are the first of the member's n-grams that the center lacks, as
+    many as the member may lack of a linked partner, and one more.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -146,9 +152,9 @@ def overlaps(docs: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
             )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, own, size, seen, held = ["center", "member", "n_center", "n_member", "common"], None, 0, None, None
+        names, own, size, seen, held = ["center", "member", "fragment", "n_center", "n_member", "common"], None, 0, None, None
         for batch in batches:
-            out = []
+            out, extra = [], []
             lists = batch.column("grams")
             edge, values = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)
             for i, (center, fragment, member, n_member) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("center", "fragment", "member", "n_member")))):
@@ -156,18 +162,59 @@ def overlaps(docs: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
                 if center == member:
                     own, size, held = (center, fragment), n_member, np.append(here, np.uint64(2**64 - 1))
                 elif own == (center, fragment) and seen != (center, fragment, member):
-                    out.append((center, member, size, n_member, int((held[np.searchsorted(held[:-1], here)] == here).sum())))
+                    both = held[np.searchsorted(held[:-1], here)] == here
+                    out.append((center, member, fragment, size, n_member, int(both.sum())))
+                    extra.append(here[~both][: n_member - -(-percent * n_member // 100) + 1].view(np.int64))
                 seen = (center, fragment, member)
             if out:
-                yield _columns(names, *np.array(out, np.int64).T)
+                edge = pa.array(np.append(0, np.cumsum(list(map(len, extra)))).astype(np.int32))
+                columns = [*map(pa.array, np.array(out, np.int64).T), pa.ListArray.from_arrays(edge, pa.array(np.concatenate(extra)))]
+                yield pa.RecordBatch.from_arrays(columns, [*names, "extra"])
 
     wanted = stage_table(pairs.select("center", "member").union(pairs.select("center", "center").distinct()), "wanted")
     ids = stage_table(wanted.select(F.col("member").alias("doc_id")).distinct(), "ids")
     sets = by_id(docs.select("doc_id", "text"), ids, "doc_id", "left_semi").transform(map_batches, cut, "member long, fragment int, n_member long, grams array<long>")
     order = ["center", "fragment", F.col("member") != F.col("center"), "member"]
     dealt = by_id(sets, wanted, "member").repartition("center", "fragment").sortWithinPartitions(*order)
-    partial = dealt.transform(map_batches, count, "center long, member long, n_center long, n_member long, common long")
-    return partial.groupBy("center", "member", "n_center", "n_member").agg(F.sum("common").alias("common"))
+    partial = dealt.transform(map_batches, count, "center long, member long, fragment long, n_center long, n_member long, common long, extra array<long>")
+    lacking = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("fragment", "extra"))), lambda x: x.extra))
+    most = (F.col("n_member") - F.ceil(percent * F.col("n_member") / 100) + 1).cast("int")
+    return (
+        partial.groupBy("center", "member", "n_center", "n_member")
+        .agg(F.sum("common").alias("common"), lacking.alias("extra"))
+        .withColumn("extra", F.slice("extra", F.lit(1), most))
+    )
+
+
+def unlinked_pairs(stars: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """``center, member``: pairs of members of one center, in different components, that may link although the center does not link one of them.
+
+    Of a linked pair, both share enough n-grams with the center, or the pair
+    shares one of those in ``extra``. That holds for any center the two have, so
+    only the first of those is asked.
+    """
+    centers = stars.groupBy("member").agg(F.collect_set("center").alias("centers"))
+    first = F.filter("centers", lambda c: c < F.col("center")).alias("earlier")
+    stars = stars.join(centers, "member").select(*stars.columns, first)
+    named = stars.join(labels.withColumnRenamed("node", "member"), "member", "left").withColumn("component", F.coalesce("component", "member"))
+    alone = (100 + percent) * F.col("common") < percent * (F.col("n_center") + F.col("n_member"))
+    apart = (F.col("x.component") != F.col("y.component")) & ~F.arrays_overlap("x.earlier", "y.earlier")
+    pair = [F.greatest("x.member", "y.member").alias("member"), F.least("x.member", "y.member").alias("center")]
+
+    # by counts: first which counts go together, then who has them
+    key = ["center", "n_member", "common"]
+    x, y = named.where(alone).select(*key).distinct().alias("x"), named.select(*key).distinct().alias("y")
+    enough = (100 + percent) * F.least("x.common", "y.common") >= percent * (F.col("x.n_member") + F.col("y.n_member"))
+    fit = x.join(y, (F.col("x.center") == F.col("y.center")) & enough).select(*(F.col(f"x.{k}").alias(k) for k in key), F.col("y.n_member").alias("n"), F.col("y.common").alias("c"))
+    x = named.where(alone).join(fit, key).alias("x")
+    on = (F.col("x.center") == F.col("y.center")) & (F.col("x.n") == F.col("y.n_member")) & (F.col("x.c") == F.col("y.common")) & apart
+    counted = x.join(named.alias("y"), on).select(*pair)
+
+    grams = named.select("center", "member", "component", "n_member", "earlier", alone.alias("alone"), F.explode("extra").alias("gram"))
+    x, y = grams.where("alone").alias("x"), grams.alias("y")
+    sizes = 100 * F.least("x.n_member", "y.n_member") >= percent * F.greatest("x.n_member", "y.n_member")
+    shared = x.join(y, (F.col("x.center") == F.col("y.center")) & (F.col("x.gram") == F.col("y.gram")) & apart & sizes).select(*pair)
+    return counted.union(shared).distinct()
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -183,21 +230,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     classes = stage_table(sizes.where("n_shingles > 0").groupBy("n_shingles", "k1", "k2").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies")), "classes")
     firsts = stage_table(classes.select(F.col("first").alias("doc_id")), "firsts")
     alone = by_id(docs.select("doc_id", "text"), firsts, "doc_id", "left_semi")
-    linked = lambda common, a, b: (100 + percent) * common >= percent * (a + b)
+    close = (100 + percent) * F.col("common") >= percent * (F.col("n_center") + F.col("n_member"))
+    links = lambda pairs: pairs.where(close).select(F.col("center").alias("a"), F.col("member").alias("b"))
 
-    stars = stage_table(overlaps(docs, stage_table(shared_fragments(alone, n, percent), "stars"), n), "overlaps")
-    close = linked(F.col("common"), F.col("n_center"), F.col("n_member"))
-    found = stars.where(close).select(F.col("center").alias("a"), F.col("member").alias("b"))
-    labels = stage_table(components(found), "labels")
-
-    # members that their center is not linked with meet the rest of its group, unless the counts rule a link out
-    named = stars.join(labels.withColumnRenamed("node", "member"), "member", "left").withColumn("component", F.coalesce("component", "member"))
-    x, y = named.where(~close).alias("x"), named.alias("y")
-    most = F.least("x.common", "y.common") + F.least(F.col("x.n_member") - F.col("x.common"), F.col("y.n_member") - F.col("y.common"))
-    apart = (F.col("x.center") == F.col("y.center")) & (F.col("x.component") != F.col("y.component")) & linked(most, F.col("x.n_member"), F.col("y.n_member"))
-    rest = x.join(y, apart).select(F.greatest("x.member", "y.member").alias("member"), F.least("x.member", "y.member").alias("center")).distinct()
-    more = overlaps(docs, stage_table(rest, "rest"), n).where(close).select(F.col("center").alias("a"), F.col("member").alias("b"))
-    joined = components(found.union(more))
+    stars = stage_table(overlaps(docs, stage_table(shared_fragments(alone, n, percent), "stars"), n, percent), "overlaps")
+    labels = stage_table(components(links(stars)), "labels")
+    rest = stage_table(unlinked_pairs(stars, labels, percent), "rest")
+    joined = components(links(stars).union(links(overlaps(docs, rest, n, percent))))
 
     return (
         sizes.join(classes, ["n_shingles", "k1", "k2"], "left")
