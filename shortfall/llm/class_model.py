@@ -208,7 +208,7 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
             who, before, unit = _sequence(doc, _units(key, frequent), m)
             flow = follow[owner[before], owner[unit]] - size[owner[unit]]
             ids = part.column("doc_id")
-            per = lambda d, x=None: np.bincount(d, x, m)
+            per = lambda d, x=None: np.bincount(d, x, m).astype(np.int64 if x is None else np.float64)
             none = pa.nulls(m, pa.int64())
             yield pa.RecordBatch.from_arrays([ids, none, none, pa.array(per(doc) + 1), pa.array(per(doc[local])), pa.array(per(doc[local], seen)), pa.array(per(who, flow))], names)
             rare, times = np.unique(np.stack([doc[~local], key[~local]]), axis=1, return_counts=True)

@@ -65,7 +65,9 @@ def fit(scanned: DataFrame, docs: DataFrame) -> list[float]:
     so strings in other alphabets than the samples' count as random too.
     """
     secret = scanned.where(F.size("base") > 0).select(F.explode("base.value").alias("value")).orderBy(F.xxhash64("value")).limit(SAMPLE)
-    plain = docs.select("text").where("text is not null").orderBy(F.xxhash64("doc_id")).limit(SAMPLE)
+    share = F.lit(2 * SAMPLE / max(docs.count(), 1))  # so that no more than a few rows are ordered
+    some = docs.select("doc_id", "text").where((F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)) & F.col("text").isNotNull())
+    plain = some.orderBy(F.xxhash64("doc_id")).limit(SAMPLE)
     words = plain.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("value")).where(~F.col("value").rlike("|".join(f"(?:{p})" for p in KINDS.values())))
     pairs = lambda df: {
         r.p: r["count"]
