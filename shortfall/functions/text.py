@@ -114,13 +114,15 @@ def license_key_expr(x: Column) -> Column:
 
 
 def url_lic_id(url: Column | str) -> Column:
-    """Percent-decoded value of the first non-blank ``licId`` query parameter.
+    """Percent-decoded value of the first non-empty ``licId`` query parameter.
 
     The name is case-sensitive (``licid`` is not it); the URL is stripped first;
-    the query ends at ``#``. Null when absent.
+    the query ends at ``#``. A ``%`` that begins no escape stays as it is. Null
+    when absent or blank once decoded.
     """
     raw = F.regexp_extract(strip(url), r"^[^?#]*\?(?:[^&#]*&)*?licId=([^&#]+)", 1)
-    return F.try_url_decode(F.nullif(raw, F.lit("")))
+    value = F.try_url_decode(F.regexp_replace(raw, r"%(?![0-9A-Fa-f]{2})", "%25"))
+    return F.when(strip(value) != "", value)
 
 
 def license_key_list(c: Column | str) -> Column:

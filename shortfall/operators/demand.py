@@ -19,8 +19,11 @@ from shortfall.functions import text as T
 from shortfall.functions.ranking import approx_tie_averaged_percentile, tie_averaged_percentile
 from shortfall.sources.raw import require_columns
 
-# Quantity text is summed exactly in this type, and reported as double.
-QTY_DECIMAL = "decimal(38,6)"
+# Quantities are summed in this type, which makes sums exact and independent
+# of row order; a single claim keeps its own value as a double.
+QTY_DECIMAL = "decimal(38,12)"
+# Larger quantities count as this much, so a faulty one stands out and its group's sum still fits.
+QTY_MOST = 1e24
 
 # Preferred quantity column first: the total including bundled payments.
 QTY_COLUMNS = ("bundled_qty_total", "qty_total")
@@ -45,26 +48,30 @@ def quantity_column(claims: DataFrame) -> str:
 
 def _qty(c: Column) -> Column:
     """Quantity text as an exact decimal; null, blank or non-numeric is 0."""
-    return F.coalesce(c.try_cast(QTY_DECIMAL), T.number(c).try_cast(QTY_DECIMAL), F.lit(0).cast(QTY_DECIMAL))
+    n = T.number(c)
+    bounded = F.when(n.isNotNull(), F.greatest(F.least(n, F.lit(QTY_MOST)), F.lit(-QTY_MOST)))
+    exact = F.when(F.abs(n) <= QTY_MOST, c.try_cast(QTY_DECIMAL))
+    return F.coalesce(exact, bounded.try_cast(QTY_DECIMAL), F.lit(0).cast(QTY_DECIMAL))
 
 
 def claims_typed(claims: DataFrame) -> DataFrame:
     """Typed claims with a decimal quantity; rows without year or code dropped."""
     require_columns(claims, ("claim_year", "drug_code"), "claims")
     qty_col = quantity_column(claims)
-    year = T.number("claim_year").cast("int")
+    year = T.number("claim_year").try_cast("int")
     return claims.select(
         "src_line",
         year.alias("claim_year"),
         T.blank_to_null("drug_code").alias("drug_code"),
         _qty(F.col(qty_col)).alias("qty"),
+        F.coalesce(T.number(qty_col), F.lit(0.0)).alias("claim_qty"),
     ).where(F.col("claim_year").isNotNull() & F.col("drug_code").isNotNull())
 
 
 def claims_clean(claims: DataFrame) -> DataFrame:
     """Typed claims: whole-number year, stripped code, preferred quantity as a
     double. Repeated rows stay."""
-    return claims_typed(claims).select("src_line", "claim_year", "drug_code", F.col("qty").cast("double").alias("claim_qty"))
+    return claims_typed(claims).select("src_line", "claim_year", "drug_code", "claim_qty")
 
 
 def code_groups(master: DataFrame) -> DataFrame:

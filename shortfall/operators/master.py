@@ -22,12 +22,6 @@ from shortfall.functions import text as T
 from shortfall.functions.text import number
 from shortfall.sources.raw import require_columns
 
-# Five decimal digits: the license key space is bounded by this many values.
-LICENSE_KEY_SPACE = 100_000
-
-# Largest key-winner payload, in bytes of raw text, that the link broadcasts.
-BROADCAST_LIMIT_BYTES = 256 << 20
-
 MASTER_COLUMNS = (
     "drug_code",
     "license_no",
@@ -84,10 +78,7 @@ def supplier_labels(licenses: DataFrame) -> DataFrame:
 
 def key_winners(licenses: DataFrame) -> DataFrame:
     """One row per non-null license key: the earliest license record (smallest
-    ``src_line``) with that key, and how many records share the key.
-
-    At most ``LICENSE_KEY_SPACE`` rows, whatever the size of the input.
-    """
+    ``src_line``) with that key, and how many records share the key.    """
     require_columns(licenses, ("license_number", "src_line"), "licenses")
     payload = F.struct(
         F.col("src_line").alias("license_src_line"),
@@ -115,8 +106,7 @@ def license_keys(licenses: DataFrame) -> DataFrame:
     winners = key_winners(licenses).select("license_key", "license_src_line", "key_collisions")
     keyed = licenses.select("src_line", F.col("license_number").alias("license_no"),
                             T.license_key("license_number").alias("license_key"))
-    # At most LICENSE_KEY_SPACE rows of a five-character key and two numbers: a few megabytes.
-    return keyed.join(F.broadcast(winners), "license_key", "left").select(
+    return keyed.join(winners, "license_key", "left").select(
         "src_line",
         "license_no",
         "license_key",
@@ -184,28 +174,13 @@ def latest_item_versions(items: DataFrame) -> DataFrame:
     return current_versions(items).select("drug_code", "src_line", "valid_from", "valid_to", "versions")
 
 
-def payload_bytes(df: DataFrame) -> int:
-    """Total bytes of the text and numbers in ``df``: one small aggregate."""
-    sizes = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns]
-    total = sizes[0]
-    for x in sizes[1:]:
-        total = total + x
-    return int(df.agg(F.sum(total)).first()[0] or 0)
-
-
-def link_versions(current: DataFrame, winners: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def link_versions(current: DataFrame, winners: DataFrame) -> DataFrame:
     """Join chosen item versions to the key winners on the URL's license key.
 
-    The winners have at most ``LICENSE_KEY_SPACE`` rows whatever the input
-    size, and their payload is measured before the join: within
-    ``broadcast_limit`` bytes they are broadcast, so the item side is never
-    shuffled for the link; beyond it the join falls back to a shuffle join.
+    Spark picks the join from the winners' actual size once they are computed.
     """
     cur = current.withColumn("license_key", T.license_key(T.url_lic_id("license_url")))
-    w = winners.drop(*[c for c in ("key_collisions",) if c in winners.columns])
-    if payload_bytes(w) <= broadcast_limit:
-        w = F.broadcast(w)
-    return cur.join(w, "license_key", "left")
+    return cur.join(winners.drop("key_collisions"), "license_key", "left")
 
 
 def _linked_versions(items: DataFrame, licenses: DataFrame) -> DataFrame:

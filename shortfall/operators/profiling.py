@@ -14,37 +14,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shortfall.functions import text as T
+from shortfall.session import stage_table
 from shortfall.sources.raw import HEADERS
 
 SAMPLE_VALUE_LIMIT = 5
 URL_SCAN_LIMIT = 100
 
-# Name fragments that mark a column as a likely join key (English and Chinese).
-JOIN_KEYWORDS = (
-    "code",
-    "id",
-    "license",
-    "licence",
-    "permit",
-    "number",
-    "no",
-    "atc",
-    "url",
-    "代碼",
-    "代号",
-    "代號",
-    "字號",
-    "字号",
-    "文號",
-    "文号",
-    "許可證",
-    "许可证",
-    "連結",
-    "链接",
-)
-
-# Value fragments (lower case) that mark a column of links carrying ids.
-URL_ID_HINTS = ("licid=", "drugfilename=")
+# A link whose query names an id.
+ID_LINK = r"(?i)[?&][a-z_]*id="
+# What makes a shared column a join key: enough values, few rows for each, and
+# most values of one side found on the other.
+KEY_MIN_VALUES = 20
+KEY_MAX_ROWS_PER_VALUE = 100
+KEY_MIN_SHARED = 0.5
+
 LICENSE_LINK_MARKER = "licid="
 
 
@@ -120,35 +103,40 @@ def _column_catalog(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
     return spark.createDataFrame(rows, "table_name string, column_name string, source_header string, position int")
 
 
-def _name_match(c) -> object:
-    cond = F.lit(False)
-    for kw in JOIN_KEYWORDS:
-        cond = cond | F.coalesce(F.lower(T.strip(c)).contains(kw), F.lit(False))
-    return cond
-
-
-def candidate_join_columns(
-    tables: Mapping[str, DataFrame], hints: Sequence[str] = URL_ID_HINTS
-) -> DataFrame:
-    """Flag every column whose name (English or source header) holds a join
-    keyword, or whose first sample values hold an id-carrying URL hint."""
-    spark = next(iter(tables.values())).sparkSession
-    samples = profile_sample_values(tables)
-    hint_cond = F.lit(False)
-    for h in hints:
-        hint_cond = hint_cond | F.lower("value").contains(h)
-    by_value = samples.groupBy("table_name", "column_name").agg(F.bool_or(hint_cond).alias("value_match"))
-    cat = _column_catalog(spark, tables)
+def candidate_join_columns(tables: Mapping[str, DataFrame], min_values: int = KEY_MIN_VALUES) -> DataFrame:
+    """Flag every column that could serve as a join key, by what it holds.
+
+    A column is a candidate if it tells rows apart and a column of another
+    table shares most values of the smaller side, or if its values are links
+    that name an id. ``best_shared`` is the largest such share.
+    """
+    cells = _union([long_values(df, name) for name, df in tables.items()])
+    key = ["table_name", "column_name"]
+    values = stage_table(
+        cells.select(*key, T.blank_to_null("value").alias("value")).where("value is not null").groupBy(*key, "value").agg(F.count("*").alias("n")),
+        "column-values",
+    )
+    counts = values.groupBy(*key).agg(
+        F.count("*").alias("distinct_values"), F.sum("n").alias("filled"), F.bool_or(F.col("value").rlike(ID_LINK)).alias("has_id_link")
+    )
+    tells = counts.where((F.col("distinct_values") >= min_values) & (F.col("filled") <= KEY_MAX_ROWS_PER_VALUE * F.col("distinct_values")))
+    # a value lies in as many places as there are columns, at most
+    places = values.groupBy("value").agg(F.collect_list(F.struct(*key)).alias("places")).where(F.size("places") > 1)
+    pairs = places.select(F.explode("places").alias("x"), "places").select("x", F.explode("places").alias("y")).where("x.table_name <> y.table_name")
+    shared = pairs.groupBy("x", "y").agg(F.count("*").alias("shared"))
+    sized = lambda side: tells.select(F.struct(*key).alias(side), F.col("distinct_values").alias(f"{side}_values"))
+    best = (
+        shared.join(sized("x"), "x").join(sized("y"), "y")
+        .groupBy("x.table_name", "x.column_name")
+        .agg(F.max(F.col("shared") / F.least("x_values", "y_values")).alias("best_shared"))
+    )
+    links = F.coalesce("has_id_link", F.lit(False))
     return (
-        cat.join(by_value, ["table_name", "column_name"], "left")
-        .select(
-            "table_name",
-            "column_name",
-            "source_header",
-            (_name_match(F.col("column_name")) | _name_match(F.col("source_header"))).alias("name_match"),
-            F.coalesce("value_match", F.lit(False)).alias("value_match"),
-        )
-        .withColumn("is_candidate", F.col("name_match") | F.col("value_match"))
+        _column_catalog(values.sparkSession, tables)
+        .join(counts, key, "left")
+        .join(best, key, "left")
+        .select(*key, "source_header", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"), F.coalesce("best_shared", F.lit(0.0)).alias("best_shared"), links.alias("has_id_link"))
+        .withColumn("is_candidate", F.col("has_id_link") | (F.col("best_shared") >= KEY_MIN_SHARED))
     )
 
 

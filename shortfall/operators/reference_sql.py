@@ -12,7 +12,6 @@ with capture groups.
 
 from __future__ import annotations
 
-from shortfall.operators.profiling import JOIN_KEYWORDS
 from shortfall.sources.raw import HEADERS
 
 # Unicode white space as Python's str.isspace sees it, in RE2 syntax.
@@ -50,7 +49,8 @@ def _key(x: str) -> str:
 
 def _lic_id(url: str) -> str:
     raw = f"nullif(regexp_extract({_strip(url)}, '^[^?#]*\\?(?:[^&#]*&)*?licId=([^&#]+)', 1), '')"
-    return f"url_decode(replace({raw}, '+', ' '))"
+    escaped = f"regexp_replace(replace({raw}, '+', ' '), '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)', '%25\\\\1', 'g')"
+    return f"nullif(regexp_replace(url_decode({escaped}), '^\\s+$', ''), '')"
 
 
 def _slash_date(x: str) -> str:
@@ -237,8 +237,8 @@ FROM supply
 _CLAIMS_CTE = f"""
 claims AS (
   SELECT src_line, CAST(trunc({_num('claim_year')}) AS INTEGER) AS claim_year, {_blank('drug_code')} AS drug_code,
-         coalesce(try_cast(bundled_qty_total AS DECIMAL(38,6)),
-                  try_cast({_num('bundled_qty_total')} AS DECIMAL(38,6)), CAST(0 AS DECIMAL(38,6))) AS qty
+         coalesce(try_cast(bundled_qty_total AS DECIMAL(38,12)),
+                  try_cast({_num('bundled_qty_total')} AS DECIMAL(38,12)), CAST(0 AS DECIMAL(38,12))) AS qty
   FROM benefit_claims
   WHERE {_num('claim_year')} IS NOT NULL AND {_blank('drug_code')} IS NOT NULL)
 """
@@ -839,32 +839,6 @@ FROM per_code GROUP BY shortage_group_key
 """
 
 
-def _catalog_rows() -> str:
-    rows = []
-    for t in _SOURCES:
-        for en, zh in HEADERS[t]:
-            rows.append(f"('{t}', '{en}', '{zh}')")
-    return ", ".join(rows)
-
-
-def _keyword_hit(x: str) -> str:
-    return "(" + " OR ".join(f"contains(lower({_strip(x)}), '{k}')" for k in JOIN_KEYWORDS) + ")"
-
-
-CANDIDATE_JOIN_COLUMNS = f"""
-WITH {_SAMPLES_CTE},
-by_value AS (SELECT table_name, column_name,
-                    bool_or(contains(lower(value), 'licid=') OR contains(lower(value), 'drugfilename=')) AS value_match
-             FROM ranked WHERE ordinal <= 5 GROUP BY table_name, column_name),
-cat AS (SELECT * FROM (VALUES {_catalog_rows()}) t(table_name, column_name, source_header)),
-named AS (SELECT *, coalesce({_keyword_hit('column_name')}, false)
-                    OR coalesce({_keyword_hit('source_header')}, false) AS name_match FROM cat)
-SELECT table_name, column_name, source_header, name_match, coalesce(value_match, false) AS value_match,
-       name_match OR coalesce(value_match, false) AS is_candidate
-FROM named LEFT JOIN by_value USING (table_name, column_name)
-"""
-
-
 EXTERNAL_SIGNAL_SCORES = f"""
 WITH {_SCORES_CTE},
 exit_sig AS (SELECT m.shortage_group_key,
@@ -954,6 +928,5 @@ REFERENCE_SQL = {
     "risk_score_history": RISK_SCORE_HISTORY,
     "license_cancellation_exposure": LICENSE_CANCELLATION_EXPOSURE,
     "top_product_share": TOP_PRODUCT_SHARE,
-    "candidate_join_columns": CANDIDATE_JOIN_COLUMNS,
     "external_signal_scores": EXTERNAL_SIGNAL_SCORES,
 }

@@ -289,13 +289,15 @@ def risk_score_history(spark: SparkSession, source_dir: str, quarters: int = 8)
 
 # Approximate aggregates
 
-def approx_group_manufacturers(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct manufacturers and codes per group (HyperLogLog++,
-    mergeable partial sketches; relative standard error ``rsd``)."""
+def approx_group_manufacturers(spark: SparkSession, source_dir: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct manufacturers and codes per group. The sketches
+    start small and exact, and grow to ``2**lg_k`` buckets in large groups
+    (relative standard error 0.8% at 14)."""
     m = _p(spark, source_dir).master
+    count = lambda c: F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0))
     return m.groupBy("shortage_group_key").agg(
-        F.approx_count_distinct(T.supplier_label("manufacturer"), rsd).alias("approx_manufacturers"),
-        F.approx_count_distinct("drug_code", rsd).alias("approx_codes"),
+        count(T.supplier_label("manufacturer")).alias("approx_manufacturers"),
+        count(F.col("drug_code")).alias("approx_codes"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import os
 import tempfile
@@ -65,6 +66,20 @@ def work_dir(spark: SparkSession, source_dir: str, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/shortfall/{tag}/{purpose}"
 
 
+_stages: list[tuple[SparkSession, str]] = []
+
+
+@atexit.register
+def _remove_stages() -> None:
+    """Remove the stage folders that this process wrote, as it ends."""
+    for spark, path in _stages:
+        try:
+            p = spark._jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(p, True)
+        except Exception:  # the session may be gone already; the folders then stay
+            return
+
+
 def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet to a fresh folder under the checkpoint
     root and return the table read back.
@@ -73,9 +88,11 @@ def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     from the written files, not from the raw sources. Unlike an eager
     checkpoint, which runs the plan a second time to write it unless the
     data is cached, the plan runs once; and later stages read only the
-    columns they need, with filters pushed into the scan.
+    columns they need, with filters pushed into the scan. The folder is
+    removed when the process ends, as a lazy result may need it until then.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/shortfall/stages/{purpose}-{uuid.uuid4().hex}"
+    _stages.append((spark, path))
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

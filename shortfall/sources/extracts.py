@@ -67,7 +67,8 @@ def decode(content: bytes | None) -> tuple[str | None, str | None]:
 
 def csv_rows(text: str):
     """CSV records of a decoded file: double-quote quoting, quoted fields may
-    span lines, blank lines skipped."""
+    span lines, blank lines skipped. Fields may be as long as the file."""
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
     for row in csv.reader(io.StringIO(text, newline=""), quotechar='"', doublequote=True):
         if row:
             yield row
@@ -118,8 +119,8 @@ def unique_names(header: list[str]) -> list[str]:
 def file_records(batches):
     """``mapInPandas`` body: every record of every decodable file in the
     batch, with the file's header. Short records are padded with empty
-    fields and long ones cut to the header's width. One output frame per
-    file, so a task holds one file's records at a time."""
+    fields; fields beyond the header's width are kept under the names
+    ``extra_1``, ``extra_2`` and so on. One output frame per file, so a task holds one file's records at a time."""
     for batch in batches:
         for name, dataset, content in zip(batch["file_name"], batch["dataset"], batch["content"]):
             text, encoding = decode(content)
@@ -130,14 +131,14 @@ def file_records(batches):
             if header is None:
                 continue
             header = unique_names(header)
-            n = len(header)
-            records = [(r + [""] * (n - len(r)))[:n] for r in rows]
+            records = [r + [""] * (len(header) - len(r)) for r in rows]
+            names = [header + [f"extra_{i}" for i in range(1, len(r) - len(header) + 1)] for r in records]
             yield pd.DataFrame({
                 "file_name": name,
                 "dataset": dataset,
                 "encoding": encoding,
                 "record_no": range(1, len(records) + 1),
-                "header": [header] * len(records),
+                "header": names,
                 "fields": records,
             })
 

@@ -126,49 +126,12 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> DataFra
     return df
 
 
-# Below this many input bytes a scan is cheap enough for one task.
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def _holds_at_least(df: DataFrame, min_bytes: int) -> bool:
-    """Whether the scan's files hold at least ``min_bytes``. Stops at the
-    first files that reach it, so a source of many files costs a few file
-    lookups, not one per file."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-        if total >= min_bytes:
-            return True
-    return total >= min_bytes
-
-
-def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Spread a scan over at least as many tasks as the session has cores.
-
-    A Parquet file splits only at row-group boundaries, so a table written
-    as one row group is scanned by one task, and every expression before the
-    first shuffle (the text cleaning is regular-expression heavy) would run
-    on one core. Such a scan, if it holds at least ``min_bytes``, is
-    redistributed round-robin. A large input already has more splits than
-    cores and is left untouched, so no shuffle is added at scale; a tiny one
-    is not worth a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if _holds_at_least(df, min_bytes) and df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read one raw table stored as ``<source_dir>/<table>.parquet``."""
     df = spark.read.parquet(os.path.join(source_dir, f"{table}.parquet"))
     if table in REQUIRED:
         require_columns(df, REQUIRED[table], table)
-    return spread(df)
+    return df
 
 
 def read_source_csv(spark: SparkSession, path: str, table: str) -> DataFrame:

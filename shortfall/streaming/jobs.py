@@ -22,7 +22,7 @@ from shortfall.streaming.deltas import read_deltas, run_to_end
 RECALL_DELTA_SCHEMA = (
     "shortage_group_key string, c12 bigint, c24 bigint, severe boolean, latest date, any_high boolean"
 )
-CLAIM_DELTA_SCHEMA = "shortage_group_key string, claim_year int, drug_code string, qty decimal(38,6)"
+CLAIM_DELTA_SCHEMA = "shortage_group_key string, claim_year int, drug_code string, qty decimal(38,12)"
 
 
 def recall_partials(master: DataFrame, as_of: str | _dt.date):

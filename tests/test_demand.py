@@ -1,5 +1,6 @@
 from shortfall.operators import demand as D
 from shortfall.functions.ranking import approx_tie_averaged_percentile, tie_averaged_percentile
+from tests.helpers import table
 
 
 def claims(spark, rows):
@@ -72,3 +73,14 @@ def test_percentile_against_brute_force(spark):
         assert abs(approx[f"g{i}"] - want) <= 0.01
     order = sorted(range(n), key=lambda i: values[i])
     assert all(approx[f"g{a}"] <= approx[f"g{b}"] for a, b in zip(order, order[1:]))
+
+
+def test_claims_keep_their_quantities_and_bad_years_drop_alone(spark):
+    texts = ["0.12345678", "0.0000004", "1e33", "-", None]
+    rows = [{"claim_year": "113", "drug_code": f"C{i}", "bundled_qty_total": q} for i, q in enumerate(texts)]
+    rows += [{"claim_year": y, "drug_code": "D", "bundled_qty_total": "1"} for y in ("1e12", "Infinity", "NaN", "x")]
+    got = {r["drug_code"]: r["claim_qty"] for r in D.claims_clean(table(spark, "benefit_claims", rows)).collect()}
+    assert {k: v for k, v in got.items() if k != "D"} == {"C0": 0.12345678, "C1": 4e-7, "C2": 1e33, "C3": 0.0, "C4": 0.0}
+    assert "D" not in got
+    sums = {r["drug_code"]: float(r["qty"]) for r in D.claims_typed(table(spark, "benefit_claims", rows)).collect()}
+    assert sums["C1"] == 4e-7 and sums["C2"] > 0

@@ -73,21 +73,3 @@ def test_master_plan_has_no_python_and_no_cartesian(spark):
     lic = table(spark, "drug_licenses", [{"license_number": "第048352號"}])
     plan = M.product_master(items, lic)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "CartesianProduct" not in plan and "BroadcastNestedLoop" not in plan
-
-
-def test_link_without_broadcast_gives_the_same_rows(spark):
-    items = table(spark, "benefit_items", [
-        {"drug_code": "A1", "license_url": URL + "01012345"},
-        {"drug_code": "B2", "license_url": URL + "99999"},
-        {"drug_code": "C3", "license_url": None},
-    ])
-    lic = table(spark, "drug_licenses", [{"license_number": "衛署藥製字第012345號", "chinese_name": "甲"}])
-    winners = M.key_winners(lic)
-    assert M.payload_bytes(winners) > 0
-    small = M.link_versions(M.current_versions(items), winners)
-    shuffled = M.link_versions(M.current_versions(items), winners, broadcast_limit=0)
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    cols = ["drug_code", "license_key", "license_no", "lic_chinese_name"]
-    assert sorted(small.select(*cols).collect()) == sorted(shuffled.select(*cols).collect())
-    assert {r["drug_code"]: r["license_no"] for r in small.collect()} == {
-        "A1": "衛署藥製字第012345號", "B2": None, "C3": None}

@@ -1,6 +1,7 @@
 import random
 
 from shortfall.operators import profiling as PR
+from shortfall.plans import jobs
 from shortfall.sources import extracts as EX
 
 
@@ -10,15 +11,22 @@ def test_missing_ratio_and_candidates(spark):
     miss = {r["column_name"]: r for r in PR.profile_missing_values({"t": df}).collect()}
     assert miss["name"]["missing_ratio"] == 0.5 and miss["quantity"]["missing_ratio"] == 0.0
     assert miss["drug_code"]["row_count"] == 2
-    cand = {r["column_name"]: r["is_candidate"] for r in PR.candidate_join_columns({"t": df}).collect()}
-    assert cand == {"drug_code": True, "name": False, "quantity": False}
 
 
-def test_url_hint_marks_candidate(spark):
-    df = spark.createDataFrame([("A", "甲", "https://x.example/a?licId=1", 0)],
-                               "`藥品代碼` string, `品名` string, `許可證連結` string, src_line bigint")
-    cand = {r["column_name"]: r["is_candidate"] for r in PR.candidate_join_columns({"t": df}).collect()}
-    assert cand == {"藥品代碼": True, "品名": False, "許可證連結": True}
+def test_join_keys_are_found_by_their_values(spark):
+    codes = [(f"A{i}", "same", f"https://x.example/a?licId={i}" if i == 3 else None, i) for i in range(30)]
+    items = spark.createDataFrame(codes, "code string, kind string, link string, src_line bigint")
+    claims = spark.createDataFrame([(f" A{i} ", "same", str(i), i) for i in range(5, 30)], "claimed string, kind string, amount string, src_line bigint")
+    got = {(r["table_name"], r["column_name"]): r["is_candidate"] for r in PR.candidate_join_columns({"i": items, "c": claims}).collect()}
+    assert got == {("i", "code"): True, ("i", "kind"): False, ("i", "link"): True,
+                   ("c", "claimed"): True, ("c", "kind"): False, ("c", "amount"): False}
+
+
+def test_join_keys_of_the_raw_sources(spark, data_dir):
+    got = {(r["table_name"], r["column_name"]) for r in jobs.candidate_join_columns(spark, f"{data_dir}/sf0.01").where("is_candidate").collect()}
+    assert {("benefit_items", "drug_code"), ("benefit_claims", "drug_code"), ("drug_licenses", "license_number"),
+            ("drug_recalls", "license_numbers"), ("benefit_items", "license_url")} <= got
+    assert ("benefit_items", "price") not in got
 
 
 def test_first_distinct_values_in_file_order(spark):
@@ -136,3 +144,11 @@ def test_landed_extracts_are_source_rows(spark, data_dir):
         # An extract's empty field reads as null; the tables may hold "" there.
         src = read_source(spark, d, table).select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in land.columns])
         assert land.exceptAll(src).count() == 0, dataset
+
+
+def test_long_fields_and_wide_records_are_kept(spark):
+    # invented file: one field beyond the CSV reader's usual limit, one record with a field too many
+    content = ("a,b\n" + "x" * 200_000 + ",1\n2,3,4\n").encode()
+    df = spark.createDataFrame([("f/1.csv", "other", content)], "file_name string, dataset string, content binary")
+    got = {r["record_no"]: r["record"] for r in EX.extract_records(df).collect()}
+    assert len(got[1]["a"]) == 200_000 and got[2] == {"a": "2", "b": "3", "extra_1": "4"}

@@ -1,19 +1,4 @@
-import os
-
 from shortfall.session import stage_table
-from shortfall.sources.raw import spread
-
-
-def test_spread_only_small_split_scans_worth_it(spark, tmp_dir):
-    path = os.path.join(tmp_dir, "t")
-    spark.range(1000).coalesce(1).write.parquet(path)
-    df = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    assert df.rdd.getNumPartitions() < cores
-    assert spread(df).rdd.getNumPartitions() == df.rdd.getNumPartitions()
-    wide = spread(df, min_bytes=0)
-    assert wide.rdd.getNumPartitions() == cores
-    assert sorted(r[0] for r in wide.collect()) == list(range(1000))
 
 
 def test_stage_table_reads_back_the_rows_from_files(spark):
