@@ -132,12 +132,13 @@ def shared_fragments(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return cuts.repartition("signature").sortWithinPartitions("signature", "doc_id").transform(map_batches, meet, "center long, member long").distinct()
 
 
-def overlaps(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
+def overlaps(docs: DataFrame, pairs: DataFrame, n: int, percent: int | None = None) -> DataFrame:
     """``center, member, n_center, n_member, common, extra`` for pairs of document ids (a written table).
 
-    ``extra`` are the first of the member's n-grams that the center lacks, as
-    many as the member may lack of a linked partner, and one more.
+    With ``percent``, ``extra`` are the first of the member's n-grams that the
+    center lacks, as many as the member may lack of a linked partner, and one more.
     """
+    most_lacking = lambda size: 0 if percent is None else size - -(-percent * size // 100) + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -164,7 +165,7 @@ def overlaps(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFra
                 elif own == (center, fragment) and seen != (center, fragment, member):
                     both = held[np.searchsorted(held[:-1], here)] == here
                     out.append((center, member, fragment, size, n_member, int(both.sum())))
-                    extra.append(here[~both][: n_member - -(-percent * n_member // 100) + 1].view(np.int64))
+                    extra.append(here[~both][: most_lacking(n_member)].view(np.int64))
                 seen = (center, fragment, member)
             if out:
                 edge = pa.array(np.append(0, np.cumsum(list(map(len, extra)))).astype(np.int32))
@@ -178,10 +179,12 @@ def overlaps(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFra
     dealt = by_id(sets, wanted, "member").repartition("center", "fragment").sortWithinPartitions(*order)
     partial = dealt.transform(map_batches, count, "center long, member long, fragment long, n_center long, n_member long, common long, extra array<long>")
     lacking = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("fragment", "extra"))), lambda x: x.extra))
+    counted = partial.groupBy("center", "member", "n_center", "n_member")
+    if percent is None:
+        return counted.agg(F.sum("common").alias("common"))
     most = (F.col("n_member") - F.ceil(percent * F.col("n_member") / 100) + 1).cast("int")
     return (
-        partial.groupBy("center", "member", "n_center", "n_member")
-        .agg(F.sum("common").alias("common"), lacking.alias("extra"))
+        counted.agg(F.sum("common").alias("common"), lacking.alias("extra"))
         .withColumn("extra", F.slice("extra", F.lit(1), most))
     )
 
@@ -233,10 +236,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     close = (100 + percent) * F.col("common") >= percent * (F.col("n_center") + F.col("n_member"))
     links = lambda pairs: pairs.where(close).select(F.col("center").alias("a"), F.col("member").alias("b"))
 
-    stars = stage_table(overlaps(docs, stage_table(shared_fragments(alone, n, percent), "stars"), n, percent), "overlaps")
+    stars = stage_table(overlaps(docs, stage_table(shared_fragments(alone, n, percent), "stars"), n), "overlaps")
     labels = stage_table(components(links(stars)), "labels")
-    rest = stage_table(unlinked_pairs(stars, labels, percent), "rest")
-    joined = components(links(stars).union(links(overlaps(docs, rest, n, percent))))
+    # only where a center has several members, and one that it does not link
+    open_centers = stars.groupBy("center").agg(F.count("*").alias("members"), F.bool_or(~close).alias("open")).where("members > 1 and open")
+    several = stage_table(stars.join(open_centers, "center").select("center", "member"), "several")
+    lacking = stage_table(overlaps(docs, several, n, percent), "lacking")
+    rest = stage_table(unlinked_pairs(lacking, labels, percent), "rest")
+    joined = components(links(stars).union(links(overlaps(docs, rest, n))))
 
     return (
         sizes.join(classes, ["n_shingles", "k1", "k2"], "left")
