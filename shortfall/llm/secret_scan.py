@@ -60,15 +60,15 @@ def _codes(value: Column) -> Column:
 def fit(scanned: DataFrame, docs: DataFrame) -> list[float]:
     """Log ratio of every letter pair, random over ordinary, from at most ``SAMPLE`` strings and ``SAMPLE`` texts.
 
-    Random: what the rules found. Ordinary: the words of texts where they found
-    nothing. Half of the random model is the even spread over letters and digits,
+    Random: what the rules found. Ordinary: other words, too short to be in
+    question. Half of the random model is the even spread over letters and digits,
     so strings in other alphabets than the samples' count as random too.
     """
     secret = scanned.where(F.size("base") > 0).select(F.explode("base.value").alias("value")).orderBy(F.xxhash64("value")).limit(SAMPLE)
     share = F.lit(2 * SAMPLE / max(docs.count(), 1))  # so that no more than a few rows are ordered
     some = docs.select("doc_id", "text").where((F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)) & F.col("text").isNotNull())
     plain = some.orderBy(F.xxhash64("doc_id")).limit(SAMPLE)
-    words = plain.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("value")).where(~F.col("value").rlike("|".join(f"(?:{p})" for p in KINDS.values())))
+    words = plain.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("value")).where(~F.col("value").rlike("|".join(f"(?:{p})" for p in (*KINDS.values(), CANDIDATE))))
     pairs = lambda df: {
         r.p: r["count"]
         for r in df.select(_codes(F.col("value")).alias("c"))
@@ -77,6 +77,10 @@ def fit(scanned: DataFrame, docs: DataFrame) -> list[float]:
     }
     usual = [c - 32 for c in range(128) if chr(c).isalnum()]
 
+    def letters(counts: dict[int, int]) -> list[float]:
+        total = sum(counts.values()) + SYMBOLS / 2
+        return [(sum(counts.get(a * SYMBOLS + b, 0) for a in range(SYMBOLS)) + 0.5) / total for b in range(SYMBOLS)]
+
     def chances(counts: dict[int, int], prior: list[float]) -> list[list[float]]:
         out = []
         for a in range(SYMBOLS):
@@ -86,7 +90,8 @@ def fit(scanned: DataFrame, docs: DataFrame) -> list[float]:
 
     even = [1 / SYMBOLS] * SYMBOLS
     spread = [0.9 / len(usual) * (b in usual) + 0.1 / SYMBOLS for b in range(SYMBOLS)]
-    random, ordinary = chances(pairs(secret), even), chances(pairs(words), even)
+    usual_pairs = pairs(words)
+    random, ordinary = chances(pairs(secret), even), chances(usual_pairs, letters(usual_pairs))
     return [math.log((random[a][b] + spread[b]) / 2 / ordinary[a][b]) for a in range(SYMBOLS) for b in range(SYMBOLS)]
 
 
