@@ -96,3 +96,13 @@ def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     _stages.append((spark, path))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_stages(spark: SparkSession, tables: list[DataFrame]) -> None:
+    """Remove the folders of stage tables that no result needs any more."""
+    for table in tables:
+        folders = {os.path.dirname(f) for f in table.inputFiles()}
+        for entry in [x for x in _stages if x[0] is spark and any(f.endswith(x[1].split(":", 1)[-1]) for f in folders)]:
+            p = spark._jvm.org.apache.hadoop.fs.Path(entry[1])
+            p.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(p, True)
+            _stages.remove(entry)
