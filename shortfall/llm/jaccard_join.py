@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from shortfall.llm.graph import by_id, components
 from shortfall.llm.textscan import grams, mix, slices, text_bytes, words
 from shortfall.llm.workers import map_batches
-from shortfall.session import stage_table
+from shortfall.session import remove_stages, stage_table
 
 OVERLAP_FRAGMENTS = 4
 
@@ -136,7 +136,8 @@ def overlaps(docs: DataFrame, pairs: DataFrame, n: int, percent: int | None = No
     """``center, member, n_center, n_member, common, extra`` for pairs of document ids (a written table).
 
     With ``percent``, ``extra`` are the first of the member's n-grams that the
-    center lacks, as many as the member may lack of a linked partner, and one more.
+    center lacks, as many as the member may lack of a linked partner, and one
+    more; half of each key is enough to find who shares them.
     """
     most_lacking = lambda size: 0 if percent is None else size - -(-percent * size // 100) + 1
 
@@ -165,7 +166,7 @@ def overlaps(docs: DataFrame, pairs: DataFrame, n: int, percent: int | None = No
                 elif own == (center, fragment) and seen != (center, fragment, member):
                     both = held[np.searchsorted(held[:-1], here)] == here
                     out.append((center, member, fragment, size, n_member, int(both.sum())))
-                    extra.append(here[~both][: most_lacking(n_member)].view(np.int64))
+                    extra.append(here[~both][: most_lacking(n_member)].astype(np.uint32).view(np.int32))
                 seen = (center, fragment, member)
             if out:
                 edge = pa.array(np.append(0, np.cumsum(list(map(len, extra)))).astype(np.int32))
@@ -177,7 +178,7 @@ def overlaps(docs: DataFrame, pairs: DataFrame, n: int, percent: int | None = No
     sets = by_id(docs.select("doc_id", "text"), ids, "doc_id", "left_semi").transform(map_batches, cut, "member long, fragment int, n_member long, grams array<long>")
     order = ["center", "fragment", F.col("member") != F.col("center"), "member"]
     dealt = by_id(sets, wanted, "member").repartition("center", "fragment").sortWithinPartitions(*order)
-    partial = dealt.transform(map_batches, count, "center long, member long, fragment long, n_center long, n_member long, common long, extra array<long>")
+    partial = dealt.transform(map_batches, count, "center long, member long, fragment long, n_center long, n_member long, common long, extra array<int>")
     lacking = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("fragment", "extra"))), lambda x: x.extra))
     counted = partial.groupBy("center", "member", "n_center", "n_member")
     if percent is None:
@@ -244,6 +245,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     lacking = stage_table(overlaps(docs, several, n, percent), "lacking")
     rest = stage_table(unlinked_pairs(lacking, labels, percent), "rest")
     joined = components(links(stars).union(links(overlaps(docs, rest, n))))
+    remove_stages(docs.sparkSession, [firsts, stars, labels, several, lacking, rest])
 
     return (
         sizes.join(classes, ["n_shingles", "k1", "k2"], "left")
