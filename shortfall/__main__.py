@@ -34,14 +34,18 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="shortfall", description=__doc__.splitlines()[0])
     names = job_names()
     parser.add_argument("job", choices=names, metavar="job", help="one of: " + ", ".join(names))
-    parser.add_argument("source_dir", help="folder holding <table>.parquet for each raw source")
+    parser.add_argument("source_dir", help="folder holding <table>.parquet or <table>.csv for each raw source")
     parser.add_argument("--output", help="write the result here as Parquet, overwriting")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
+    parser.add_argument("--as-of", help="score as of this date (YYYY-MM-DD), for jobs that depend on one")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    if args.as_of and "as_of" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} does not depend on a date")
 
     spark = build_session(args.master, app_name=f"shortfall-{args.job}")
-    result = getattr(jobs, args.job)(spark, args.source_dir)
+    result = job(spark, args.source_dir, **({"as_of": args.as_of} if args.as_of else {}))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     if args.show:

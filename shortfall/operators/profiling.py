@@ -257,14 +257,10 @@ def rows_mentioning_ids(table: DataFrame, ids: DataFrame, id_lengths: Sequence[i
     cols = source_cols(table)
     runs = F.flatten(F.array(*[F.coalesce(F.regexp_extract_all(F.col(c).cast("string"), F.lit(r"[0-9]+"), 0),
                                            F.array().cast("array<string>")) for c in cols]))
-    per_row = table.select("src_line", F.explode(F.array_distinct(runs)).alias("run"))
-    pieces = []
-    for n in sorted(set(id_lengths)):
-        starts = F.when(F.length("run") >= n, F.sequence(F.lit(1), F.length("run") - n + 1)).otherwise(
-            F.array().cast("array<int>")
-        )
-        pieces.append(F.transform(starts, _substring_of_run(n)))
-    subs = per_row.select("src_line", F.explode(F.flatten(F.array(*pieces))).alias("variant")).distinct()
+    pieces = [F.flatten(F.transform("runs", _substrings(n))) for n in sorted(set(id_lengths))]
+    subs = table.select("src_line", F.array_distinct(runs).alias("runs")).select(
+        "src_line", F.explode(F.array_distinct(F.flatten(F.array(*pieces)))).alias("variant")
+    )
     return (
         subs.join(id_variants(ids), "variant")
         .groupBy("src_line")
@@ -272,9 +268,14 @@ def rows_mentioning_ids(table: DataFrame, ids: DataFrame, id_lengths: Sequence[i
     )
 
 
-def _substring_of_run(n: int):
-    # A one-argument lambda: transform() passes the element index to a second one.
-    return lambda i: F.substring(F.col("run"), i, n)
+def _substrings(n: int):
+    """All substrings of length ``n`` of a run, as a function of the run."""
+
+    def cut(run):
+        starts = F.when(F.length(run) >= n, F.sequence(F.lit(1), F.length(run) - n + 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.substring(run, i, n))
+
+    return cut
 
 
 def variant_lengths(ids: DataFrame) -> list[int]:

@@ -1,13 +1,17 @@
 """Runnable jobs: each takes a session and the folder holding the raw
 source tables, and returns the job's result as a DataFrame.
 
-These are the entry points a scheduler or the command line calls. Each one
-builds a lazy plan from the Parquet sources; nothing runs until the caller
-acts on the result, except where a job's purpose is to write tables.
+These are the entry points a scheduler or the command line calls. Jobs that
+feed others (the master, the feature tables, the scores, quarantined records)
+overwrite a table of that name in the sources' work folder and return it as
+read back. The rest return a plan that runs as the caller acts on it, though
+stages with several consumers are written while it is built.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +41,20 @@ DEMAND_SCHEMA = (
 )
 
 
+log = logging.getLogger(__name__)
+
+
+def tables_dir(spark: SparkSession, source_dir: str) -> str:
+    """Where the jobs keep the tables that they derive from these sources."""
+    return work_dir(spark, source_dir, "tables")
+
+
+def _saved(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
+    path = RF.table_path(tables_dir(spark, source_dir), name)
+    write_table(df, path)
+    return read_table(spark, path)
+
+
 def _p(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> Pipeline:
     return Pipeline.load(spark, source_dir, as_of=as_of)
 
@@ -44,27 +62,27 @@ def _p(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> Pipe
 # Cleansing and keys
 
 def catalog_text(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.catalog_text(Sources.load(spark, source_dir).items)
+    return M.catalog_text(read_source(spark, source_dir, ITEMS))
 
 
 def strength_forms(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.strength_forms(Sources.load(spark, source_dir).items)
+    return M.strength_forms(read_source(spark, source_dir, ITEMS))
 
 
 def supplier_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.supplier_labels(Sources.load(spark, source_dir).licenses)
+    return M.supplier_labels(read_source(spark, source_dir, LICENSES))
 
 
 def license_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.license_keys(Sources.load(spark, source_dir).licenses)
+    return M.license_keys(read_source(spark, source_dir, LICENSES))
 
 
 def item_license_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.item_license_keys(Sources.load(spark, source_dir).items)
+    return M.item_license_keys(read_source(spark, source_dir, ITEMS))
 
 
 def latest_item_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.latest_item_versions(Sources.load(spark, source_dir).items)
+    return M.latest_item_versions(read_source(spark, source_dir, ITEMS))
 
 
 def item_license_link(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,7 +91,12 @@ def item_license_link(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_master(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _p(spark, source_dir).master
+    """Write the master table; its row count and matched share are logged."""
+    src = Sources(read_source(spark, source_dir, ITEMS), read_source(spark, source_dir, LICENSES), None, None)
+    out = tables_dir(spark, source_dir)
+    master = RF.write_master(src, out)
+    log.info("product master: %s", RF.master_summary(spark, out).first().asDict())
+    return master.select(*M.MASTER_COLUMNS)
 
 
 def master_match_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,19 +110,19 @@ def license_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Supply
 
-def license_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _p(spark, source_dir).license_activity.drop("license_no", "license_src_line")
+def license_activity(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return _p(spark, source_dir, as_of).license_activity.drop("license_no", "license_src_line")
 
 
-def license_cancellation_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+def license_cancellation_exposure(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per group, the linked licenses that are cancelled, and how many of the
     licenses the supply features count as active are among them."""
-    p = _p(spark, source_dir)
+    p = _p(spark, source_dir, as_of)
     return P.cancellation_exposure(p.license_activity, p.src.licenses, p.as_of)
 
 
-def group_license_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.group_license_counts(_p(spark, source_dir).license_activity)
+def group_license_counts(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return P.group_license_counts(_p(spark, source_dir, as_of).license_activity)
 
 
 def supplier_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,8 +133,9 @@ def import_dependence(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.import_dependence(_p(spark, source_dir).master)
 
 
-def supply_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _p(spark, source_dir).supply
+def supply_features(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Write the supply feature table."""
+    return _saved(spark, source_dir, "supply", _p(spark, source_dir, as_of).supply)
 
 
 def manufacturer_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -122,7 +146,7 @@ def manufacturer_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
 # Demand
 
 def claims_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.claims_clean(Sources.load(spark, source_dir).claims)
+    return D.claims_clean(read_source(spark, source_dir, CLAIMS))
 
 
 def annual_group_demand(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,21 +178,25 @@ def demand_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def demand_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _p(spark, source_dir).demand
+    """Write the demand feature table."""
+    return _saved(spark, source_dir, "demand", _p(spark, source_dir).demand)
 
 
 # Recalls
 
 def recall_events_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.recall_events_clean(Sources.load(spark, source_dir).recalls)
+    """Typed recall events; lines whose date does not parse also go to the table ``quarantined_recalls``."""
+    recalls = read_source(spark, source_dir, RECALLS)
+    _saved(spark, source_dir, "quarantined_recalls", R.quarantined_recalls(recalls))
+    return R.recall_events_clean(recalls)
 
 
 def recall_license_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.recall_license_keys(Sources.load(spark, source_dir).recalls)
+    return R.recall_license_keys(read_source(spark, source_dir, RECALLS))
 
 
 def recall_match_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.recall_match_names(Sources.load(spark, source_dir).recalls)
+    return R.recall_match_names(read_source(spark, source_dir, RECALLS))
 
 
 def recall_matches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -181,8 +209,8 @@ def recall_match_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.recall_match_coverage(p.src.recalls, p.master)
 
 
-def trailing_recall_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _p(spark, source_dir)
+def trailing_recall_counts(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    p = _p(spark, source_dir, as_of)
     return R.trailing_recall_counts(p.matched_recalls, p.as_of)
 
 
@@ -190,8 +218,9 @@ def recall_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.recall_history(_p(spark, source_dir).matched_recalls)
 
 
-def recall_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _p(spark, source_dir).recall
+def recall_features(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Write the recall feature table."""
+    return _saved(spark, source_dir, "recall", _p(spark, source_dir, as_of).recall)
 
 
 def recall_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -201,8 +230,8 @@ def recall_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Scores
 
-def component_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _p(spark, source_dir).components.select(
+def component_scores(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return _p(spark, source_dir, as_of).components.select(
         "shortage_group_key", "supply_score", "demand_score", "recall_score",
         "supply_available", "demand_available", "recall_available",
     )
@@ -216,12 +245,20 @@ def weighted_total_scores(spark: SparkSession, source_dir: str, weights: dict |
     )
 
 
-def risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _p(spark, source_dir).scores
+def risk_scores(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Write the master and the feature tables, then the scores made from them."""
+    RF.write_features(Sources.load(spark, source_dir), tables_dir(spark, source_dir), as_of)
+    return score_written_features(spark, source_dir)
+
+
+def score_written_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write scores from the master and the feature tables that earlier jobs
+    left; a missing feature table makes its component unavailable."""
+    return RF.score_tables(spark, tables_dir(spark, source_dir))
 
 
-def risk_explanations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _p(spark, source_dir).scores.select("shortage_group_key", "risk_explanation")
+def risk_explanations(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return _p(spark, source_dir, as_of).scores.select("shortage_group_key", "risk_explanation")
 
 
 def top_risk_groups(spark: SparkSession, source_dir: str, k: int = X.TOP_K) -> DataFrame:
@@ -231,12 +268,12 @@ def top_risk_groups(spark: SparkSession, source_dir: str, k: int = X.TOP_K) -> D
     )
 
 
-def score_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.score_breakdown(_p(spark, source_dir).top)
+def score_breakdown(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return X.score_breakdown(_p(spark, source_dir, as_of).top)
 
 
-def explanation_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.explanation_lookup(_p(spark, source_dir).top)
+def explanation_lookup(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return X.explanation_lookup(_p(spark, source_dir, as_of).top)
 
 
 def filter_scores(spark: SparkSession, source_dir: str, levels=("High", "Medium"), ingredient: str = "PARVACETOL",
@@ -249,16 +286,16 @@ def filter_scores(spark: SparkSession, source_dir: str, levels=("High", "Medium"
     )
 
 
-def filter_facets(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.filter_facets(_p(spark, source_dir).scored_with_attributes)
+def filter_facets(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return X.filter_facets(_p(spark, source_dir, as_of).scored_with_attributes)
 
 
-def score_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.score_kpis(_p(spark, source_dir).scores)
+def score_kpis(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return X.score_kpis(_p(spark, source_dir, as_of).scores)
 
 
-def ingredient_risk_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _p(spark, source_dir)
+def ingredient_risk_rollup(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    p = _p(spark, source_dir, as_of)
     return X.ingredient_risk_rollup(p.scores, p.master)
 
 
@@ -305,10 +342,10 @@ def substitute_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.substitute_clusters(_p(spark, source_dir).master)
 
 
-def external_signal_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def external_signal_scores(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Scores with an external market-exit signal blended in: the share of a
     group's drug codes whose current reimbursement listing has ended."""
-    p = _p(spark, source_dir)
+    p = _p(spark, source_dir, as_of)
     signals = S.market_exit_signal(p.src.items, p.master)
     return p.with_external(signals).scores
 
@@ -422,7 +459,10 @@ def joinability_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 # Raw extract files
 
 def extract_decoding(spark: SparkSession, source_dir: str) -> DataFrame:
-    return EX.extract_decoding(read_source(spark, source_dir, EXTRACTS))
+    """Each file's encoding and records; files that no encoding decodes also go to the table ``quarantined_extracts``."""
+    decoded = _saved(spark, source_dir, "extract_decoding", EX.extract_decoding(read_source(spark, source_dir, EXTRACTS)))
+    _saved(spark, source_dir, "quarantined_extracts", EX.quarantined_extracts(decoded))
+    return decoded
 
 
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -440,17 +480,12 @@ def extract_records(spark: SparkSession, source_dir: str) -> DataFrame:
 def scoring_refresh_run(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Write master, supply, demand, recall and score tables and report the
     rows written."""
-    return RF.refresh(Sources.load(spark, source_dir), work_dir(spark, source_dir, "refresh"), as_of)
+    return RF.refresh(Sources.load(spark, source_dir), tables_dir(spark, source_dir), as_of)
 
 
 def optional_feature_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the demand feature table, then read it as an optional table in
-    its fixed schema."""
-    s = Sources.load(spark, source_dir)
-    out = work_dir(spark, source_dir, "optional_scan")
-    master = M.product_master(s.items, s.licenses)
-    RF.write_demand(s.claims, master, out)
-    return read_optional_table(spark, RF.table_path(out, "demand"), DEMAND_SCHEMA)
+    """The demand feature table that an earlier job left, in its fixed schema; no rows if there is none."""
+    return read_optional_table(spark, RF.table_path(tables_dir(spark, source_dir), "demand"), DEMAND_SCHEMA)
 
 
 def score_freshness(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from shortfall.operators import recalls as R
 from shortfall.operators import scoring as S
 from shortfall.operators import supply as P
 from shortfall.plans.pipeline import Sources
-from shortfall.sources.tables import read_table, write_table
+from shortfall.sources.tables import is_complete, read_table, write_table
 
 TABLES = ("master", "supply", "demand", "recall", "scores")
 
@@ -64,6 +64,28 @@ def write_scores(master: DataFrame, supply, demand, recall, out_root: str, cfg:
     return read_table(master.sparkSession, path)
 
 
+def write_features(src: Sources, out_root: str, as_of: str | _dt.date = DEFAULT_AS_OF) -> None:
+    """Write the master and the three feature tables."""
+    lmaster = write_master(src, out_root)
+    master = lmaster.select(*M.MASTER_COLUMNS)
+    write_supply(lmaster, out_root, as_of)
+    write_demand(src.claims, master, out_root)
+    write_recall(src.recalls, master, out_root, as_of)
+
+
+def score_tables(spark: SparkSession, out_root: str, cfg: ScoringConfig | None = None) -> DataFrame:
+    """Score the master's groups from the feature tables that exist, and write the scores.
+
+    A feature table that is absent or incomplete makes its component
+    unavailable; the weights of the others then carry the total.
+    """
+    path = lambda name: table_path(out_root, name)
+    supply, demand, recall = (
+        read_table(spark, path(name)) if is_complete(spark, path(name)) else None for name in ("supply", "demand", "recall")
+    )
+    return write_scores(read_table(spark, path("master")), supply, demand, recall, out_root, cfg or ScoringConfig())
+
+
 def refresh(src: Sources, out_root: str, as_of: str | _dt.date = DEFAULT_AS_OF,
             cfg: ScoringConfig | None = None) -> DataFrame:
     """Run every stage, writing each table, and report the rows written.
@@ -71,16 +93,11 @@ def refresh(src: Sources, out_root: str, as_of: str | _dt.date = DEFAULT_AS_OF,
     The report is read from the written tables themselves, so it states what
     a reader of those tables will see.
     """
-    cfg = cfg or ScoringConfig()
-    lmaster = write_master(src, out_root)
-    master = lmaster.select(*M.MASTER_COLUMNS)
-    supply = write_supply(lmaster, out_root, as_of)
-    demand = write_demand(src.claims, master, out_root)
-    recall = write_recall(src.recalls, master, out_root, as_of)
-    scores = write_scores(master, supply, demand, recall, out_root, cfg)
-    frames = {"master": lmaster, "supply": supply, "demand": demand, "recall": recall, "scores": scores}
-    parts = [df.agg(F.count("*").alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-             for n, df in frames.items()]
+    spark = src.items.sparkSession
+    write_features(src, out_root, as_of)
+    score_tables(spark, out_root, cfg)
+    parts = [read_table(spark, table_path(out_root, n)).agg(F.count("*").alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+             for n in TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs rely on; anything a cluster already sets wins.
 DEFAULT_CONF = {
@@ -58,6 +59,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def content_tag(*tables: DataFrame) -> str:
+    """A short name for the tables' rows, in whatever order they come.
+
+    State that is kept under it is never taken for that of changed tables.
+    """
+    sums = []
+    for df in tables:
+        row = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)"))).first()
+        sums.append((sorted(df.columns), *map(str, row)))
+    return hashlib.sha1(repr(sums).encode()).hexdigest()[:12]
+
+
 def work_dir(spark: SparkSession, source_dir: str, purpose: str) -> str:
     """A stable folder under the checkpoint root for tables derived from
     ``source_dir``: reruns over the same sources overwrite the same tables."""

@@ -14,6 +14,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shortfall.session import stage_table
+from shortfall.sources.tables import path_exists
+
 ITEMS = "benefit_items"
 LICENSES = "drug_licenses"
 CLAIMS = "benefit_claims"
@@ -127,8 +130,15 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> DataFra
 
 
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read one raw table stored as ``<source_dir>/<table>.parquet``."""
-    df = spark.read.parquet(os.path.join(source_dir, f"{table}.parquet"))
+    """Read one raw table: ``<source_dir>/<table>.parquet``, or where there is
+    none, ``<source_dir>/<table>.csv`` (a file or a folder of files) under the
+    source's own headers. CSV is written as Parquet first, which also settles
+    each record's ``src_line``."""
+    path = os.path.join(source_dir, table)
+    if not path_exists(spark, f"{path}.parquet") and path_exists(spark, f"{path}.csv"):
+        df = stage_table(read_source_csv(spark, f"{path}.csv", table), table)
+    else:
+        df = spark.read.parquet(f"{path}.parquet")
     if table in REQUIRED:
         require_columns(df, REQUIRED[table], table)
     return df

@@ -22,10 +22,14 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a table whose write job committed."""
-    fs, p = _fs_path(spark, path.rstrip("/") + "/_SUCCESS")
-    return bool(fs.exists(p))
+    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
 def write_table(df: DataFrame, path: str, columns: Sequence[str] | None = None,
