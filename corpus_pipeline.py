@@ -30,11 +30,11 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates; of repeated rows, one."""
+    """One document, that with the smallest id, of each group of near duplicates; of repeated rows, one. Rows without an id stay."""
     kept = stage_table(near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows")), "kept")
     rows = lambda test: by_id(docs, kept.where(test).select("doc_id"), "doc_id", "left_semi")
     # only texts of repeated rows are shuffled
-    return rows("rows = 1").union(rows("rows > 1").dropDuplicates(["doc_id"]))
+    return rows("rows = 1").union(rows("rows > 1").dropDuplicates(["doc_id"])).union(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

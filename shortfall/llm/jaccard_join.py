@@ -90,8 +90,8 @@ def fragments(at: np.ndarray, key: np.ndarray, percent: int) -> tuple[np.ndarray
     return np.concatenate(doc), np.concatenate(out)
 
 
-def _columns(names: list[str], *arrays: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64) if a.dtype == np.uint64 else a) for a in arrays], names)
+def _columns(names: list[str], *arrays: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([a if isinstance(a, pa.Array) else pa.array(a.view(np.int64) if a.dtype == np.uint64 else a) for a in arrays], names)
 
 
 def set_sizes(docs: DataFrame, n: int) -> DataFrame:
@@ -101,7 +101,7 @@ def set_sizes(docs: DataFrame, n: int) -> DataFrame:
         for part in slices(batches):
             at, key = gram_sets(part.column("text"), n)
             sums = [np.append(np.uint64(0), np.cumsum(mix(key ^ np.uint64(salt)))) for salt in (1, 2)]
-            yield _columns(["doc_id", "n_shingles", "k1", "k2"], part.column("doc_id").to_numpy(), np.diff(at), *(s[at[1:]] - s[at[:-1]] for s in sums))
+            yield _columns(["doc_id", "n_shingles", "k1", "k2"], part.column("doc_id"), np.diff(at), *(s[at[1:]] - s[at[:-1]] for s in sums))
 
     return docs.select("doc_id", "text").transform(map_batches, run, "doc_id long, n_shingles long, k1 long, k2 long")
 
@@ -229,9 +229,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     reached by links; ``n_copies`` counts the documents with the same set. A-Z
     count as a-z. A text with fewer than ``n`` words is one n-gram; one without
     words is linked with nothing. Repeated rows change nothing but are returned.
+    A row without an id is a group of its own: its ``component_id`` is null, and
+    it counts as nobody's copy.
     """
     sizes = stage_table(set_sizes(docs, n), "sizes")
-    classes = stage_table(sizes.where("n_shingles > 0").groupBy("n_shingles", "k1", "k2").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies")), "classes")
+    classes = stage_table(sizes.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "k1", "k2").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies")), "classes")
     firsts = stage_table(classes.select(F.col("first").alias("doc_id")), "firsts")
     alone = by_id(docs.select("doc_id", "text"), firsts, "doc_id", "left_semi")
     close = (100 + percent) * F.col("common") >= percent * (F.col("n_center") + F.col("n_member"))
@@ -247,10 +249,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     joined = components(links(stars).union(links(overlaps(docs, rest, n))))
     remove_stages(docs.sparkSession, [firsts, stars, labels, several, lacking, rest])
 
+    named = F.col("doc_id").isNotNull()
     return (
         sizes.join(classes, ["n_shingles", "k1", "k2"], "left")
         .join(joined.withColumnRenamed("node", "first"), "first", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"), F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
+        .select("doc_id", "n_shingles", F.when(named, F.coalesce("component", "first", "doc_id")).alias("component_id"), F.coalesce(F.when(named, F.col("n_copies")), F.lit(1)).alias("n_copies"))
     )
 
 

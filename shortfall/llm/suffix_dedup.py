@@ -75,7 +75,7 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
                 own = [(x - at[doc]).astype(np.int32) for x in (place, first, last)]
                 yield _batch(["anchor", "around", "doc_id", "place", "first", "last"], span_keys(data, place, place + GRAM), around, part.column("doc_id").to_numpy()[doc], *own)
 
-    rows = docs.select("doc_id", "text").transform(map_batches, run, "anchor long, around long, doc_id long, place int, first int, last int")
+    rows = docs.where("doc_id is not null").select("doc_id", "text").transform(map_batches, run, "anchor long, around long, doc_id long, place int, first int, last int")
     near = Window.partitionBy("anchor").orderBy("around")
     before, after = F.lag("around").over(near), F.lead("around").over(near)
     seen = rows.withColumns({"before": before, "after": after}).where("before is not null or after is not null")
@@ -248,6 +248,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     else, in the same text or another, is removed; ``kept`` is the rest as bytes
     and may start or end within a character. All strings are judged on the
     input. A null text is empty; texts shorter than ``length`` stay as they are.
+    So do rows without an id, which count as no other text's repeat.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
