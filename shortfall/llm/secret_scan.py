@@ -18,7 +18,8 @@ from shortfall.session import stage_table
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 KINDS = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{12,}", "hex": r"[0-9a-f]{32,}"}
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+LEAST_LENGTH = 20  # characters of a string that is judged by its look
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}"
 SYMBOLS = 95  # printable ASCII
 SAMPLE = 5000  # strings of each label that the models are counted from
 LEAST_RATIO = 12.0  # natural logarithm: random must be about 160,000 times as likely
@@ -95,19 +96,30 @@ def fit(scanned: DataFrame, docs: DataFrame) -> list[float]:
     return [math.log((random[a][b] + spread[b]) / 2 / ordinary[a][b]) for a in range(SYMBOLS) for b in range(SYMBOLS)]
 
 
+def _pieces(span: Column) -> Column:
+    """What the rules' spans (``base``) leave of a long string, in pieces that are still long enough."""
+    rules = F.filter("base", lambda b: (b.start < span.end) & (span.start < b.end))
+    piece = lambda start, end: F.array(F.struct(
+        start.alias("start"), span.place.alias("place"), span.kind.alias("kind"), end.alias("end"), F.substr(span.value, start - span.start + 1, end - start).alias("value"),
+    ))
+    upto = lambda acc, end: F.when(end - acc.at >= LEAST_LENGTH, F.concat(acc.pieces, piece(acc.at, end))).otherwise(acc.pieces)
+    step = lambda acc, b: F.struct(upto(acc, b.start).alias("pieces"), F.greatest(acc.at, b.end).alias("at"))
+    start = F.struct(F.array().cast(SPAN).alias("pieces"), span.start.alias("at"))
+    return F.aggregate(rules, start, step, lambda acc: upto(acc, span.end))
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id, spans, n_base`` of every document: all spans in order of start, and how many the rules found.
 
-    A span has ``start, kind, end`` and ``value``. Random strings that touch a
-    rule's span are left to the rule. No documents, no rows; with no labelled
+    A span has ``start, kind, end`` and ``value``. Of a long string that touches a
+    rule's span, the rest is judged by itself. No documents, no rows; with no labelled
     strings the random model is an even spread.
     """
     scanned = stage_table(scan(docs), "scan")
     ratios = F.split(F.lit(",".join(map(str, fit(scanned, docs)))), ",").cast("array<double>")
     score = lambda codes: F.aggregate(F.sequence(F.lit(1), F.size(codes) - 1), F.lit(0.0), lambda acc, i: acc + ratios[codes[i - 1] * SYMBOLS + codes[i]])
-    apart = lambda s: ~F.exists("base", lambda b: (b.start < s.end) & (s.start < b.end))
     # one candidate per row: strings are scored where they are, not gathered
-    scored = scanned.where(F.size("long") > 0).select("doc_id", F.explode(F.filter("long", apart)).alias("span"))
+    scored = scanned.where(F.size("long") > 0).select("doc_id", F.explode(F.flatten(F.transform("long", _pieces))).alias("span"))
     scored = scored.select("doc_id", "span", _codes(F.col("span.value")).alias("codes")).where(score(F.col("codes")) >= LEAST_RATIO)
     more = stage_table(scored.groupBy("doc_id").agg(F.collect_list("span").alias("more")), "random")
     spans = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(SPAN))))
