@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,20 +189,23 @@ def fit(docs: DataFrame) -> ClassModel:
 
 
 def score(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """``doc_id, n_tokens, n_known, base_score, score`` of every document (``doc_id, text``; ids are unique).
+    """``doc_id, n_tokens, n_known, base_score, score`` of every document (``doc_id, text``).
 
     Both scores are log10 probabilities of the whole text and its end:
     ``base_score`` under add-one word frequencies, ``score`` under the class
     model. Perplexity is 10 to the power of -score / n_tokens. A null or empty
-    text is its end alone.
+    text is its end alone. Rows are told apart by a number of their own, so ids
+    may repeat or be null.
     """
     frequent, known, known_counts = model.frequent, model.known, model.known_counts
     owner, follow, size = model.owner, model.follow, model.size
-    names = ["doc_id", "key", "n", "n_tokens", "n_known", "seen", "flow"]
+    names = ["row", "doc_id", "key", "n", "n_tokens", "n_known", "seen", "flow"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 40
         for part in slices(batches):
             m, (doc, key) = part.num_rows, _keys(part.column("text"))
+            row, first = np.arange(first, first + m), first + m
             at = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
             local = known[at] == key if len(known) else np.zeros(len(key), bool)
             seen = np.log10(known_counts[at[local]] + 1)
@@ -210,16 +214,16 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
             ids = part.column("doc_id")
             per = lambda d, x=None: np.bincount(d, x, m).astype(np.int64 if x is None else np.float64)
             none = pa.nulls(m, pa.int64())
-            yield pa.RecordBatch.from_arrays([ids, none, none, pa.array(per(doc) + 1), pa.array(per(doc[local])), pa.array(per(doc[local], seen)), pa.array(per(who, flow))], names)
+            yield pa.RecordBatch.from_arrays([pa.array(row), ids, none, none, pa.array(per(doc) + 1), pa.array(per(doc[local])), pa.array(per(doc[local], seen)), pa.array(per(who, flow))], names)
             rare, times = np.unique(np.stack([doc[~local], key[~local]]), axis=1, return_counts=True)
             r = len(times)
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(rare[0])), pa.array(rare[1]), pa.array(times), *[pa.nulls(r, pa.int64())] * 2, *[pa.nulls(r, pa.float64())] * 2], names)
+            yield pa.RecordBatch.from_arrays([pa.array(row[rare[0]]), pa.nulls(r, ids.type), pa.array(rare[1]), pa.array(times), *[pa.nulls(r, pa.int64())] * 2, *[pa.nulls(r, pa.float64())] * 2], names)
 
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, key long, n long, n_tokens long, n_known long, seen double, flow double"
+    schema = f"row long, doc_id {dict(docs.dtypes)['doc_id']}, key long, n long, n_tokens long, n_known long, seen double, flow double"
     rows = stage_table(docs.select("doc_id", "text").transform(map_batches, run, schema), "scores")
-    rare = rows.where("key is not null").select("doc_id", "key", "n").join(model.counts.withColumnRenamed("n", "times"), "key")
-    more = rare.groupBy("doc_id").agg(F.sum("n").alias("more_known"), F.sum(F.col("n") * F.log10(F.col("times") + 1)).alias("more_seen"))
-    all_of = rows.where("key is null").join(more, "doc_id", "left")
+    rare = rows.where("key is not null").select("row", "key", "n").join(model.counts.withColumnRenamed("n", "times"), "key")
+    more = rare.groupBy("row").agg(F.sum("n").alias("more_known"), F.sum(F.col("n") * F.log10(F.col("times") + 1)).alias("more_seen"))
+    all_of = rows.where("key is null").join(more, "row", "left")
     ended = model.texts > 0
     seen = F.col("seen") + F.coalesce("more_seen", F.lit(0.0))
     end = float(np.log10(model.texts + 1))

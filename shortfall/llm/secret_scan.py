@@ -39,18 +39,18 @@ def _spans(matches: Column, gaps: Column, place: int, kind: str) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), start, step, lambda acc: acc.spans)
 
 
-def scan(docs: DataFrame) -> DataFrame:
-    """``doc_id, base, long``: spans of the rules, and of all long unbroken strings. A null text has none."""
+def scan(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``key``, ``base, long``: spans of the rules, and of all long unbroken strings. A null text has none."""
     text, none = F.col("text"), F.array().cast(SPAN)
     patterns = KINDS | {"random": CANDIDATE}
-    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", "text", *(F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(k) for k, p in patterns.items())
+    found = docs.select(key, F.coalesce("text", F.lit("")).alias("text")).select(
+        key, "text", *(F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(k) for k, p in patterns.items())
     )
-    cut = found.select("doc_id", *patterns, F.when(F.size("assign") > 0, F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2))).alias("values"),
+    cut = found.select(key, *patterns, F.when(F.size("assign") > 0, F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2))).alias("values"),
                        *(F.when(F.size(k) > 0, F.split(text, p, -1)).alias(f"{k}_gaps") for k, p in patterns.items()))
     spans = {k: F.when(F.size(k) > 0, _spans(F.col(k), F.col(f"{k}_gaps"), i, k)).otherwise(none) for i, k in enumerate(patterns)}
     assigned = F.when(F.size("assign") > 0, F.filter(F.transform(spans["assign"], lambda s, i: s.withField("value", F.col("values")[i])), lambda s: F.length(s.value) >= 8)).otherwise(none)
-    return cut.select("doc_id", F.array_sort(F.concat(assigned, spans["access"], spans["hex"])).alias("base"), spans["random"].alias("long"))
+    return cut.select(key, F.array_sort(F.concat(assigned, spans["access"], spans["hex"])).alias("base"), spans["random"].alias("long"))
 
 
 def _codes(value: Column) -> Column:
@@ -108,34 +108,38 @@ def _pieces(span: Column) -> Column:
     return F.aggregate(rules, start, step, lambda acc: upto(acc, span.end))
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """``doc_id, spans, n_base`` of every document: all spans in order of start, and how many the rules found.
+def find_secrets(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``key``, ``base, spans`` of every row: the rules' spans, and all spans in order of start.
 
     A span has ``start, kind, end`` and ``value``. Of a long string that touches a
     rule's span, the rest is judged by itself. No documents, no rows; with no labelled
-    strings the random model is an even spread.
+    strings the random model is an even spread. Each row is judged where it is, so
+    repeated rows and rows without an id get the same spans as any other.
     """
-    scanned = stage_table(scan(docs), "scan")
+    scanned = stage_table(scan(docs, key), "scan")
     ratios = F.split(F.lit(",".join(map(str, fit(scanned, docs)))), ",").cast("array<double>")
     score = lambda codes: F.aggregate(F.sequence(F.lit(1), F.size(codes) - 1), F.lit(0.0), lambda acc, i: acc + ratios[codes[i - 1] * SYMBOLS + codes[i]])
-    # one candidate per row: strings are scored where they are, not gathered
-    scored = scanned.where(F.size("long") > 0).select("doc_id", F.explode(F.flatten(F.transform("long", _pieces))).alias("span"))
-    scored = scored.select("doc_id", "span", _codes(F.col("span.value")).alias("codes")).where(score(F.col("codes")) >= LEAST_RATIO)
-    more = stage_table(scored.groupBy("doc_id").agg(F.collect_list("span").alias("more")), "random")
-    spans = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(SPAN))))
-    return by_id(scanned, more, "doc_id", "left", 40 * more.count()).select("doc_id", "base", spans.alias("spans"))
+    coded = F.transform(F.flatten(F.transform("long", _pieces)), lambda s: F.struct(s.alias("span"), _codes(s.value).alias("codes")))
+    random = F.transform(F.filter(coded, lambda x: score(x.codes) >= LEAST_RATIO), lambda x: x.span)
+    # written, so that no later filter scores the strings again
+    return stage_table(scanned.select(key, "base", F.array_sort(F.concat("base", random)).alias("spans")), "spans")
 
 
 def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark``; all rows and columns stay. Ids are unique."""
-    found = stage_table(find_secrets(docs).where(F.size("spans") > 0).select("doc_id", F.transform("spans", lambda s: F.struct(s.start.alias("start"), s.end.alias("end"))).alias("_spans")), "secrets")
-    text = F.col("text")
+    """``docs`` with every secret in ``text`` replaced by ``mark``; all rows and columns stay.
+
+    Spans are joined by the text's digest, so ids may repeat or be null.
+    """
+    keyed, text = docs.withColumn("_digest", F.sha2("text", 256)), F.col("text")
+    places = F.transform("spans", lambda s: F.struct(s.start.alias("start"), s.end.alias("end"))).alias("_spans")
+    found = find_secrets(keyed, "_digest").where(F.size("spans") > 0).select("_digest", places)
+    found = stage_table(found.dropDuplicates(["_digest"]), "secrets")
     step = lambda acc, s: F.struct(
         F.when(s.start >= acc.at, F.concat(acc.done, F.substr(text, acc.at + 1, s.start - acc.at), F.lit(mark))).otherwise(acc.done).alias("done"),
         F.greatest(acc.at, s.end).alias("at"),
     )
     clean = F.aggregate("_spans", F.struct(F.lit("").alias("done"), F.lit(0).alias("at")), step, lambda acc: F.concat(acc.done, F.substr(text, acc.at + 1)))
-    joined = by_id(docs, found, "doc_id", "left", 20 * found.count())
+    joined = by_id(keyed, found, "_digest", "left", 20 * found.count())
     return joined.withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(clean)).select(*docs.columns)
 
 
