@@ -61,11 +61,11 @@ def _codes(value: Column) -> Column:
 def fit(scanned: DataFrame, docs: DataFrame) -> list[float]:
     """Log ratio of every letter pair, random over ordinary, from at most ``SAMPLE`` strings and ``SAMPLE`` texts.
 
-    Random: what the rules found. Ordinary: other words, too short to be in
+    Random: what the rules found, copies once. Ordinary: other words, too short to be in
     question. Half of the random model is the even spread over letters and digits,
     so strings in other alphabets than the samples' count as random too.
     """
-    secret = scanned.where(F.size("base") > 0).select(F.explode("base.value").alias("value")).orderBy(F.xxhash64("value")).limit(SAMPLE)
+    secret = scanned.where(F.size("base") > 0).select(F.explode("base.value").alias("value")).distinct().orderBy(F.xxhash64("value")).limit(SAMPLE)
     share = F.lit(2 * SAMPLE / max(docs.count(), 1))  # so that no more than a few rows are ordered
     some = docs.select("doc_id", "text").where((F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)) & F.col("text").isNotNull())
     plain = some.orderBy(F.xxhash64("doc_id")).limit(SAMPLE)
