@@ -20,16 +20,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.llm.graph import by_id
-from shortfall.llm.textscan import slices, span_keys, text_bytes
+from shortfall.llm.textscan import mix, slices, span_keys, text_bytes
 from shortfall.llm.workers import map_batches
-from shortfall.session import stage_table
+from shortfall.session import remove_stages, stage_table
 
 GRAM = 32  # bytes of an anchor
 BLOCK = 20  # strings in a block; with the core's two digits a string is 21 symbols, three packed words
+CROWD = 10_000  # blocks of one core that are ordered in one task at most
 DIGIT = 254  # symbols: 0 the end, 1-256 bytes, 257-510 digits of a core's number
 
 
@@ -63,7 +64,8 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id, place, first, last, whole, partly`` of anchors that occur again.
 
     ``whole``: all its strings do. ``partly``: equal anchors have other strings
-    too; of a run of equal ones, the first and the last stand for all.
+    too; of those with equal strings, one stands for all. Both are aggregates, so
+    no task holds all places of an anchor.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,12 +78,14 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
                 yield _batch(["anchor", "around", "doc_id", "place", "first", "last"], span_keys(data, place, place + GRAM), around, part.column("doc_id").to_numpy()[doc], *own)
 
     rows = docs.where("doc_id is not null").select("doc_id", "text").transform(map_batches, run, "anchor long, around long, doc_id long, place int, first int, last int")
-    near = Window.partitionBy("anchor").orderBy("around")
-    before, after = F.lag("around").over(near), F.lead("around").over(near)
-    seen = rows.withColumns({"before": before, "after": after}).where("before is not null or after is not null")
-    either = lambda test: F.coalesce(test(F.col("before")), F.lit(False)) | F.coalesce(test(F.col("after")), F.lit(False))
-    whole, partly = either(lambda c: c == F.col("around")), either(lambda c: c != F.col("around"))
-    return seen.select("doc_id", "place", "first", "last", whole.alias("whole"), partly.alias("partly"))
+    rows, own = stage_table(rows, "places-of-anchors"), ["doc_id", "place", "first", "last"]
+    groups = stage_table(rows.groupBy("anchor", "around").agg(F.count("*").alias("n"), *(F.first(c).alias(c) for c in own)), "surroundings")
+    several = stage_table(groups.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "several")
+    whole = by_id(rows, groups.where("n > 1").select("around"), "around").select(*own, F.lit(True).alias("whole"), F.lit(False).alias("partly"))
+    partly = by_id(groups, several, "anchor").select(*own, F.lit(False).alias("whole"), F.lit(True).alias("partly"))
+    seen = stage_table(whole.union(partly), "anchors")
+    remove_stages(docs.sparkSession, [rows, groups, several])
+    return seen
 
 
 def blocks(docs: DataFrame, partly: DataFrame, length: int) -> DataFrame:
@@ -171,11 +175,39 @@ def repeats_in_blocks(core: np.ndarray, sides: np.ndarray, low: np.ndarray, high
     return found.reshape(-1, width)[:, :BLOCK]
 
 
+def crowded_strings(cut: DataFrame, length: int) -> DataFrame:
+    """``doc_id, span`` of repeats within blocks whose cores are too common for one task.
+
+    Equal blocks repeat each other. One of each is taken apart into its strings,
+    which meet by the key of core and side bytes.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            low, high = batch.column("low").to_numpy().astype(np.int64), batch.column("high").to_numpy()
+            row = np.repeat(np.arange(len(low)), high - low + 1)
+            string = np.arange(len(row)) - np.searchsorted(row, row) + low[row]
+            sides, width = np.frombuffer(b"".join(batch.column("sides").to_pylist()), np.uint8), 2 * BLOCK - 2
+            start = row * width + string  # a string's bytes before and behind the core are neighbours
+            core = batch.column("core").to_numpy().view(np.uint64)[row]
+            key = mix(span_keys(sides, start, start + BLOCK - 1) ^ mix(core + string.astype(np.uint64)))
+            at = batch.column("at").to_numpy()[row] + string
+            yield _batch(["string", "doc_id", "span"], key, batch.column("doc_id").to_numpy()[row], at << 32 | (at + length))
+
+    cut = cut.withColumn("block", F.xxhash64("core", "sides", "low", "high"))
+    equal = stage_table(cut.groupBy("block").agg(F.count("*").alias("n")).where("n > 1").select("block"), "equal-blocks")
+    start = F.col("at").cast("long")
+    spans = by_id(cut, equal, "block").select("doc_id", (F.shiftleft(start + F.col("low"), 32) + start + F.col("high") + length).alias("span"))
+    strings = stage_table(cut.dropDuplicates(["block"]).transform(map_batches, run, "string long, doc_id long, span long"), "strings")
+    again = stage_table(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string"), "again")
+    return spans.union(by_id(strings, again, "string").select("doc_id", "span"))
+
+
 def repeated_strings(cut: DataFrame, length: int, share: int = 200_000) -> DataFrame:
-    """``doc_id, span`` of repeats within blocks; ``span`` is start * 2^32 + end.
+    """``doc_id, span`` of repeats within blocks (a written table); ``span`` is start * 2^32 + end.
 
-    A task orders about ``share`` blocks at a time. A core with more blocks than
-    that is ordered in one piece, after equal blocks were reduced to two.
+    A task orders about ``share`` blocks at a time. Cores with more than ``CROWD``
+    blocks are left to ``crowded_strings``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,16 +244,21 @@ def repeated_strings(cut: DataFrame, length: int, share: int = 200_000) -> DataF
         if held:
             yield settle(pa.Table.from_batches(held))
 
-    return cut.repartition("core").sortWithinPartitions("core").transform(map_batches, run, "doc_id long, span long")
+    crowds = stage_table(cut.groupBy("core").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("core"), "crowds")
+    few = by_id(cut, crowds, "core", "left_anti") if crowds.count() else cut
+    spans = few.repartition("core").sortWithinPartitions("core").transform(map_batches, run, "doc_id long, span long")
+    return spans.union(crowded_strings(by_id(cut, crowds, "core", "left_semi"), length)) if few is not cut else spans
 
 
 def _repeats(docs: DataFrame, length: int) -> DataFrame:
     """``docs`` with ``_spans``, the repeated stretches of each text as start * 2^32 + end."""
-    seen = stage_table(repeated_anchors(docs, length), "anchors")
+    seen = repeated_anchors(docs, length)
     span = F.shiftleft(F.col("first").cast("long"), 32) + F.col("last") + length
-    partial = repeated_strings(blocks(docs, seen.where("partly"), length), length)
+    cut = stage_table(blocks(docs, seen.where("partly"), length), "blocks")
+    partial = repeated_strings(cut, length)
     spans = seen.where("whole").select("doc_id", span.alias("span")).union(partial)
     lists = stage_table(spans.groupBy("doc_id").agg(F.collect_list("span").alias("_spans")), "spans")
+    remove_stages(docs.sparkSession, [seen, cut])
     return by_id(docs, lists, "doc_id", "left", lists.agg(F.sum(4 + F.size("_spans"))).first()[0] or 0)
 
 
