@@ -1,11 +1,14 @@
 """Scoring texts with a class-based bigram language model.
 
 Words belong to classes; a text's probability is that of each class after the
-one before, times that of each word within its class. Exchange clustering finds
-the classes: every unit moves to the class that makes the training text most
-likely, until none moves. The units are the most frequent words, one each, and
-for all other words their endings, so unseen words have a class too. Counts of
-words cover the whole training text.
+one before, times that of each word within its class. Every word seen ``LEAST``
+times or more is clustered by itself; rarer ones go by their endings, so unseen
+words have a class too. Exchange clustering finds the classes in two steps.
+First the most frequent words and the endings move one by one to the class that
+makes the training text most likely, until none moves. Then all other words move
+in rounds, half of them at a time, by the classes found beside them, until a
+round adds less than a hundredth of what all rounds have added to the text's log
+likelihood. Counts of words cover the whole training text.
 """
 
 from __future__ import annotations
@@ -21,14 +24,13 @@ from pyspark.sql import functions as F
 
 from shortfall.llm.textscan import slices, text_bytes, words
 from shortfall.llm.workers import map_batches
-from shortfall.session import stage_table
+from shortfall.session import remove_stages, stage_table
 
 CLASSES = 48
-FREQUENT = 1024  # words with a unit of their own
-LOCAL = 1 << 16  # words whose counts travel with the model
+ALL = CLASSES + 1  # with the class of a text's end
+LEAST = 5  # occurrences of a word with a unit of its own; these words travel with the model
+FREQUENT = 1024  # words that are clustered first
 FORMS = 256  # endings of all other words; a key's lowest bits
-END = FREQUENT + FORMS  # the unit of a text's end
-UNITS = END + 1
 
 
 def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,41 +74,130 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").transform(map_batches, run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _units(key: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Units of words; ``frequent`` holds the keys of frequent words in order."""
-    if not len(frequent):
-        return FREQUENT + (key & (FORMS - 1))
-    at = np.minimum(np.searchsorted(frequent, key), len(frequent) - 1)
-    return np.where(frequent[at] == key, at, FREQUENT + (key & (FORMS - 1)))
+def _units(key: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Units of words: places in ``own``, the ordered keys of words with a unit; behind them the endings, then a text's end."""
+    if not len(own):
+        return key & (FORMS - 1)
+    at = np.minimum(np.searchsorted(own, key), len(own) - 1)
+    return np.where(own[at] == key, at, len(own) + (key & (FORMS - 1)))
 
 
-def _sequence(doc: np.ndarray, unit: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sequence(doc: np.ndarray, unit: np.ndarray, texts: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unit pairs of texts that begin after an end and close with one: text index, unit before, unit."""
-    doc, unit = np.concatenate([doc, np.arange(texts)]), np.concatenate([unit, np.full(texts, END)])
+    doc, unit = np.concatenate([doc, np.arange(texts)]), np.concatenate([unit, np.full(texts, end)])
     order = np.argsort(doc, kind="stable")
     doc, unit = doc[order], unit[order]
-    return doc, np.append(END, unit[:-1]), unit
+    return doc, np.append(end, unit[:-1]), unit
 
 
-def unit_pairs(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
+def _square(pairs: DataFrame, side: int) -> np.ndarray:
+    """Sums of ``pair, n`` as a square table."""
+    table, sums = np.zeros(side * side), pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table[sums.column("pair").to_numpy()] = sums.column("n").to_numpy()
+    return table.reshape(side, side)
+
+
+def unit_pairs(docs: DataFrame, own: np.ndarray) -> np.ndarray:
     """How often each unit follows each other one in all texts, as a square table."""
+    units = len(own) + FORMS + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def count() -> Iterator[tuple[np.ndarray, np.ndarray]]:
             for part in slices(batches):
                 doc, key = _keys(part.column("text"))
-                _, before, unit = _sequence(doc, _units(key, frequent), part.num_rows)
-                yield np.unique(before * UNITS + unit, return_counts=True)
+                _, before, unit = _sequence(doc, _units(key, own), part.num_rows, units - 1)
+                yield np.unique(before * units + unit, return_counts=True)
 
         yield from _summed(count(), ["pair", "n"])
 
-    table = np.zeros(UNITS * UNITS)
-    pairs = docs.select("text").transform(map_batches, run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    table[pairs.column("pair").to_numpy()] = pairs.column("n").to_numpy()
-    return table.reshape(UNITS, UNITS)
+    return _square(docs.select("text").transform(map_batches, run, "pair long, n long"), units)
+
+
+def neighbours(docs: DataFrame, own: np.ndarray, settled: np.ndarray) -> DataFrame:
+    """``word, near``: for each unit that is not settled, the units beside it and how often.
+
+    A unit before the word has the number of units added. Settled units, which
+    have the longest lists, get none.
+    """
+    units = len(own) + FORMS + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def count() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for part in slices(batches):
+                doc, key = _keys(part.column("text"))
+                _, a, b = _sequence(doc, _units(key, own), part.num_rows, units - 1)
+                x, y = ~settled[a], ~settled[b]
+                yield np.unique(np.concatenate([a[x] * 2 * units + b[x], b[y] * 2 * units + units + a[y]]), return_counts=True)
+
+        yield from _summed(count(), ["link", "n"])
+
+    links = docs.select("text").transform(map_batches, run, "link long, n long")
+    links = links.select(F.expr(f"link div {2 * units}").alias("word"), (F.col("link") % (2 * units)).alias("near"), "n")
+    # one shuffle serves both groupings
+    return links.repartition("word").groupBy("word", "near").agg(F.sum("n").alias("n")).groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("near"))
+
 
+def _near(batch: pa.RecordBatch, units: int) -> tuple[np.ndarray, ...]:
+    """Words of a batch of ``neighbours``; then by neighbour: row, whether it comes before, unit, count."""
+    lists = batch.column("near")
+    near, n = (x.to_numpy() for x in lists.flatten().flatten())
+    return batch.column("word").to_numpy(), np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy()), near >= units, near % units, n
 
-def exchange(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
+
+def _class_pairs(links: DataFrame, owner: np.ndarray, settled: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one, where one of the two words is not settled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(ALL * ALL)
+        for batch in batches:
+            word, row, before, unit, n = _near(batch, len(owner))
+            once = ~before | settled[unit]  # two unsettled words list each other
+            a, b = owner[word][row], owner[unit]
+            table += np.bincount(np.where(before, b * ALL + a, a * ALL + b)[once], n[once], ALL * ALL)
+        pair = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(table[pair].astype(np.int64))], ["pair", "n"])
+
+    return _square(links.transform(map_batches, run, "pair long, n long"), ALL)
+
+
+def _moves(links: DataFrame, owner: np.ndarray, table: np.ndarray, half: int) -> pa.Table:
+    """``word, to``: words of one half that another class suits better, by the classes beside them."""
+    pairs, ends = np.log(table + 0.1), np.log(table.sum(axis=0) + 1) + np.log(table.sum(axis=1) + 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, row, before, unit, n = _near(batch, len(owner))
+            beside = np.bincount(row * 2 * ALL + before * ALL + owner[unit], n, len(word) * 2 * ALL).reshape(-1, 2 * ALL)
+            after, ahead = beside[:, :ALL], beside[:, ALL:]
+            gain = (after @ pairs.T + ahead @ pairs - after.sum(axis=1)[:, None] * ends)[:, :CLASSES]
+            to, each = gain.argmax(axis=1), np.arange(len(word))
+            better = (gain[each, to] > gain[each, owner[word]] + 1e-6) & (word % 2 == half)
+            yield pa.RecordBatch.from_arrays([pa.array(word[better]), pa.array(to[better])], ["word", "to"])
+
+    return links.transform(map_batches, run, "word long, to long").toArrow()
+
+
+def place_words(docs: DataFrame, own: np.ndarray, owner: np.ndarray, settled: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of all units, and how often each class follows each other one, after the words that are not settled have moved."""
+    weight = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+    likely = lambda t: weight(t) - weight(t.sum(axis=0)) - weight(t.sum(axis=1))
+    links = stage_table(neighbours(docs, own, settled), "neighbours")
+    fixed = table - _class_pairs(links, owner, settled)
+    first = last = likely(table)
+    while True:
+        begin = last
+        for half in (0, 1):
+            moves, moved = _moves(links, owner, table, half), owner.copy()
+            moved[moves.column("word").to_numpy()] = moves.column("to").to_numpy()
+            after = fixed + _class_pairs(links, moved, settled)
+            if likely(after) > last:
+                owner, table, last = moved, after, likely(after)
+        if last - begin <= 0.01 * (last - first):
+            remove_stages(docs.sparkSession, [links])
+            return owner, table
+
+
+def exchange(pairs: np.ndarray, classes: int) -> np.ndarray:
     """A class for every unit but the last, which keeps a class of its own, ``classes``."""
     weight = lambda x: x * np.log(np.maximum(x, 1))
     total = pairs.sum(axis=0)
@@ -116,7 +207,8 @@ def exchange(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
     member = np.eye(classes + 1)[own]
     right, left = pairs @ member, pairs.T @ member  # by unit: what follows it, what precedes it
     table = member.T @ right
-    for _ in range(sweeps):
+    moved = 1
+    while moved:
         moved = 0
         for u in np.flatnonzero(total[:-1] > 0):
             a, same = own[u], pairs[u, u]
@@ -142,8 +234,6 @@ def exchange(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
                 right[:, b] += pairs[:, u]
                 left[:, a] -= pairs[u]
                 left[:, b] += pairs[u]
-        if not moved:
-            break
     return own
 
 
@@ -155,9 +245,8 @@ class ClassModel:
     tokens: int
     types: int
     texts: int
-    frequent: np.ndarray
-    known: np.ndarray
-    known_counts: np.ndarray
+    own: np.ndarray  # keys of words with a unit of their own, in order
+    own_counts: np.ndarray
     owner: np.ndarray  # class of each unit
     follow: np.ndarray  # log10 probability of a class after another
     size: np.ndarray  # log10 of tokens and types of each class
@@ -168,24 +257,28 @@ def fit(docs: DataFrame) -> ClassModel:
     counts = stage_table(word_counts(docs), "words")
     texts = docs.count()
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "key").limit(LOCAL).toArrow()
-    key, n = top.column("key").to_numpy(), top.column("n").to_numpy()
-    frequent, order = np.sort(key[:FREQUENT]), np.argsort(key)
-    pairs = unit_pairs(docs, frequent)
-    owner = exchange(pairs, CLASSES)
-    member = np.eye(CLASSES + 1)[owner]
-    table = member.T @ pairs @ member + 0.1
-    mass, types = np.zeros(UNITS), np.zeros(UNITS)
-    mass[_units(key[:FREQUENT], frequent)], types[_units(key[:FREQUENT], frequent)] = n[:FREQUENT], 1
-    # all words by ending, less the frequent ones
-    forms = counts.groupBy(F.col("key").bitwiseAND(F.lit(FORMS - 1)).alias("form")).agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect()
-    for r in forms:
-        mass[FREQUENT + r.form], types[FREQUENT + r.form] = r.n, r.types
-    np.subtract.at(mass, FREQUENT + (frequent & (FORMS - 1)), mass[: len(frequent)])
-    np.subtract.at(types, FREQUENT + (frequent & (FORMS - 1)), 1)
-    size = np.log10(mass @ member + types @ member + 1)
+    top = counts.where(F.col("n") >= LEAST).toArrow().sort_by("key")
+    own, n = top.column("key").to_numpy(), top.column("n").to_numpy()
+    first = np.sort(np.argsort(-n, kind="stable")[:FREQUENT])
+    pairs = unit_pairs(docs, own[first])
+    classes = exchange(pairs, CLASSES).astype(np.int16)
+    member = np.eye(ALL)[classes]
+    table = member.T @ pairs @ member
+    # other words start where their endings are
+    owner = np.concatenate([classes[_units(own, own[first])], classes[len(first) :]])
+    if len(first) < len(own):
+        settled = np.ones(len(owner), bool)
+        settled[: len(own)] = False
+        settled[first] = True
+        owner, table = place_words(docs, own, owner, settled, table)
+    size = np.bincount(owner[: len(own)], n + 1, ALL)
+    rare = counts.where(F.col("n") < LEAST).groupBy(F.col("key").bitwiseAND(F.lit(FORMS - 1)).alias("form"))
+    for r in rare.agg(F.sum(F.col("n") + 1).alias("n")).collect():
+        size[owner[len(own) + r.form]] += r.n
+    size = np.log10(size + 1)
     size[CLASSES] = 0.0  # the end is the only token of its class
-    return ClassModel(counts, int(total[0]) + texts, total[1] + (texts > 0), texts, frequent, key[order], n[order], owner, np.log10(table / table.sum(axis=1, keepdims=True)), size)
+    table = table + 0.1
+    return ClassModel(counts, int(total[0]) + texts, total[1] + (texts > 0), texts, own, n, owner, np.log10(table / table.sum(axis=1, keepdims=True)), size)
 
 
 def score(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -197,7 +290,7 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     text is its end alone. Rows are told apart by a number of their own, so ids
     may repeat or be null.
     """
-    frequent, known, known_counts = model.frequent, model.known, model.known_counts
+    own, own_counts = model.own, model.own_counts
     owner, follow, size = model.owner, model.follow, model.size
     names = ["row", "doc_id", "key", "n", "n_tokens", "n_known", "seen", "flow"]
 
@@ -206,10 +299,10 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
         for part in slices(batches):
             m, (doc, key) = part.num_rows, _keys(part.column("text"))
             row, first = np.arange(first, first + m), first + m
-            at = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
-            local = known[at] == key if len(known) else np.zeros(len(key), bool)
-            seen = np.log10(known_counts[at[local]] + 1)
-            who, before, unit = _sequence(doc, _units(key, frequent), m)
+            units = _units(key, own)
+            local = units < len(own)
+            seen = np.log10(own_counts[units[local]] + 1)
+            who, before, unit = _sequence(doc, units, m, len(own) + FORMS)
             flow = follow[owner[before], owner[unit]] - size[owner[unit]]
             ids = part.column("doc_id")
             per = lambda d, x=None: np.bincount(d, x, m).astype(np.int64 if x is None else np.float64)
