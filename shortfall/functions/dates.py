@@ -33,6 +33,12 @@ def roc_number(c: Column | str) -> Column:
     return number(c)
 
 
+def roc_day(value: str | _dt.date) -> int:
+    """A calendar day as the ROC number that validity dates use, such as 1150630."""
+    day = value if isinstance(value, _dt.date) else _dt.date.fromisoformat(value)
+    return (day.year - 1911) * 10_000 + day.month * 100 + day.day
+
+
 def as_date(value: str | _dt.date) -> Column:
     """A literal date column from ``YYYY-MM-DD`` text or a ``date``."""
     if isinstance(value, _dt.date):

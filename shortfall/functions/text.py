@@ -80,6 +80,17 @@ def strength_text_decimal_safe(c: Column | str) -> Column:
     return F.regexp_replace(t, r"(?U)(?<![.,\d])\b0+(\d)", "$1")
 
 
+def true_strength(c: Column | str) -> Column:
+    """A strength in which equal decimal numbers are spelled alike.
+
+    As :func:`strength_text_decimal_safe`, and zeros that end a decimal fraction
+    are dropped, with the point if nothing follows it: ``5.00 mg`` is ``5MG``,
+    ``0.050MG`` is ``0.05MG``.
+    """
+    t = F.regexp_replace(strength_text_decimal_safe(c), r"(?U)(\.\d*[^\D0])0+(?!\d)", "$1")
+    return F.regexp_replace(t, r"(?U)\.0+(?!\d)", "")
+
+
 def supplier_label(c: Column | str) -> Column:
     """Strip, upper-case, blank to null; inner white space is kept."""
     return F.upper(blank_to_null(c))

@@ -2,9 +2,9 @@
 
 Claims are summed per ``(drug_code, claim_year)`` before they meet the
 master, so the join sees one row per code and year however many repeated
-or hot claim rows exist. Quantities are summed as decimals: the sum is then
-exact and independent of the order partitions arrive in, so equal totals
-stay equal and rank ties never split.
+or hot claim rows exist. Ordinary quantities are summed as decimals: the sum
+is then exact and independent of the order partitions arrive in, so equal
+totals stay equal and rank ties never split.
 
 The latest claim year is one global aggregate; it enters the plans as a
 scalar subquery, never through a collect or a cross join.
@@ -19,11 +19,11 @@ from shortfall.functions import text as T
 from shortfall.functions.ranking import approx_tie_averaged_percentile, tie_averaged_percentile
 from shortfall.sources.raw import require_columns
 
-# Quantities are summed in this type, which makes sums exact and independent
-# of row order; a single claim keeps its own value as a double.
+# Quantities up to ORDINARY_QTY are summed in this type, which makes sums exact and
+# independent of row order. Larger ones, which the type could not hold in any number,
+# are summed apart as doubles and added at the end.
 QTY_DECIMAL = "decimal(38,12)"
-# Larger quantities count as this much, so a faulty one stands out and its group's sum still fits.
-QTY_MOST = 1e24
+ORDINARY_QTY = 1e14
 
 # Preferred quantity column first: the total including bundled payments.
 QTY_COLUMNS = ("bundled_qty_total", "qty_total")
@@ -46,16 +46,28 @@ def quantity_column(claims: DataFrame) -> str:
     raise ValueError("claims lack a quantity column: " + " or ".join(QTY_COLUMNS))
 
 
-def _qty(c: Column) -> Column:
-    """Quantity text as an exact decimal; null, blank or non-numeric is 0."""
+def _ordinary(c: Column) -> Column:
+    """Quantity text as an exact decimal; 0 for a very large one, or none."""
     n = T.number(c)
-    bounded = F.when(n.isNotNull(), F.greatest(F.least(n, F.lit(QTY_MOST)), F.lit(-QTY_MOST)))
-    exact = F.when(F.abs(n) <= QTY_MOST, c.try_cast(QTY_DECIMAL))
-    return F.coalesce(exact, bounded.try_cast(QTY_DECIMAL), F.lit(0).cast(QTY_DECIMAL))
+    exact = F.when(F.abs(n) <= ORDINARY_QTY, F.coalesce(c.try_cast(QTY_DECIMAL), n.try_cast(QTY_DECIMAL)))
+    return F.coalesce(exact, F.lit(0).cast(QTY_DECIMAL))
+
+
+def _large(c: Column) -> Column:
+    """A very large quantity as a double, else 0."""
+    n = T.number(c)
+    return F.when(F.abs(n) > ORDINARY_QTY, n).otherwise(F.lit(0.0))
+
+
+def quantity(ordinary: Column | str = "qty", large: Column | str = "qty_large") -> Column:
+    """A quantity, or a sum of them, from its two parts."""
+    col = lambda c: F.col(c) if isinstance(c, str) else c
+    return col(ordinary).cast("double") + col(large)
 
 
 def claims_typed(claims: DataFrame) -> DataFrame:
-    """Typed claims with a decimal quantity; rows without year or code dropped."""
+    """Typed claims, the quantity also in two parts that sum exactly (``qty``,
+    ``qty_large``); rows without year or code dropped."""
     require_columns(claims, ("claim_year", "drug_code"), "claims")
     qty_col = quantity_column(claims)
     year = T.number("claim_year").try_cast("int")
@@ -63,7 +75,8 @@ def claims_typed(claims: DataFrame) -> DataFrame:
         "src_line",
         year.alias("claim_year"),
         T.blank_to_null("drug_code").alias("drug_code"),
-        _qty(F.col(qty_col)).alias("qty"),
+        _ordinary(F.col(qty_col)).alias("qty"),
+        _large(F.col(qty_col)).alias("qty_large"),
         F.coalesce(T.number(qty_col), F.lit(0.0)).alias("claim_qty"),
     ).where(F.col("claim_year").isNotNull() & F.col("drug_code").isNotNull())
 
@@ -82,11 +95,11 @@ def code_groups(master: DataFrame) -> DataFrame:
 def linked_claims(claims: DataFrame, master: DataFrame) -> DataFrame:
     """Claims summed per code and year, then linked to their groups.
 
-    One row per ``(group, year, code)`` with the exact quantity and the
-    number of raw claim rows behind it. Unknown codes drop out.
+    One row per ``(group, year, code)`` with the two parts of its quantity and
+    the number of raw claim rows behind it. Unknown codes drop out.
     """
     per_code = claims_typed(claims).groupBy("drug_code", "claim_year").agg(
-        F.sum("qty").alias("qty"), F.count("*").alias("claim_rows")
+        F.sum("qty").alias("qty"), F.sum("qty_large").alias("qty_large"), F.count("*").alias("claim_rows")
     )
     return per_code.join(code_groups(master), "drug_code")
 
@@ -99,15 +112,13 @@ def latest_year(linked: DataFrame) -> Column:
 def annual_group_demand(linked: DataFrame) -> DataFrame:
     """Claimed quantity and distinct claimed codes per group and year."""
     return linked.groupBy("shortage_group_key", "claim_year").agg(
-        F.sum("qty").alias("qty"), F.count("*").alias("codes")
+        quantity(F.sum("qty"), F.sum("qty_large")).alias("qty"), F.count("*").alias("codes")
     )
 
 
 def annual_group_demand_table(linked: DataFrame) -> DataFrame:
-    """:func:`annual_group_demand` with the quantity as a double."""
-    return annual_group_demand(linked).select(
-        "shortage_group_key", "claim_year", F.col("qty").cast("double").alias("claim_qty"), "codes"
-    )
+    """:func:`annual_group_demand` under its published column names."""
+    return annual_group_demand(linked).withColumnRenamed("qty", "claim_qty")
 
 
 def claim_year_coverage(linked: DataFrame) -> DataFrame:
@@ -130,7 +141,7 @@ def demand_percentile(annual: DataFrame, latest: Column) -> DataFrame:
                                      "demand_rank_percentile")
     return ranked.select(
         "shortage_group_key",
-        F.col("total").cast("double").alias("total_claim_qty_latest_year"),
+        F.col("total").alias("total_claim_qty_latest_year"),
         "demand_rank_percentile",
     )
 
@@ -142,7 +153,7 @@ def approx_demand_percentile(annual: DataFrame, latest: Column, buckets: int = 1
                                             "approx_percentile", buckets)
     return ranked.select(
         "shortage_group_key",
-        F.col("total").cast("double").alias("total_claim_qty_latest_year"),
+        F.col("total").alias("total_claim_qty_latest_year"),
         "approx_percentile",
     )
 
@@ -154,13 +165,13 @@ def top_product_share(linked: DataFrame, latest: Column) -> DataFrame:
         linked.where(F.col("claim_year") == latest)
         .groupBy("shortage_group_key")
         .agg(
-            F.max("qty").alias("top"),
-            F.sum("qty").alias("total"),
+            F.max(quantity()).alias("top"),
+            quantity(F.sum("qty"), F.sum("qty_large")).alias("total"),
             # The smallest code among those with the largest quantity, so reruns agree.
-            F.min_by("drug_code", F.struct(-F.col("qty"), F.col("drug_code"))).alias("top_drug_code"),
+            F.min_by("drug_code", F.struct(-quantity(), F.col("drug_code"))).alias("top_drug_code"),
         )
     )
-    share = F.when(F.col("total") != 0, F.col("top").cast("double") / F.col("total").cast("double")).otherwise(0.0)
+    share = F.when(F.col("total") != 0, F.col("top") / F.col("total")).otherwise(0.0)
     return agg.select("shortage_group_key", share.alias("demand_share_within_group"), "top_drug_code")
 
 
@@ -173,7 +184,7 @@ def demand_trend(annual: DataFrame, latest: Column) -> DataFrame:
     """
     recent = annual.where(F.col("claim_year") >= latest - 2)
     y = F.col("claim_year")
-    q = F.col("qty").cast("double")
+    q = F.col("qty")
     agg = recent.groupBy("shortage_group_key").agg(
         F.max(F.when(y == latest, q)).alias("q0"),
         F.max(F.when(y == latest - 1, q)).alias("q1"),

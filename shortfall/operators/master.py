@@ -222,7 +222,7 @@ def master_from_links(linked: DataFrame, decimal_safe_strength: bool = False) ->
         F.coalesce("lic_main_ingredients", "composition").alias("ingredient"),
         F.coalesce("dosage_form", "lic_dosage_form").alias("dosage_form"),
         F.col("composition").alias("strength"),
-        "atc_code",
+        T.catalog_text("atc_code").alias("atc_code"),
         F.coalesce("lic_manufacturer_name", "plant_name").alias("manufacturer"),
         F.coalesce("lic_applicant_name", "vendor").alias("applicant"),
         F.col("lic_country").alias("country"),
@@ -235,14 +235,13 @@ def master_from_links(linked: DataFrame, decimal_safe_strength: bool = False) ->
         T.catalog_text("ingredient").alias("ingredient_normalized"),
         T.catalog_text("dosage_form").alias("dosage_form_normalized"),
         strength_fn("strength").alias("strength_normalized"),
-        T.catalog_text("atc_code").alias("_atc_n"),
     )
     return m.select(
         "*",
         group_key(F.col("ingredient_normalized"), F.col("dosage_form_normalized"),
-                  F.col("strength_normalized"), F.col("_atc_n")).alias("shortage_group_key"),
+                  F.col("strength_normalized"), F.col("atc_code")).alias("shortage_group_key"),
         F.col("license_no").isNotNull().alias("matched_license"),
-    ).drop("_atc_n")
+    )
 
 
 def product_master(items: DataFrame, licenses: DataFrame, decimal_safe_strength: bool = False) -> DataFrame:

@@ -139,18 +139,18 @@ linked AS (
          coalesce(c.chinese_name, w.chinese_name) AS product_name,
          coalesce(w.main_ingredients, c.composition) AS ingredient,
          coalesce(c.dosage_form, w.dosage_form) AS dosage_form,
-         c.composition AS strength, c.atc_code,
+         c.composition AS strength, {_norm('c.atc_code')} AS atc_code,
          coalesce(w.manufacturer_name, c.plant_name) AS manufacturer,
          coalesce(w.applicant_name, c.vendor) AS applicant,
          w.manufacturer_country AS country
   FROM cur c LEFT JOIN win w ON {_key(_lic_id('c.license_url'))} = w.license_key),
 master AS (
   SELECT *, concat_ws('|', coalesce(ingredient_normalized, 'UNKNOWN'), coalesce(dosage_form_normalized, 'UNKNOWN'),
-                      coalesce(strength_normalized, 'UNKNOWN'), coalesce(atc_normalized, 'UNKNOWN'))
+                      coalesce(strength_normalized, 'UNKNOWN'), coalesce(atc_code, 'UNKNOWN'))
             AS shortage_group_key,
          license_no IS NOT NULL AS matched_license
   FROM (SELECT *, {_norm('ingredient')} AS ingredient_normalized, {_norm('dosage_form')} AS dosage_form_normalized,
-               {_strength('strength')} AS strength_normalized, {_norm('atc_code')} AS atc_normalized
+               {_strength('strength')} AS strength_normalized
         FROM linked))
 """
 
@@ -870,7 +870,58 @@ SELECT shortage_group_key, supply_score, demand_score, recall_score, 0.0 AS glob
 FROM phrased
 """
 
+LISTING_PRICE_CHANGES = f"""
+WITH {_MASTER_CTE},
+day AS (SELECT unnest(['before', 'now']) AS name, unnest([1140630, 1150630]) AS d),
+chosen AS (SELECT DISTINCT ON (drug_code, name) drug_code, name, {_num('price')} AS price
+           FROM ver JOIN day ON vf <= d AND vt >= d ORDER BY drug_code, name, vf DESC, src_line),
+code AS (SELECT shortage_group_key, b.drug_code IS NOT NULL AS was, n.drug_code IS NOT NULL AS is_now, b.price AS p0, n.price AS p1
+         FROM master m LEFT JOIN (SELECT * FROM chosen WHERE name = 'before') b USING (drug_code)
+                       LEFT JOIN (SELECT * FROM chosen WHERE name = 'now') n USING (drug_code))
+SELECT shortage_group_key, count_if(was) AS listed_before, count_if(is_now) AS listed_now, count_if(was AND NOT is_now) AS exited_codes,
+       count_if(is_now AND NOT was) AS entered_codes, count_if(was AND is_now AND p1 < p0) AS price_cuts,
+       avg((p1 - p0) / p0) FILTER (WHERE was AND is_now AND p0 > 0) AS mean_price_change
+FROM code GROUP BY shortage_group_key
+"""
+
+RECALL_SUPPLY_GAP = f"""
+WITH {_SUPPLY_CTE},
+{_CLAIMS_CTE},
+{_RECALL_ONLY},
+recent AS (SELECT * FROM rec WHERE recall_date BETWEEN CAST(DATE '2026-06-30' - INTERVAL 12 MONTH AS DATE) AND DATE '2026-06-30'),
+hit AS (SELECT drug_code FROM master WHERE {_key('license_no')} IN (SELECT unnest(keys) FROM recent)
+        UNION
+        SELECT drug_code FROM master WHERE {_match_name('product_name')} IN (SELECT match_name FROM recent WHERE coalesce(len(keys), 0) = 0)),
+used AS (SELECT drug_code, CAST(sum(qty) AS DOUBLE) AS qty FROM claims
+         WHERE claim_year = (SELECT max(claim_year) FROM claims JOIN master USING (drug_code)) GROUP BY drug_code),
+code AS (SELECT a.shortage_group_key, {_label('manufacturer')} AS maker, coalesce(qty, 0) AS qty,
+                a.drug_code IN (SELECT drug_code FROM hit) AS is_hit, is_active
+         FROM act2 a LEFT JOIN used USING (drug_code))
+SELECT shortage_group_key, count_if(is_hit) AS hit_codes, sum(CASE WHEN is_hit THEN qty ELSE 0 END) AS hit_qty,
+       CASE WHEN sum(qty) <> 0 THEN sum(CASE WHEN is_hit THEN qty ELSE 0 END) / sum(qty) ELSE 0 END AS hit_share,
+       count_if(is_active AND NOT is_hit) AS left_codes, count(DISTINCT CASE WHEN is_active AND NOT is_hit THEN maker END) AS left_manufacturers,
+       count_if(is_active AND NOT is_hit) = 0 AS no_alternative
+FROM code GROUP BY shortage_group_key HAVING count_if(is_hit) > 0
+"""
+
+# Tables cut to what was known a year before; what followed is read from the whole tables.
+RISK_SCORE_BACKTEST = f"""
+WITH benefit_claims AS (SELECT * FROM main.benefit_claims WHERE {_num('claim_year')} < 114),
+drug_recalls AS (SELECT * FROM main.drug_recalls WHERE {_notice_date('notice_date')} <= DATE '2025-06-30'),
+scored AS ({_at(RISK_SCORES, '2025-06-30')}),
+later AS ({f"WITH {_RECALL_CTE} SELECT * FROM mev".replace("FROM drug_recalls", "FROM main.drug_recalls")}),
+outcome AS (SELECT shortage_group_key, bool_or(is_severe) AS severe FROM later
+            WHERE recall_date > DATE '2025-06-30' AND recall_date <= DATE '2026-06-30' GROUP BY shortage_group_key)
+SELECT l.risk_level, count(s.risk_level) AS groups, count(o.severe) AS recalled_groups, count_if(o.severe) AS severe_groups,
+       CASE WHEN count(s.risk_level) > 0 THEN count(o.severe) / count(s.risk_level) END AS recalled_share
+FROM (SELECT unnest(['High', 'Medium', 'Low']) AS risk_level) l LEFT JOIN scored s USING (risk_level)
+LEFT JOIN outcome o USING (shortage_group_key) GROUP BY l.risk_level
+"""
+
 REFERENCE_SQL = {
+    "listing_price_changes": LISTING_PRICE_CHANGES,
+    "recall_supply_gap": RECALL_SUPPLY_GAP,
+    "risk_score_backtest": RISK_SCORE_BACKTEST,
     "catalog_text": CATALOG_TEXT,
     "strength_forms": STRENGTH_FORMS,
     "supplier_labels": SUPPLIER_LABELS,

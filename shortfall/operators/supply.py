@@ -27,20 +27,17 @@ SUPPLY_COLUMNS = (
 
 EXPIRING_WITHIN_DAYS = 180
 
-# Names under which a master may carry the license's expiry date; the first one present is read.
-EXPIRY_COLUMNS = ("license_expiry_date", "expiry_date", "valid_until", "effective_until")
 
-
-def license_activity(lmaster: DataFrame, as_of: str | _dt.date, window_days: int = EXPIRING_WITHIN_DAYS) -> DataFrame:
+def license_activity(lmaster: DataFrame, as_of: str | _dt.date, window_days: int = EXPIRING_WITHIN_DAYS,
+                     expiry_column: str = "license_expiry_date") -> DataFrame:
     """Flag each master product's license as active and as expiring soon.
 
     ``lmaster`` is the linked master (it carries the linked license's raw
     expiry date). Active: a license, and no expiry or expiry on or after the
     as-of date. Expiring: a license expiring within ``[as_of, as_of + window]``.
-    A master without any of ``EXPIRY_COLUMNS`` has no expiry dates.
+    A master without ``expiry_column`` has no expiry dates.
     """
-    named = next((c for c in EXPIRY_COLUMNS if c in lmaster.columns), None)
-    expiry = slash_date(named) if named else F.lit(None).cast("date")
+    expiry = slash_date(expiry_column) if expiry_column in lmaster.columns else F.lit(None).cast("date")
     as_of_c = as_date(as_of)
     has_license = F.col("license_no").isNotNull()
     return lmaster.select(

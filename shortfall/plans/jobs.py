@@ -3,8 +3,8 @@ source tables, and returns the job's result as a DataFrame.
 
 These are the entry points a scheduler or the command line calls. Jobs that
 feed others (the master, the feature tables, the scores, quarantined records)
-overwrite a table of that name in the sources' work folder and return it as
-read back. The rest return a plan that runs as the caller acts on it, though
+write a new version of the table of that name in the sources' work folder and
+return it as read back; results of earlier runs stay readable. The rest return a plan that runs as the caller acts on it, though
 stages with several consumers are written while it is built.
 """
 
@@ -21,17 +21,20 @@ from shortfall.operators import clusters as C
 from shortfall.operators import demand as D
 from shortfall.operators import explore as X
 from shortfall.operators import history as H
+from shortfall.operators import listings as L
 from shortfall.operators import master as M
 from shortfall.operators import profiling as PR
 from shortfall.operators import recalls as R
 from shortfall.operators import sampling as SA
+from shortfall.operators import scenarios as SC
 from shortfall.operators import scoring as S
 from shortfall.operators import supply as P
 from shortfall.plans import refresh as RF
 from shortfall.plans.pipeline import Pipeline, Sources
-from shortfall.session import work_dir
+from shortfall.session import stage_table, work_dir
 from shortfall.sources import csvio as CSV
 from shortfall.sources import extracts as EX
+from shortfall.sources import landing as LA
 from shortfall.sources.raw import CLAIMS, EXTRACTS, ITEMS, LICENSES, RECALLS, read_source
 from shortfall.sources.tables import read_optional_table, read_table, write_table
 
@@ -324,6 +327,37 @@ def risk_score_history(spark: SparkSession, source_dir: str, quarters: int = 8)
     return H.score_history(p.linked_master, p.demand, p.matched_recalls, dates, p.cfg)
 
 
+# Listings and scenarios
+
+def listing_price_changes(spark: SparkSession, source_dir: str, before: str = "2025-06-30", now: str = DEFAULT_AS_OF) -> DataFrame:
+    """Which products of a group left or entered reimbursement between two days, and how prices moved."""
+    p = _p(spark, source_dir)
+    return L.price_changes(p.src.items, p.master.select("drug_code", "shortage_group_key"), before, now)
+
+
+def manufacturer_exit_scenario(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """What a manufacturer's exit would do to the groups that it supplies."""
+    p = _p(spark, source_dir, as_of)
+    return SC.manufacturer_exits(p.linked_master, p.components, p.demand, p.as_of, p.cfg)
+
+
+def recall_supply_gap(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """What the recalls of the last year take off the market, and what is left."""
+    p = _p(spark, source_dir, as_of)
+    return SC.recall_gaps(p.src.recalls, p.linked_master, p.linked_claims, p.latest_year, p.as_of)
+
+
+def risk_score_backtest(spark: SparkSession, source_dir: str, as_of: str = "2025-06-30") -> DataFrame:
+    """Score with what was known at a past date, and see which groups were recalled in the year after."""
+    src = Sources.load(spark, source_dir)
+    then = Pipeline(src.known_at(as_of), as_of=as_of)
+    return SC.recall_outcomes(then.scores, R.matched_events(src.recalls, then.master), as_of)
+
+
+def merged_strength_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SC.merged_strengths(_p(spark, source_dir).master)
+
+
 # Approximate aggregates
 
 def approx_group_manufacturers(spark: SparkSession, source_dir: str, lg_k: int = 14) -> DataFrame:
@@ -475,6 +509,27 @@ def extract_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return EX.extract_records(read_source(spark, source_dir, EXTRACTS))
 
 
+def scores_from_raw_files(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Risk scores straight from the raw extract files; those that no encoding
+    decodes go to the table ``quarantined_extracts``."""
+    extracts = read_source(spark, source_dir, EXTRACTS)
+    extract_decoding(spark, source_dir)
+    return Pipeline(Sources.land(extracts), as_of=as_of).scores
+
+
+def extract_source_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many records of the raw files match no row of their source table.
+
+    The table ``drifted_extracts`` names the files that hold such records.
+    """
+    extracts = read_source(spark, source_dir, EXTRACTS)
+    tables = {dataset: read_source(spark, source_dir, table) for dataset, table in EX.DATASET_TABLES.items()}
+    summaries = stage_table(EX.extract_decoding(extracts), "extract-summaries")
+    files = stage_table(LA.unmatched_records(extracts, summaries, tables), "extract-drift")
+    _saved(spark, source_dir, "drifted_extracts", files.where("unmatched_records > 0"))
+    return LA.drift(files, extracts)
+
+
 # Written stage tables
 
 def scoring_refresh_run(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

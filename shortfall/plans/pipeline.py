@@ -12,8 +12,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shortfall.config import DEFAULT_AS_OF, ScoringConfig
+from shortfall.functions.dates import as_date, notice_date
+from shortfall.functions.text import number
 from shortfall.operators import demand as D
 from shortfall.operators import explore as X
 from shortfall.operators import master as M
@@ -21,15 +24,19 @@ from shortfall.operators import recalls as R
 from shortfall.operators import scoring as S
 from shortfall.operators import supply as P
 from shortfall.session import stage_table
-from shortfall.sources.raw import CLAIMS, ITEMS, LICENSES, RECALLS, read_source
+from shortfall.sources import extracts as EX
+from shortfall.sources import landing as LA
+from shortfall.sources.raw import CLAIMS, ITEMS, LICENSES, RECALLS, read_source, source_columns
 
 
 @dataclass
 class Sources:
+    """The four raw tables. Without claims or recalls their component is unavailable to the scores."""
+
     items: DataFrame
     licenses: DataFrame
-    claims: DataFrame
-    recalls: DataFrame
+    claims: DataFrame | None
+    recalls: DataFrame | None
 
     @classmethod
     def load(cls, spark: SparkSession, source_dir: str) -> "Sources":
@@ -41,6 +48,28 @@ class Sources:
         )
 
 
+    @classmethod
+    def land(cls, extracts: DataFrame) -> "Sources":
+        """The tables that raw extract files hold (see :mod:`shortfall.sources.landing`)."""
+        summaries = stage_table(EX.extract_summaries(extracts), "extract-summaries")
+        found = {table: LA.land(extracts, summaries, dataset) for dataset, table in EX.DATASET_TABLES.items()}
+        schema = lambda table: ", ".join(f"{c} string" for c in source_columns(table)) + ", src_line bigint"
+        for table in (ITEMS, LICENSES):  # without items there are no groups, without licenses no links
+            if found[table] is None:
+                found[table] = extracts.sparkSession.createDataFrame([], schema(table))
+        return cls(found[ITEMS], found[LICENSES], found[CLAIMS], found[RECALLS])
+
+    def known_at(self, day: str | _dt.date) -> "Sources":
+        """What was known on a past day: recalls dated up to it, and claims of years that had ended. Items and licenses stay as they are."""
+        tomorrow = F.date_add(as_date(day), 1)
+        return Sources(
+            self.items,
+            self.licenses,
+            self.claims.where(number("claim_year").try_cast("int") + 1911 < F.year(tomorrow)),
+            self.recalls.where(notice_date("notice_date") < tomorrow),
+        )
+
+
 class Pipeline:
     """Stages of the scoring pipeline for one set of sources and one as-of date."""
 
@@ -127,7 +156,9 @@ class Pipeline:
     # scores
     @cached_property
     def components(self) -> DataFrame:
-        feats = S.assemble_features(self.master, self.supply, self.demand, self.recall, self.external)
+        demand = self.demand if self.src.claims is not None else None
+        recall = self.recall if self.src.recalls is not None else None
+        feats = S.assemble_features(self.master, self.supply, demand, recall, self.external)
         return S.component_scores(feats, self.cfg)
 
     @cached_property

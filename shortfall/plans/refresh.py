@@ -4,8 +4,8 @@ written as its own table, rerunnable after a stop at any point.
 Every stage reads its inputs back from the tables the previous stage wrote,
 which cuts the lineage (a lost executor recomputes from the last written
 table, not from the raw sources) and lets the master feed its four
-consumers without being rebuilt. Each table is overwritten whole; a table
-whose write did not commit has no ``_SUCCESS`` marker and is never read.
+consumers without being rebuilt. Each run adds a version of every table; one
+whose write did not commit is never read.
 """
 
 from __future__ import annotations

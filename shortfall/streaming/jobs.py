@@ -22,7 +22,7 @@ from shortfall.streaming.deltas import read_deltas, run_to_end
 RECALL_DELTA_SCHEMA = (
     "shortage_group_key string, c12 bigint, c24 bigint, severe boolean, latest date, any_high boolean"
 )
-CLAIM_DELTA_SCHEMA = "shortage_group_key string, claim_year int, drug_code string, qty decimal(38,12)"
+CLAIM_DELTA_SCHEMA = "shortage_group_key string, claim_year int, drug_code string, qty decimal(38,12), qty_large double"
 
 
 def recall_partials(master: DataFrame, as_of: str | _dt.date):
@@ -78,7 +78,7 @@ def claim_partials(master: DataFrame):
     """Per ``(group, year, code)`` quantity of one micro-batch of claims."""
 
     def partials(batch: DataFrame) -> DataFrame:
-        return D.linked_claims(batch, master).select("shortage_group_key", "claim_year", "drug_code", "qty")
+        return D.linked_claims(batch, master).select("shortage_group_key", "claim_year", "drug_code", "qty", "qty_large")
 
     return partials
 
@@ -87,10 +87,8 @@ def annual_demand_from_deltas(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Current claimed quantity and distinct codes per group and year."""
     per_code = read_deltas(spark, sink_dir, CLAIM_DELTA_SCHEMA).groupBy(
         "shortage_group_key", "claim_year", "drug_code"
-    ).agg(F.sum("qty").alias("qty"))
-    return per_code.groupBy("shortage_group_key", "claim_year").agg(
-        F.sum("qty").cast("double").alias("claim_qty"), F.count("*").alias("codes")
-    )
+    ).agg(F.sum("qty").alias("qty"), F.sum("qty_large").alias("qty_large"))
+    return D.annual_group_demand_table(per_code)
 
 
 def stream_annual_demand(spark: SparkSession, claims_stream: DataFrame, master: DataFrame,

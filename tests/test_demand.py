@@ -82,5 +82,5 @@ def test_claims_keep_their_quantities_and_bad_years_drop_alone(spark):
     got = {r["drug_code"]: r["claim_qty"] for r in D.claims_clean(table(spark, "benefit_claims", rows)).collect()}
     assert {k: v for k, v in got.items() if k != "D"} == {"C0": 0.12345678, "C1": 4e-7, "C2": 1e33, "C3": 0.0, "C4": 0.0}
     assert "D" not in got
-    sums = {r["drug_code"]: float(r["qty"]) for r in D.claims_typed(table(spark, "benefit_claims", rows)).collect()}
-    assert sums["C1"] == 4e-7 and sums["C2"] > 0
+    sums = {r["drug_code"]: r["q"] for r in D.claims_typed(table(spark, "benefit_claims", rows)).select("drug_code", D.quantity().alias("q")).collect()}
+    assert sums["C1"] == 4e-7 and sums["C2"] == 1e33

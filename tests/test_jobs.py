@@ -8,6 +8,7 @@ from shortfall.plans import jobs
 from shortfall.plans import refresh as RF
 from shortfall.session import content_tag
 from shortfall.sources.raw import HEADERS
+from shortfall.sources.tables import read_table
 
 # Made-up records for the tests, by English column name.
 RECORDS = {
@@ -71,7 +72,7 @@ def test_as_of_date_is_a_parameter(spark, csv_dir):
 
 def test_unreadable_dates_are_set_aside(spark, csv_dir):
     assert jobs.recall_events_clean(spark, csv_dir).count() == 2
-    aside = spark.read.parquet(RF.table_path(jobs.tables_dir(spark, csv_dir), "quarantined_recalls")).collect()
+    aside = read_table(spark, RF.table_path(jobs.tables_dir(spark, csv_dir), "quarantined_recalls")).collect()
     assert [(r["notice_no"], r["notice_date"]) for r in aside] == [("N2", "soon")]
 
 

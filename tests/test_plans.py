@@ -7,7 +7,7 @@ from shortfall.plans import refresh as RF
 from shortfall.plans.incremental import upsert_master
 from shortfall.plans.pipeline import Pipeline, Sources
 from shortfall.sources import csvio
-from shortfall.sources.tables import is_complete, read_optional_table
+from shortfall.sources.tables import is_complete, read_optional_table, read_table
 from tests.helpers import table
 
 
@@ -45,9 +45,9 @@ def test_refresh_rerun_is_identical(spark, data_dir, tmp_dir):
     src = Sources.load(spark, os.path.join(data_dir, "sf0.001"))
     out = os.path.join(tmp_dir, "refresh")
     first = {r["table_name"]: r["row_count"] for r in RF.refresh(src, out).collect()}
-    scores1 = spark.read.parquet(RF.table_path(out, "scores")).collect()
+    scores1 = read_table(spark, RF.table_path(out, "scores")).collect()
     second = {r["table_name"]: r["row_count"] for r in RF.refresh(src, out).collect()}
-    scores2 = spark.read.parquet(RF.table_path(out, "scores")).collect()
+    scores2 = read_table(spark, RF.table_path(out, "scores")).collect()
     assert first == second and set(first) == {"master", "supply", "demand", "recall", "scores"}
     assert sorted(map(tuple, scores1)) == sorted(map(tuple, scores2))
     direct = Pipeline(src).scores.collect()
