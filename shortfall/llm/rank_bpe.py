@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -19,6 +20,7 @@ from typing import NamedTuple
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -30,33 +32,32 @@ from shortfall.llm.wordids import WordIds, id_lists, packed
 from shortfall.llm.workers import map_batches
 
 BATCH_WORDS = 20_000
+REMEMBERED = 600_000
 
-# Equal pairs that overlap, as in "aaaa", are counted from the first of their run; every other one is contracted.
-# A word's last token has no partner, so no run crosses into the next word. The pairs of a run have one rank, and a
-# new token never goes into a merge that ranks before its own, so all pairs of the least rank can go in one step.
+# Pairs of the least rank that overlap, as in "aaaa", form a run; every other one of a run is contracted, from its
+# first on. ``gap`` counts from the last token that begins no such pair: a token with an odd gap begins a contraction,
+# one with an even gap ends it. All pairs of the least rank can go in one step, since a new token never goes into a
+# merge that ranks before its own. A word's last token has no partner, so no run crosses into the next word.
 MERGE = """
 WITH RECURSIVE token(word, pos, id) USING KEY (pos) AS (
     SELECT word, pos, id FROM letters
   UNION ALL
     (WITH near AS (
-        SELECT word, pos, id, row_number() OVER w AS n, lead(id) OVER w AS next_id, lead(word) OVER w AS next_word
+        SELECT word, pos, id, row_number() OVER w AS n, CASE WHEN lead(word) OVER w = word THEN lead(id) OVER w END AS next_id
         FROM token WHERE id IS NOT NULL WINDOW w AS (ORDER BY pos)),
-    ranked AS (
-        SELECT near.word, pos, near.id, n, made
-        FROM near LEFT JOIN merges ON near.id = first AND next_id = second AND near.word = next_word),
-    least AS (SELECT word, min(made) AS made FROM ranked GROUP BY word),
-    fitting AS (
-        SELECT word, pos, id, n, least.made AS best, coalesce(ranked.made = least.made, false) AS fits
-        FROM ranked JOIN least USING (word)),
-    chosen AS (
-        SELECT *, fits AND (n - coalesce(max(CASE WHEN NOT fits THEN n END) OVER (ORDER BY pos), 0)) % 2 = 1 AS joins
+    ranked AS (SELECT word, pos, id, n, made FROM near LEFT JOIN merges ON id = first AND next_id = second),
+    least AS (SELECT word, min(made) AS best FROM ranked GROUP BY word),
+    fitting AS (SELECT word, pos, id, n, best, made = best AS fits FROM ranked JOIN least USING (word)),
+    runs AS (
+        SELECT *, n - coalesce(max(CASE WHEN fits THEN NULL ELSE n END)
+                               OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS gap
         FROM fitting)
-    SELECT word, pos, CASE WHEN joins THEN best WHEN lag(joins) OVER (ORDER BY pos) THEN NULL ELSE id END
-    FROM chosen QUALIFY best IS NOT NULL))
+    SELECT word, pos, CASE WHEN gap % 2 = 0 THEN NULL WHEN fits THEN best ELSE id END
+    FROM runs WHERE best IS NOT NULL))
 SELECT pos, id FROM token WHERE id IS NOT NULL ORDER BY pos
 """
 
-GATHER = "SELECT run, list(bytes ORDER BY pos) FROM tokens JOIN pieces USING (id) GROUP BY run"
+GATHER = "SELECT row, list(bytes ORDER BY pos) AS pieces FROM tokens JOIN pieces USING (id) GROUP BY row ORDER BY row"
 
 
 @lru_cache(maxsize=1)
@@ -72,11 +73,17 @@ def stand_ins() -> dict[int, str]:
     return out
 
 
-def split(text: str, unlike: dict[int, str], unlike_letters: frozenset[str]) -> list[str]:
-    """The words of a text; ``unlike`` is what ``stand_ins`` tells, and ``unlike_letters`` are its characters."""
-    if text.isascii() or unlike_letters.isdisjoint(text):
-        return PIECES.findall(text)
-    return [text[m.start() : m.end()] for m in PIECES.finditer(text.translate(unlike))]
+class Splitter:
+    """Cuts texts into words; ``unlike`` is what ``stand_ins`` tells."""
+
+    def __init__(self, unlike: dict[int, str]) -> None:
+        self.unlike, self.letters = unlike, frozenset(map(chr, unlike))
+        self.suspect = re.compile(f"[{chr(min(unlike, default=0x10FFFF))}-\U0010FFFF]")
+
+    def __call__(self, text: str) -> list[str]:
+        if text.isascii() or not self.suspect.search(text) or self.letters.isdisjoint(text):
+            return PIECES.findall(text)
+        return [text[m.start() : m.end()] for m in PIECES.finditer(text.translate(self.unlike))]
 
 
 class Ranks(NamedTuple):
@@ -112,6 +119,16 @@ def read_ranks(path: str) -> Ranks:
     return Ranks(pieces, np.array(merges, np.int32).reshape(-1, 3), whole)
 
 
+class Remembered(WordIds):
+    """Forgets the words met last when there are too many, as frequent ones are met early."""
+
+    def texts(self, texts: list[list]) -> list[bytes]:
+        if len(self.known) > self.limit:
+            for word in list(self.known)[self.limit // 2 :]:
+                del self.known[word]
+        return super().texts(texts)
+
+
 class Coder:
     """Encodes and decodes in one worker process, with the vocabulary as tables of its own database in memory."""
 
@@ -124,12 +141,10 @@ class Coder:
         inside = np.ones(len(joined), bool)
         inside[np.cumsum([0, *map(len, ranks.pieces)])[:-1]] = False
         self.meet[(joined[:-1] << 8 | joined[1:])[inside[1:]]] = True
-        self.starts_word = np.zeros(max(ranks.pieces.values()) + 1, bool)
-        self.starts_word[[rank for token, rank in ranks.pieces.items() if token.startswith(b" ")]] = True
         self.db = duckdb.connect(config={"threads": 1})
         self._table("merges", dict(zip(("first", "second", "made"), ranks.merges.T)))
         self._table("pieces", {"id": np.array(list(ranks.pieces.values()), np.int32), "bytes": pa.array(list(ranks.pieces), pa.binary())})
-        self.encoded, self.decoded = WordIds(self.merge), WordIds(self.gather)
+        self.encoded = Remembered(self.merge, REMEMBERED)
 
     def _table(self, name: str, columns: dict) -> None:
         self.db.register("given", pa.table(columns))
@@ -145,29 +160,29 @@ class Coder:
             data = np.frombuffer(b"".join(batch), np.uint8)
             first = np.ones(len(data), bool)
             first[1:] = (owner[1:] != owner[:-1]) | ~self.meet[data[:-1].astype(np.int64) << 8 | data[1:]]
-            self.db.register("letters", pa.table({"word": np.cumsum(first), "pos": np.arange(len(data)), "id": self.letter[data]}))
+            self.db.register("letters", pa.table({"word": np.cumsum(first, dtype=np.int32), "pos": np.arange(len(data), dtype=np.int32), "id": self.letter[data]}))
             found = self.db.execute(MERGE).fetchnumpy()
             ids = packed(np.asarray(found["id"]), np.bincount(owner[found["pos"]], minlength=len(batch)))
             out += [np.array([self.whole[w]], "<i4").tobytes() if w in self.whole else i for w, i in zip(batch, ids)] if self.whole else ids
         return out
 
-    def gather(self, runs: list[bytes]) -> list[bytes]:
-        """Bytes of each run of packed ids."""
-        out: list[bytes] = []
-        for a in range(0, len(runs), BATCH_WORDS):
-            batch = runs[a : a + BATCH_WORDS]
-            ids = np.frombuffer(b"".join(batch), "<i4")
-            self.db.register("tokens", pa.table({"run": np.repeat(np.arange(len(batch)), [len(r) // 4 for r in batch]), "pos": np.arange(len(ids)), "id": ids}))
-            found = dict(self.db.execute(GATHER).fetchall())
-            out += [b"".join(found.get(i, ())) for i in range(len(batch))]
-        return out
-
-    def runs(self, ids: np.ndarray) -> list[bytes]:
-        """Cut ids before each token that begins with a space; such runs come again and again."""
-        data = ids.astype("<i4").tobytes()
-        known = (ids >= 0) & (ids < len(self.starts_word))
-        cuts = (4 * np.flatnonzero(known & self.starts_word[np.where(known, ids, 0)])).tolist()
-        return [data[a:b] for a, b in zip([0, *cuts], [*cuts, len(data)]) if a < b]
+    def gather(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each row of ids stands for."""
+        size = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        flat = ids.flatten()
+        self.db.register("tokens", pa.table({"row": np.repeat(np.arange(len(ids), dtype=np.int32), size), "pos": np.arange(len(flat), dtype=np.int32), "id": flat}))
+        found = self.db.sql(GATHER).to_arrow_table().combine_chunks()
+        if not found.num_rows:
+            return pa.array([b""] * len(ids), pa.binary())
+        # a row's pieces lie side by side, so they are its text already
+        lists = found.column("pieces").chunk(0)
+        pieces = lists.values.cast(pa.large_binary())
+        _, edges, data = pieces.buffers()
+        edges = np.frombuffer(edges, np.int64, len(pieces) + 1, 8 * pieces.offset)[lists.offsets.to_numpy()]
+        length = np.zeros(len(ids) + 1, np.int64)
+        length[found.column("row").to_numpy() + 1] = np.diff(edges)
+        ends = pa.py_buffer(edges[0] + np.cumsum(length))
+        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, ends, data]).cast(pa.binary())
 
 
 _coders: dict[str, Coder] = {}
@@ -187,9 +202,9 @@ def encode(df: DataFrame, rank_file: str) -> DataFrame:
     ranks, unlike = read_ranks(rank_file), stand_ins()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, letters = _coder(rank_file, ranks), frozenset(map(chr, unlike))
+        coder, split = _coder(rank_file, ranks), Splitter(unlike)
         for part in slices(batches):
-            ids = coder.encoded.texts([split(t or "", unlike, letters) for t in part.column("text").to_pylist()])
+            ids = coder.encoded.texts([split(t or "") for t in part.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), id_lists(ids)], ["doc_id", "ids"])
 
     return df.select("doc_id", "text").transform(map_batches, run, f"doc_id {dict(df.dtypes)['doc_id']}, ids array<int>")
@@ -208,9 +223,7 @@ def decode(df: DataFrame, rank_file: str) -> DataFrame:
         for batch in batches:
             for a in range(0, batch.num_rows, 256):
                 rows = batch.slice(a, 256)
-                lists = rows.column("ids")
-                texts = coder.decoded.texts([coder.runs(ids.values.to_numpy(zero_copy_only=False)) if ids.is_valid else [] for ids in lists])
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), lists, pa.array(texts, pa.binary())], ["doc_id", "ids", "data"])
+                yield pa.RecordBatch.from_arrays([*rows.columns, coder.gather(rows.column("ids"))], ["doc_id", "ids", "data"])
 
     return df.select("doc_id", "ids").transform(map_batches, run, f"doc_id {dict(df.dtypes)['doc_id']}, ids array<int>, data binary")
 
