@@ -39,6 +39,21 @@ def roc_day(value: str | _dt.date) -> int:
     return (day.year - 1911) * 10_000 + day.month * 100 + day.day
 
 
+def last_roc_day(n: Column) -> Column:
+    """The last calendar day whose ROC number is at most ``n``, which needn't be a date itself. Years end at 8911."""
+    # least and greatest would take a missing number for the bound
+    n = F.when(n.isNotNull(), F.greatest(F.least(F.floor(n), F.lit(70_001_231)), F.lit(0))).cast("int")
+    month, day = F.floor(n % 10_000 / 100).cast("int"), n % 100
+    first = F.make_date(F.floor(n / 10_000).cast("int") + 1911, F.greatest(F.least(month, F.lit(12)), F.lit(1)), F.lit(1))
+    days = F.when(month > 12, 31).when(month < 1, 0).otherwise(F.least(day, F.dayofmonth(F.last_day(first))))
+    return F.date_add(first, days - 1)
+
+
+def first_roc_day(n: Column) -> Column:
+    """The first calendar day whose ROC number is at least ``n``."""
+    return F.date_add(last_roc_day(F.ceil(n) - 1), 1)
+
+
 def as_date(value: str | _dt.date) -> Column:
     """A literal date column from ``YYYY-MM-DD`` text or a ``date``."""
     if isinstance(value, _dt.date):

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortfall.functions.dates import roc_day
+from shortfall.functions.dates import first_roc_day, last_roc_day, roc_day
 from shortfall.functions.text import number
+from shortfall.operators.demand import quantity
 from shortfall.sources.raw import require_columns
 
 
@@ -56,3 +57,62 @@ def price_changes(items: DataFrame, groups: DataFrame, before: str | _dt.date, n
         F.count_if(new < old).alias("price_cuts"),
         F.avg(F.when(old > 0, (new - old) / old)).alias("mean_price_change"),
     )
+
+
+def listed_periods(items: DataFrame) -> DataFrame:
+    """``drug_code, src_line, valid_from, start, end, price`` for every record with
+    readable bounds that holds a day; ``start`` and ``end`` are dates, ``valid_from`` is the number as given."""
+    require_columns(items, ("drug_code", "src_line", "valid_from", "valid_to", "price"), "items")
+    start, end = first_roc_day(number("valid_from")), last_roc_day(number("valid_to"))
+    return items.select("drug_code", "src_line", number("valid_from").alias("valid_from"), start.alias("start"), end.alias("end"), number("price").alias("price")).where("start <= end")
+
+
+def unlisted_gaps(items: DataFrame, groups: DataFrame) -> DataFrame:
+    """Runs of days on which no code of a group is listed, though some were before and after.
+
+    Of the periods that start on one day only the longest matters, so a group has
+    at most one row per calendar day, however many products it holds.
+    """
+    periods = groups.join(listed_periods(items), "drug_code").groupBy("shortage_group_key", "start").agg(F.max("end").alias("end"))
+    before = Window.partitionBy("shortage_group_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = periods.withColumn("gap_start", F.date_add(F.max("end").over(before), 1)).where("start > gap_start")
+    return gaps.select(
+        "shortage_group_key", "gap_start", F.date_sub("start", 1).alias("gap_end"), F.datediff("start", "gap_start").cast("long").alias("days")
+    )
+
+
+def yearly_prices(items: DataFrame, last_year: int) -> DataFrame:
+    """``drug_code, year, price``: the mean of a code's daily prices over the days of each year on which it has one.
+
+    A code's days are cut where any of its records begins or ends; within such a
+    stretch one record gives the price, as in :func:`prices_at`. Equal periods are
+    merged first, so repeated records add nothing.
+    """
+    period = F.struct("valid_from", (-F.col("src_line")).alias("line"), "start", "end", "price")
+    merged = listed_periods(items).groupBy("drug_code", "start", "end").agg(F.max(period).alias("p"))
+    codes = merged.groupBy("drug_code").agg(F.collect_list("p").alias("periods"))
+    edges = F.array_sort(F.array_distinct(F.flatten(F.transform("periods", lambda p: F.array(p.start, F.date_add(p.end, 1))))))
+    stretches = codes.withColumn("edges", edges).select("drug_code", "periods", "edges", F.posexplode("edges").alias("i", "from_day")).select(
+        "drug_code", "from_day", F.try_element_at("edges", F.col("i") + 2).alias("next_day"),
+        F.array_max(F.filter("periods", lambda p: (p.start <= F.col("from_day")) & (p.end >= F.col("from_day")))).price.alias("price"),
+    ).where(F.col("price").isNotNull() & (F.year("from_day") <= last_year))
+    years = F.sequence(F.year("from_day"), F.least(F.year(F.date_sub("next_day", 1)), F.lit(last_year)))
+    days = F.datediff(F.least("next_day", F.make_date(F.col("year") + 1, F.lit(1), F.lit(1))), F.greatest("from_day", F.make_date("year", F.lit(1), F.lit(1))))
+    return (
+        stretches.withColumn("year", F.explode(years))
+        .withColumn("days", days)
+        .groupBy("drug_code", "year")
+        .agg((F.sum(F.col("price") * F.col("days")) / F.sum("days")).alias("price"))
+    )
+
+
+def annual_spend(items: DataFrame, linked_claims: DataFrame) -> DataFrame:
+    """Claimed quantity, what it cost at the year's mean prices, and the quantity without a price, per group and claim year."""
+    last = linked_claims.agg(F.max("claim_year")).first()[0]
+    prices = yearly_prices(items, (last or 0) + 1911).select("drug_code", (F.col("year") - 1911).alias("claim_year"), "price")
+    qty = quantity()
+    return linked_claims.join(prices, ["drug_code", "claim_year"], "left").groupBy("shortage_group_key", "claim_year").agg(
+        F.sum(qty).alias("claim_qty"),
+        F.sum(F.coalesce(qty * F.col("price"), F.lit(0.0))).alias("spend"),
+        F.sum(F.when(F.col("price").isNull(), qty).otherwise(0.0)).alias("unpriced_qty"),
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shortfall.functions import text as T
+from shortfall.functions.scans import first_values, number_filter, numbers_within
 from shortfall.session import stage_table
 from shortfall.sources.raw import HEADERS
 
@@ -73,24 +74,21 @@ def profile_missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def first_distinct_values(long: DataFrame, limit: int = SAMPLE_VALUE_LIMIT) -> DataFrame:
+def first_distinct_values(df: DataFrame, table: str, limit: int = SAMPLE_VALUE_LIMIT) -> DataFrame:
     """The first ``limit`` distinct non-null values of each column, by the
-    smallest ``src_line`` each value first appears at."""
-    firsts = (
-        long.where(F.col("value").isNotNull())
-        .groupBy("table_name", "column_name", "value")
-        .agg(F.min("src_line").alias("first_line"))
-    )
-    w = Window.partitionBy("table_name", "column_name").orderBy("first_line", "value")
+    smallest ``src_line`` each value first appears at. Each task sends that many
+    values a column, not all distinct cells."""
+    firsts = first_values(df, source_cols(df), limit).groupBy("column_name", "value").agg(F.min("first_line").alias("first_line"))
+    w = Window.partitionBy("column_name").orderBy("first_line", "value")
     return (
-        firsts.withColumn("ordinal", F.row_number().over(w))
+        firsts.withColumn("ordinal", F.row_number().over(w).cast("int"))
         .where(F.col("ordinal") <= limit)
-        .select("table_name", "column_name", F.col("ordinal").cast("int").alias("ordinal"), "value")
+        .select(F.lit(table).alias("table_name"), "column_name", "ordinal", "value")
     )
 
 
 def profile_sample_values(tables: Mapping[str, DataFrame], limit: int = SAMPLE_VALUE_LIMIT) -> DataFrame:
-    return first_distinct_values(_union([long_values(df, name) for name, df in tables.items()]), limit)
+    return _union([first_distinct_values(df, name, limit) for name, df in tables.items()])
 
 
 def _column_catalog(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -247,35 +245,17 @@ def rows_mentioning_ids(table: DataFrame, ids: DataFrame, id_lengths: Sequence[i
     """Rows in which any source column contains any id (or the id without
     leading zeros) as a substring, with the number of distinct ids found.
 
-    An all-digit id can only occur inside a maximal run of ASCII digits, so
-    each row offers its digit runs' substrings of the id lengths, and an
-    equi-join replaces the all-pairs ``contains`` test. ``id_lengths`` are the
-    distinct lengths of the id variants (a handful of small numbers).
+    The scan looks at every digit string of an id's length and drops, by a small
+    filter made from the ids, nearly all that are none. An equi-join settles the
+    rest, so what is shuffled grows with the hits, not with the text.
+    ``id_lengths`` are the distinct lengths of the id variants (a handful of
+    small numbers).
     """
     if not id_lengths:
         return table.sparkSession.createDataFrame([], "src_line bigint, matched_ids bigint")
-    cols = source_cols(table)
-    runs = F.flatten(F.array(*[F.coalesce(F.regexp_extract_all(F.col(c).cast("string"), F.lit(r"[0-9]+"), 0),
-                                           F.array().cast("array<string>")) for c in cols]))
-    pieces = [F.flatten(F.transform("runs", _substrings(n))) for n in sorted(set(id_lengths))]
-    subs = table.select("src_line", F.array_distinct(runs).alias("runs")).select(
-        "src_line", F.explode(F.array_distinct(F.flatten(F.array(*pieces)))).alias("variant")
-    )
-    return (
-        subs.join(id_variants(ids), "variant")
-        .groupBy("src_line")
-        .agg(F.count_distinct("license_id").alias("matched_ids"))
-    )
-
-
-def _substrings(n: int):
-    """All substrings of length ``n`` of a run, as a function of the run."""
-
-    def cut(run):
-        starts = F.when(F.length(run) >= n, F.sequence(F.lit(1), F.length(run) - n + 1)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.substring(run, i, n))
-
-    return cut
+    variants = id_variants(ids)
+    found = numbers_within(table, source_cols(table), id_lengths, number_filter(variants.select("variant")))
+    return found.distinct().join(variants, "variant").groupBy("src_line").agg(F.count_distinct("license_id").alias("matched_ids"))
 
 
 def variant_lengths(ids: DataFrame) -> list[int]:

@@ -839,19 +839,45 @@ FROM per_code GROUP BY shortage_group_key
 """
 
 
-EXTERNAL_SIGNAL_SCORES = f"""
+def _signal(x: str) -> str:
+    return f"(CASE WHEN isfinite({_num(x)}) THEN least(greatest({_num(x)}, 0.0), 100.0) END)"
+
+
+_SIGNALS_CTE = f"""
+{_SCORES_CTE},
+feed AS (SELECT f.shortage_group_key, {_signal('global_shortage_score')} AS g, {_signal('price_or_exit_score')} AS p
+         FROM (SELECT shortage_group_key, min(drug_code) AS drug_code FROM master GROUP BY shortage_group_key) f
+         LEFT JOIN external_signals USING (drug_code)),
+blended AS (SELECT c.*, coalesce(g, 0.0) AS global_shortage_score, coalesce(p, 0.0) AS price_or_exit_score,
+                   (35.0 * supply_score + CASE WHEN demand_available THEN 25.0 * demand_score ELSE 0.0 END + 20.0 * recall_score
+                    + 10.0 * coalesce(g, 0.0) + 10.0 * coalesce(p, 0.0))
+                   / (55.0 + CASE WHEN demand_available THEN 25.0 ELSE 0.0 END + CASE WHEN g IS NULL THEN 0.0 ELSE 10.0 END
+                      + CASE WHEN p IS NULL THEN 0.0 ELSE 10.0 END) AS total_risk_score
+            FROM comp c JOIN feed USING (shortage_group_key))
+"""
+
+EXTERNAL_SIGNAL_IMPACT = f"""
+WITH {_SIGNALS_CTE}
+SELECT shortage_group_key, b.global_shortage_score, b.price_or_exit_score, s.total_risk_score AS total_before,
+       b.total_risk_score AS total_after, s.risk_level AS level_before,
+       CASE WHEN b.total_risk_score >= 70 THEN 'High' WHEN b.total_risk_score >= 40 THEN 'Medium' ELSE 'Low' END AS level_after
+FROM blended b JOIN scored s USING (shortage_group_key)
+"""
+
+HIGH_RISK_ALTERNATIVES = f"""
 WITH {_SCORES_CTE},
-exit_sig AS (SELECT m.shortage_group_key,
-                    100.0 * avg(CASE WHEN coalesce(c.vt < 9991231, false) THEN 1.0 ELSE 0.0 END) AS p
-             FROM master m JOIN cur c USING (drug_code) GROUP BY m.shortage_group_key),
-ext AS (SELECT c.*, {_clamp('e.p')} AS price_or_exit_score, e.p IS NOT NULL AS price_available
-        FROM comp c LEFT JOIN exit_sig e USING (shortage_group_key)),
-blended AS (SELECT *,
-               {_clamp('(35.0 * supply_score + CASE WHEN demand_available THEN 25.0 * demand_score ELSE 0.0 END'
-                       ' + 20.0 * recall_score + CASE WHEN price_available THEN 10.0 * price_or_exit_score ELSE 0.0 END)'
-                       ' / (55.0 + CASE WHEN demand_available THEN 25.0 ELSE 0.0 END'
-                       ' + CASE WHEN price_available THEN 10.0 ELSE 0.0 END)')} AS total_risk_score
-        FROM ext),
+grp AS (SELECT s.shortage_group_key, a.atc_code, s.total_risk_score, s.risk_level, u.active_license_count, coalesce(CAST(t.total AS DOUBLE), 0) AS qty
+        FROM scored s JOIN (SELECT shortage_group_key, arg_min_null(atc_code, drug_code) AS atc_code FROM master GROUP BY shortage_group_key) a
+          USING (shortage_group_key) LEFT JOIN supply u USING (shortage_group_key) LEFT JOIN tot t USING (shortage_group_key))
+SELECT h.shortage_group_key, h.atc_code, h.total_risk_score, h.qty AS demand_qty, count(o.shortage_group_key) AS alternatives,
+       coalesce(sum(o.qty), 0) AS alternative_qty, CASE WHEN sum(o.qty) <> 0 THEN h.qty / sum(o.qty) END AS extra_load
+FROM grp h LEFT JOIN grp o ON o.atc_code = h.atc_code AND o.shortage_group_key <> h.shortage_group_key
+                           AND o.risk_level <> 'High' AND o.active_license_count >= 1
+WHERE h.risk_level = 'High' GROUP BY h.shortage_group_key, h.atc_code, h.total_risk_score, h.qty
+"""
+
+EXTERNAL_SIGNAL_SCORES = f"""
+WITH {_SIGNALS_CTE},
 phrased AS (
   SELECT *, concat_ws(', ',
            CASE WHEN supply_score >= 70 THEN 'high supply fragility'
@@ -859,9 +885,10 @@ phrased AS (
            CASE WHEN demand_score >= 70 THEN 'high demand pressure'
                 WHEN demand_score >= 40 THEN 'moderate demand pressure' END,
            CASE WHEN recall_score >= 70 THEN 'strong recall signal' WHEN recall_score > 0 THEN 'some recall signal' END,
+           CASE WHEN global_shortage_score > 0 THEN 'global shortage signal' END,
            CASE WHEN price_or_exit_score > 0 THEN 'price or market-exit signal' END) AS phrases
   FROM blended)
-SELECT shortage_group_key, supply_score, demand_score, recall_score, 0.0 AS global_shortage_score,
+SELECT shortage_group_key, supply_score, demand_score, recall_score, global_shortage_score,
        price_or_exit_score, total_risk_score,
        CASE WHEN total_risk_score >= 70 THEN 'High' WHEN total_risk_score >= 40 THEN 'Medium' ELSE 'Low' END
          AS risk_level,
@@ -879,7 +906,7 @@ code AS (SELECT shortage_group_key, b.drug_code IS NOT NULL AS was, n.drug_code
          FROM master m LEFT JOIN (SELECT * FROM chosen WHERE name = 'before') b USING (drug_code)
                        LEFT JOIN (SELECT * FROM chosen WHERE name = 'now') n USING (drug_code))
 SELECT shortage_group_key, count_if(was) AS listed_before, count_if(is_now) AS listed_now, count_if(was AND NOT is_now) AS exited_codes,
-       count_if(is_now AND NOT was) AS entered_codes, count_if(was AND is_now AND p1 < p0) AS price_cuts,
+       count_if(is_now AND NOT was) AS entered_codes, count(*) FILTER (WHERE was AND is_now AND p1 < p0) AS price_cuts,
        avg((p1 - p0) / p0) FILTER (WHERE was AND is_now AND p0 > 0) AS mean_price_change
 FROM code GROUP BY shortage_group_key
 """
@@ -904,6 +931,31 @@ SELECT shortage_group_key, count_if(is_hit) AS hit_codes, sum(CASE WHEN is_hit T
 FROM code GROUP BY shortage_group_key HAVING count_if(is_hit) > 0
 """
 
+# Every calendar day of the reimbursement periods, with the codes listed on it and their prices.
+_DAYS_CTE = f"""
+{_MASTER_CTE},
+day AS (SELECT CAST(d AS DATE) AS d, (year(d) - 1911) * 10000 + month(d) * 100 + day(d) AS n
+        FROM range(DATE '2005-01-01', DATE '2050-01-01', INTERVAL 1 DAY) r(d)),
+listed AS (SELECT DISTINCT ON (drug_code, n) drug_code, d, n, {_num('price')} AS price
+           FROM ver JOIN day ON vf <= n AND vt >= n ORDER BY drug_code, n, vf DESC, src_line)
+"""
+
+REIMBURSEMENT_GAPS = f"""
+WITH {_DAYS_CTE},
+seen AS (SELECT DISTINCT shortage_group_key, d FROM listed JOIN master USING (drug_code)),
+step AS (SELECT shortage_group_key, d, lag(d) OVER (PARTITION BY shortage_group_key ORDER BY d) AS p FROM seen)
+SELECT shortage_group_key, p + 1 AS gap_start, d - 1 AS gap_end, d - p - 1 AS days FROM step WHERE d - p > 1
+"""
+
+ANNUAL_SPEND = f"""
+WITH {_DAYS_CTE},
+{_CLAIMS_CTE},
+priced AS (SELECT drug_code, year(d) - 1911 AS claim_year, avg(price) AS price FROM listed WHERE price IS NOT NULL GROUP BY ALL)
+SELECT shortage_group_key, claim_year, CAST(sum(qty) AS DOUBLE) AS claim_qty, sum(coalesce(CAST(qty AS DOUBLE) * price, 0)) AS spend,
+       sum(CASE WHEN price IS NULL THEN CAST(qty AS DOUBLE) ELSE 0 END) AS unpriced_qty
+FROM claims JOIN master USING (drug_code) LEFT JOIN priced USING (drug_code, claim_year) GROUP BY ALL
+"""
+
 # Tables cut to what was known a year before; what followed is read from the whole tables.
 RISK_SCORE_BACKTEST = f"""
 WITH benefit_claims AS (SELECT * FROM main.benefit_claims WHERE {_num('claim_year')} < 114),
@@ -919,6 +971,10 @@ LEFT JOIN outcome o USING (shortage_group_key) GROUP BY l.risk_level
 """
 
 REFERENCE_SQL = {
+    "reimbursement_gaps": REIMBURSEMENT_GAPS,
+    "annual_spend": ANNUAL_SPEND,
+    "external_signal_impact": EXTERNAL_SIGNAL_IMPACT,
+    "high_risk_alternatives": HIGH_RISK_ALTERNATIVES,
     "listing_price_changes": LISTING_PRICE_CHANGES,
     "recall_supply_gap": RECALL_SUPPLY_GAP,
     "risk_score_backtest": RISK_SCORE_BACKTEST,

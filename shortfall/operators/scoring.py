@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.config import HIGH_AT, MEDIUM_AT, ScoringConfig
+from shortfall.functions.text import number
 from shortfall.operators.demand import DEMAND_COLUMNS
 from shortfall.operators.recalls import RECALL_COLUMNS
 from shortfall.operators.supply import SUPPLY_COLUMNS
@@ -235,20 +236,52 @@ def risk_scores(
     return scores_from_components(comps, cfg.weights)
 
 
-def market_exit_signal(items: DataFrame, master: DataFrame) -> DataFrame:
-    """An exit signal per group from the reimbursement listings themselves:
-    100 times the share of the group's drug codes whose current listing has
-    an end date (anything but the open-ended ``9991231``)."""
-    from shortfall.operators.master import current_versions
-    from shortfall.functions.text import number
+def feed_signals(feed: DataFrame, master: DataFrame) -> DataFrame:
+    """An outside feed's scores per shortage group, null where it has none.
 
-    ended = current_versions(items).select(
-        "drug_code", F.coalesce(number("valid_to") < 9991231, F.lit(False)).alias("ended")
+    A group takes both scores from the feed's row for its smallest drug code; the
+    group's other codes don't stand in for it. Scores are limited to 0-100, and
+    text that is no finite number is no score.
+    """
+    def score(c: str) -> Column:
+        n = number(c)
+        return F.when(F.abs(n) < float("inf"), clamp(n)).alias(c)
+
+    first = master.groupBy("shortage_group_key").agg(F.min("drug_code").alias("drug_code"))
+    rows = feed.select("drug_code", *map(score, EXTERNAL_COLUMNS))
+    return first.join(rows, "drug_code", "left").select("shortage_group_key", *EXTERNAL_COLUMNS)
+
+
+def signal_impact(components: DataFrame, weights: dict) -> DataFrame:
+    """Each group's total and level without and with the outside scores that ``components`` hold."""
+    own = {k: w for k, w in weights.items() if k not in EXTERNAL_COLUMNS}
+    totals = components.withColumn("total_before", weighted_total(own)).withColumn("total_after", weighted_total(weights))
+    return totals.select(
+        "shortage_group_key", *EXTERNAL_COLUMNS, "total_before", "total_after",
+        risk_level(F.col("total_before")).alias("level_before"), risk_level(F.col("total_after")).alias("level_after"),
+    )
+
+
+def safer_alternatives(scores: DataFrame, master: DataFrame, supply: DataFrame, demand: DataFrame) -> DataFrame:
+    """For each group of high risk, the groups of the same substance that are not, still have an active license, and could take over.
+
+    Groups are compared by the ATC code of their smallest drug code. Alternatives
+    are added up per code before they meet the groups, so no pairs are formed.
+    """
+    attributes = master.groupBy("shortage_group_key").agg(F.min_by("atc_code", "drug_code").alias("atc_code"))
+    groups = (
+        scores.select("shortage_group_key", "total_risk_score", "risk_level")
+        .join(attributes, "shortage_group_key")
+        .join(supply.select("shortage_group_key", "active_license_count"), "shortage_group_key", "left")
+        .join(demand.select("shortage_group_key", F.col("total_claim_qty_latest_year").alias("demand_qty")), "shortage_group_key", "left")
+        .withColumn("demand_qty", F.coalesce("demand_qty", F.lit(0.0)))
+    )
+    safer = groups.where("risk_level <> 'High' and active_license_count >= 1").groupBy("atc_code").agg(
+        F.count("*").alias("alternatives"), F.sum("demand_qty").alias("alternative_qty")
     )
-    return (
-        master.select("drug_code", "shortage_group_key")
-        .join(ended, "drug_code")
-        .groupBy("shortage_group_key")
-        .agg((100.0 * F.avg(F.col("ended").cast("double"))).alias("price_or_exit_score"))
-        .withColumn("global_shortage_score", F.lit(None).cast("double"))
+    return groups.where("risk_level = 'High'").join(safer, "atc_code", "left").select(
+        "shortage_group_key", "atc_code", "total_risk_score", "demand_qty",
+        F.coalesce("alternatives", F.lit(0)).alias("alternatives"),
+        F.coalesce("alternative_qty", F.lit(0.0)).alias("alternative_qty"),
+        F.try_divide("demand_qty", "alternative_qty").alias("extra_load"),
     )

@@ -6,17 +6,16 @@ The master is a pure function of two small states:
   merges associatively: the best of old and new is the best of all), and
 * the winning license of each five-digit key (an arg-min on ``src_line``).
 
-A batch merges its own records into both states, then rewrites only the
-master rows that may change: codes with new item records, and codes linked
-to a key that received new license records. Everything else is carried
-over by an anti-join. Each batch commits its three state tables under its
-own number; a restart resumes after the last batch whose master committed,
-so no batch is applied twice or lost.
+All three are tables in buckets. A batch merges its records into the buckets
+of both states that they fall into, and builds anew only the master's buckets
+that may change: those with new item records, and those with codes linked to a
+key that received new license records. All other files stay as they are. A
+batch becomes visible with its manifest, and a restart resumes after the last
+one committed, so no batch is applied twice or lost.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,26 +23,7 @@ from pyspark.sql import functions as F
 
 from shortfall.functions import text as T
 from shortfall.operators import master as M
-from shortfall.sources.tables import is_complete, read_table, write_table
-
-
-def _batch_dir(state_dir: str, n: int) -> str:
-    return f"{state_dir.rstrip('/')}/batch={n:06d}"
-
-
-def committed_batches(spark: SparkSession, state_dir: str) -> list[int]:
-    """Numbers of the batches whose master table committed."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        m = re.fullmatch(r"batch=(\d+)", st.getPath().getName())
-        if m and is_complete(spark, st.getPath().toString() + "/master"):
-            out.append(int(m.group(1)))
-    return sorted(out)
+from shortfall.sources.buckets import BucketedTables
 
 
 def _merge_versions(prev: DataFrame | None, new_items: DataFrame) -> DataFrame:
@@ -72,51 +52,36 @@ def _merge_winners(prev: DataFrame | None, new_licenses: DataFrame) -> DataFrame
     )
 
 
-def apply_batch(spark: SparkSession, state_dir: str, n: int, new_items: DataFrame, new_licenses: DataFrame,
-                prev: int | None) -> DataFrame:
-    """Merge one batch into the state committed by batch ``prev`` (or start
-    from nothing) and commit the new state as batch ``n``."""
-    prev_dir = _batch_dir(state_dir, prev) if prev is not None else None
-    prev_versions = read_table(spark, prev_dir + "/versions") if prev_dir else None
-    prev_winners = read_table(spark, prev_dir + "/winners") if prev_dir else None
-    prev_master = read_table(spark, prev_dir + "/master") if prev_dir else None
-
-    out = _batch_dir(state_dir, n)
-    write_table(_merge_versions(prev_versions, new_items), out + "/versions")
-    write_table(_merge_winners(prev_winners, new_licenses), out + "/winners")
-    versions = read_table(spark, out + "/versions")
-    winners = read_table(spark, out + "/winners")
-
-    if prev_master is None:
-        master = M.master_from_links(M.link_versions(versions.drop("_ord"), winners))
-    else:
-        touched_keys = (
-            new_licenses.select(T.license_key("license_number").alias("license_key"))
-            .where(F.col("license_key").isNotNull())
-            .distinct()
-        )
-        by_item = new_items.select("drug_code").distinct()
-        by_key = prev_master.join(touched_keys, "license_key", "left_semi").select("drug_code")
-        affected = by_item.unionByName(by_key).distinct()
-        fresh = M.master_from_links(
-            M.link_versions(versions.join(affected, "drug_code", "left_semi").drop("_ord"), winners)
-        )
-        kept = prev_master.join(affected, "drug_code", "left_anti")
-        master = kept.unionByName(fresh.select(*kept.columns))
-    write_table(master, out + "/master", sort_by=["drug_code"])
-    return read_table(spark, out + "/master")
-
-
-def upsert_master(spark: SparkSession, state_dir: str, batches: Sequence[tuple[DataFrame, DataFrame]]) -> DataFrame:
+def apply_batch(state: BucketedTables, n: int, new_items: DataFrame, new_licenses: DataFrame) -> None:
+    """Merge one batch into the state and commit it as batch ``n``."""
+    spark = state.spark
+    codes = new_items.select("drug_code")
+    keys = new_licenses.select(T.license_key("license_number").alias("license_key")).where("license_key is not null").distinct()
+    by_item, by_key = state.touched(codes), state.touched(keys)
+    if by_item:
+        state.write("versions", _merge_versions(state.read("versions", by_item), new_items), "drug_code")
+    if by_key:
+        state.write("winners", _merge_winners(state.read("winners", by_key), new_licenses), "license_key")
+    master = state.read("master")
+    linked = state.touched(master.join(keys, "license_key", "left_semi").select("drug_code")) if master is not None and by_key else []
+    changed = sorted({*by_item, *linked})
+    versions, winners = state.read("versions", changed), state.read("winners")
+    if winners is None:
+        winners = M.key_winners(spark.createDataFrame([], new_licenses.schema))
+    if versions is not None:
+        state.write("master", M.master_from_links(M.link_versions(versions.drop("_ord"), winners)), "drug_code")
+    state.commit(n)
+
+
+def upsert_master(spark: SparkSession, state_dir: str, batches: Sequence[tuple[DataFrame, DataFrame]], buckets: int = 64) -> DataFrame:
     """Apply ``(items, licenses)`` batches in order, resuming after the last
-    committed one, and return the current master (15 columns)."""
-    done = committed_batches(spark, state_dir)
-    last = done[-1] if done else None
+    committed one, and return the current master (15 columns). ``buckets`` holds
+    for a new state; with more of them a batch rewrites less."""
+    state = BucketedTables(spark, state_dir, buckets)
     for n, (items, licenses) in enumerate(batches):
-        if last is not None and n <= last:
-            continue
-        apply_batch(spark, state_dir, n, items, licenses, last)
-        last = n
-    if last is None:
-        raise ValueError("no batches to apply")
-    return read_table(spark, _batch_dir(state_dir, last) + "/master").select(*M.MASTER_COLUMNS)
+        if state.last is None or n > state.last:
+            apply_batch(state, n, items, licenses)
+    master = state.read("master")
+    if master is None:
+        raise ValueError("no item records to build a master from")
+    return master.select(*M.MASTER_COLUMNS)

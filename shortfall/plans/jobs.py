@@ -35,7 +35,7 @@ from shortfall.session import stage_table, work_dir
 from shortfall.sources import csvio as CSV
 from shortfall.sources import extracts as EX
 from shortfall.sources import landing as LA
-from shortfall.sources.raw import CLAIMS, EXTRACTS, ITEMS, LICENSES, RECALLS, read_source
+from shortfall.sources.raw import CLAIMS, EXTRACTS, ITEMS, LICENSES, RECALLS, SIGNALS, read_source
 from shortfall.sources.tables import read_optional_table, read_table, write_table
 
 DEMAND_SCHEMA = (
@@ -335,6 +335,18 @@ def listing_price_changes(spark: SparkSession, source_dir: str, before: str = "2
     return L.price_changes(p.src.items, p.master.select("drug_code", "shortage_group_key"), before, now)
 
 
+def reimbursement_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods in which none of a group's products was reimbursed, though some were before and after."""
+    p = _p(spark, source_dir)
+    return L.unlisted_gaps(p.src.items, p.master.select("drug_code", "shortage_group_key"))
+
+
+def annual_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reimbursement spending per group and claim year."""
+    p = _p(spark, source_dir)
+    return L.annual_spend(p.src.items, p.linked_claims)
+
+
 def manufacturer_exit_scenario(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """What a manufacturer's exit would do to the groups that it supplies."""
     p = _p(spark, source_dir, as_of)
@@ -376,12 +388,26 @@ def substitute_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.substitute_clusters(_p(spark, source_dir).master)
 
 
+def _with_signals(spark: SparkSession, source_dir: str, as_of: str) -> Pipeline:
+    p = _p(spark, source_dir, as_of)
+    return p.with_external(S.feed_signals(read_source(spark, source_dir, SIGNALS), p.master))
+
+
 def external_signal_scores(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Scores with an external market-exit signal blended in: the share of a
-    group's drug codes whose current reimbursement listing has ended."""
+    """Scores with an outside feed's shortage and price-or-exit scores blended in."""
+    return _with_signals(spark, source_dir, as_of).scores
+
+
+def external_signal_impact(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """What the outside feed changes in each group's total and level."""
+    p = _with_signals(spark, source_dir, as_of)
+    return S.signal_impact(p.components, p.cfg.weights)
+
+
+def high_risk_alternatives(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Where patients could turn if a high-risk group runs short."""
     p = _p(spark, source_dir, as_of)
-    signals = S.market_exit_signal(p.src.items, p.master)
-    return p.with_external(signals).scores
+    return S.safer_alternatives(p.scores, p.master, p.supply, p.demand)
 
 
 # Profiling and join discovery

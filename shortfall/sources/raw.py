@@ -22,6 +22,7 @@ LICENSES = "drug_licenses"
 CLAIMS = "benefit_claims"
 RECALLS = "drug_recalls"
 EXTRACTS = "source_extracts"
+SIGNALS = "external_signals"
 SOURCE_TABLES = (ITEMS, LICENSES, CLAIMS, RECALLS)
 
 # English column name and the source's own Chinese header, in source order.
@@ -109,6 +110,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     LICENSES: ("license_number", "src_line"),
     CLAIMS: ("claim_year", "drug_code", "src_line"),
     RECALLS: ("recall_level", "notice_date", "product", "license_numbers", "src_line"),
+    SIGNALS: ("drug_code", "global_shortage_score", "price_or_exit_score"),
 }
 
 

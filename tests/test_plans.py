@@ -7,6 +7,7 @@ from shortfall.plans import refresh as RF
 from shortfall.plans.incremental import upsert_master
 from shortfall.plans.pipeline import Pipeline, Sources
 from shortfall.sources import csvio
+from shortfall.sources.buckets import BucketedTables
 from shortfall.sources.tables import is_complete, read_optional_table, read_table
 from tests.helpers import table
 
@@ -71,6 +72,30 @@ def test_incremental_master_matches_rebuild(spark, data_dir, tmp_dir):
     assert again.count() == full.count()
 
 
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_dir):
+    # Made-up records: four products, two of them linked to the same license.
+    item = lambda code, line, **kw: {"drug_code": code, "composition": f"{code} 1MG", "valid_from": "1100101", "valid_to": "9991231", "src_line": line} | kw
+    url = "http://x?licId=01012345"
+    first = [item("A", 0, license_url=url), item("B", 1, license_url=url), item("C", 2), item("D", 3)]
+    later = [item("C", 4, valid_from="1120101", composition="C 2MG")]
+    license_rows = [{"license_number": "第012345號", "src_line": 9}, {"license_number": "第912345號", "src_line": 1}]
+    items, licenses = (lambda rows: table(spark, "benefit_items", rows)), (lambda rows: table(spark, "drug_licenses", rows))
+    batches = [(items(first), licenses(license_rows[:1])), (items(later), licenses([])), (items([]), licenses(license_rows[1:])), (items([]), licenses([]))]
+    state, seen = os.path.join(tmp_dir, "state"), []
+    for n in range(1, 5):
+        got = upsert_master(spark, state, batches[:n], buckets=1000)
+        seen.append(BucketedTables(spark, state).folders["master"])
+    full = M.product_master(items(first + later), licenses(license_rows))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+    changed = [sum(a[b] != c[b] for b in a) for a, c in zip(seen, seen[1:])]
+    assert len(seen[0]) == 4 and changed == [1, 2, 0]
+
+    # an update that stops before its commit leaves the state as it was
+    stopped = BucketedTables(spark, state)
+    stopped.write("master", stopped.read("master").where("drug_code = 'A'").withColumn("strength", F.lit("?")), "drug_code")
+    assert sorted(map(tuple, upsert_master(spark, state, batches).collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+
+
 def test_command_line_runs_a_job(spark, data_dir, tmp_dir):
     import os
 
