@@ -1,14 +1,17 @@
 import csv
+import datetime
 import os
 import shutil
 
 import pytest
 
+from shortfall.operators import sampling as SA
 from shortfall.plans import jobs
 from shortfall.plans import refresh as RF
 from shortfall.session import content_tag
 from shortfall.sources.raw import HEADERS
-from shortfall.sources.tables import read_table
+from shortfall.sources.tables import current_version, read_table, write_table
+from tests.helpers import table
 
 # Made-up records for the tests, by English column name.
 RECORDS = {
@@ -87,3 +90,47 @@ def test_content_tag_follows_rows_not_their_order(spark):
     same = spark.createDataFrame([(2, None), (1, "x")], "k int, v string")
     other = spark.createDataFrame([(1, "x"), (2, "")], "k int, v string")
     assert content_tag(a) == content_tag(same) != content_tag(other)
+
+
+def test_results_for_two_dates_can_be_joined(spark, csv_dir):
+    # an earlier result stays readable after its job ran again
+    before, after = (jobs.supply_features(spark, csv_dir, as_of=day) for day in ("2026-06-30", "2027-01-01"))
+    both = before.alias("b").join(after.alias("a"), "shortage_group_key").selectExpr("sum(b.active_license_count)", "sum(a.active_license_count)")
+    assert tuple(both.first()) == (1, 0)
+
+
+def test_a_stopped_write_leaves_the_old_table_current(spark, tmp_dir):
+    path, rows = os.path.join(tmp_dir, "t"), lambda n: spark.range(n)
+    write_table(rows(3), path)
+    write_table(rows(5), path)
+    newest = current_version(spark, path)
+    os.remove(os.path.join(newest, "_SUCCESS"))
+    assert read_table(spark, path).count() == 3
+    write_table(rows(7), path)
+    assert read_table(spark, path).count() == 7
+
+
+def test_freshness_reports_the_scores_written_last(spark, csv_dir):
+    start = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    row = jobs.score_freshness(spark, csv_dir).first()
+    assert (row["scored_rows"], row["latest_recall_date"]) == (2, datetime.date(2026, 5, 2))
+    assert abs((row["written_at"] - start).total_seconds()) < 600
+
+
+def test_approximate_counts_are_exact_for_small_groups(spark, csv_dir):
+    got = {r["shortage_group_key"].split("|")[0]: (r["approx_manufacturers"], r["approx_codes"]) for r in jobs.approx_group_manufacturers(spark, csv_dir).collect()}
+    assert got == {"ZORVALINE": (1, 1), "MELTOPRIN 5MG": (0, 1)}
+
+
+def test_linked_samples_prefer_rows_that_join(spark):
+    # Made-up rows: the later ones of each table join, the earlier ones fill up.
+    items = table(spark, "benefit_items", [{"drug_code": c, "license_url": u} for c, u in (("Z1", None), ("Z2", None), ("A1", "x?licId=01000077"), ("A2 ", "x?licid=02000088"))])
+    claims = table(spark, "benefit_claims", [{"drug_code": c} for c in ("Q", "A2", " A1", "R")])
+    licenses = table(spark, "drug_licenses", [{"license_number": f"第{n}號", "package_barcode": b} for n, b in (("000011", None), ("000022", "1000077"), ("000033", "9902000088"), ("000044", "77"))])
+    recalls = table(spark, "drug_recalls", [{"license_numbers": x} for x in ("第000011號", None, "第000044號、第000033號", "第000022號")])
+    got = SA.linked_samples(items, claims, licenses, recalls, 3).collect()
+    chosen = lambda name: sorted((r["src_line"], r["preferred"]) for r in got if r["sample"] == name)
+    assert chosen("benefit_items") == [(0, False), (2, True), (3, True)]
+    assert chosen("benefit_claims") == [(0, False), (1, True), (2, True)]
+    assert chosen("drug_licenses") == [(0, False), (1, True), (2, True)]
+    assert chosen("drug_recalls") == [(0, True), (2, True), (3, True)]
