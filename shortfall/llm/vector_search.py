@@ -1,68 +1,126 @@
 """Exact top-k inner-product search with vector-approximation files.
 
-Each vector is kept twice: as exact integers, and as coarse cells of those
-integers. Scanning the cells bounds every score from above. Exact vectors are
-then read in the order of those bounds, until the kth best exact score is
-above every bound left. Queries and vectors meet block by block, so a task
-holds one block of each whatever the table's size.
+Beside the exact vectors stands a small file of cells, one byte a component. A
+scan of the cells bounds every score from below and from above. The kth best
+lower bound of a query rules out all vectors whose upper bound stays under it.
+Exact vectors are then read in the order of their bounds: first the most
+promising, and after them only those whose bound still reaches the kth result.
+
+Queries go through in blocks that fit in memory; vectors stay where they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shortfall.llm.workers import send_package
+from shortfall.llm.graph import by_id
+from shortfall.llm.workers import map_batches
+from shortfall.session import remove_stages, stage_table
 
-VECTORS_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 2048
-_QUERIES_AT_ONCE = 128
-
-
-def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = table.column("vector").combine_chunks()
-    flat = values.flatten().to_numpy(zero_copy_only=False)
-    return table.column("vec_id").to_numpy(), flat.reshape(len(values), -1)
-
-
-def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int,
-                  cell_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` best vectors of the block for each query: query's place, vector's id, score.
-
-    ``vectors`` are ordered by id, so that a stable sort leaves ties to the smaller id.
-    """
-    width = 1 << cell_bits
-    middle = ((vectors >> cell_bits) << cell_bits).astype(np.float64) + (width - 1) / 2
-    exact_sums = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * vectors.shape[1] < 2**52
-    found: tuple[list, list, list] = ([], [], [])
-    for a in range(0, len(queries), _QUERIES_AT_ONCE):
-        block = queries[a : a + _QUERIES_AT_ONCE]
-        bounds = block.astype(np.float64) @ middle.T
-        bounds += np.abs(block).sum(axis=1, keepdims=True, dtype=np.float64) * (width - 1) / 2
-        bounds += np.abs(bounds) * 1e-12 + 1e-6
-        for i, (query, bound) in enumerate(zip(block, bounds)):
-            bound[ids == query_ids[a + i]] = -np.inf
-            n = min(len(bound), 8 * k)
-            while True:
-                read = np.argpartition(-bound, n - 1)[:n] if n < len(bound) else np.arange(len(bound))
-                read = np.sort(read[bound[read] > -np.inf])
-                if exact_sums:
-                    score = (vectors[read].astype(np.float64) @ query.astype(np.float64)).astype(np.int64)
-                else:
-                    score = vectors[read] @ query
-                best = np.argsort(-score, kind="stable")[:k]
-                if n == len(bound) or (len(best) == k and (bound >= score[best[-1]]).sum() <= (bound[read] >= score[best[-1]]).sum()):
-                    break
-                n = min(len(bound), 4 * n)
-            found[0].append(np.full(len(best), a + i))
-            found[1].append(ids[read[best]])
-            found[2].append(score[best])
-    return tuple(np.concatenate(x) if x else np.zeros(0, np.int64) for x in found)
-
-
-def top_k(vectors: DataFrame, queries: DataFrame, k: int, cell_bits: int = 4) -> DataFrame:
+_ROWS_AT_ONCE = 4096
+
+
+class Queries:
+    """A block of queries, by the length of their vectors."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        size = pc.list_value_length(rows.column("vector")).to_numpy()
+        self.by_width: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for width in np.unique(size).tolist():
+            part = rows.filter(pa.array(size == width)).sort_by("vec_id")
+            data = part.column("vector").combine_chunks().flatten().to_numpy()
+            self.by_width[width] = part.column("vec_id").to_numpy(), data.reshape(-1, width)
+
+
+def to_cells(vectors: DataFrame, low: int, step: int) -> DataFrame:
+    """``vec_id, cells``: for every component the number of its interval, ``step`` wide and counted from ``low``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("vector")
+            data = ((lists.flatten().to_numpy() - low) // step).astype(np.uint8).tobytes()
+            edge = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy())).tolist()
+            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array([data[a:b] for a, b in zip(edge, edge[1:])], pa.binary())], ["vec_id", "cells"])
+
+    return vectors.transform(map_batches, run, "vec_id long, cells binary")
+
+
+def _bounds(batch: pa.RecordBatch, queries: Queries, low: int, step: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Query ids, vector ids, and their scores' lower and upper bounds as matrices; a query's own vector gets none."""
+    for a in range(0, batch.num_rows, _ROWS_AT_ONCE):
+        part = batch.slice(a, _ROWS_AT_ONCE)
+        size = pc.binary_length(part.column("cells")).to_numpy()
+        for width in set(np.unique(size).tolist()) & queries.by_width.keys():
+            rows = part.filter(pa.array(size == width))
+            ids, asked = rows.column("vec_id").to_numpy(), queries.by_width[width]
+            cells = np.frombuffer(b"".join(rows.column("cells").to_pylist()), np.uint8).reshape(-1, width)
+            query = asked[1].astype(np.float64)
+            middle = query @ (low + step * cells.astype(np.float64) + (step - 1) / 2).T
+            spread = np.abs(query).sum(axis=1, keepdims=True) * (step - 1) / 2 + np.abs(middle) * 1e-12 + 1e-6
+            lower, upper = middle - spread, middle + spread
+            lower[asked[0][:, None] == ids] = upper[asked[0][:, None] == ids] = -np.inf
+            yield asked[0], ids, lower, upper
+
+
+def sure_scores(cells: DataFrame, queries: Queries, k: int, low: int, step: int) -> dict[int, float]:
+    """For each query a score that its kth best vector reaches for certain."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for asked, _, lower, _ in _bounds(batch, queries, low, step):
+                key = asked[0]  # one entry for all queries of a length
+                lower = np.hstack([best[key], lower]) if key in best else lower
+                best[key] = -np.partition(-lower, k - 1, axis=1)[:, :k] if lower.shape[1] > k else lower
+        for asked, _ in queries.by_width.values():
+            if asked[0] in best:
+                found = best[asked[0]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(asked, found.shape[1])), pa.array(found.ravel())], ["query_id", "score"])
+
+    found = cells.transform(map_batches, run, "query_id long, score double")
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
+    return {r.query_id: r.score for r in found.withColumn("place", place).where(F.col("place") == k).collect()}
+
+
+def candidates(cells: DataFrame, queries: Queries, sure: dict[int, float], low: int, step: int) -> DataFrame:
+    """``query_id, vec_id, bound`` for all vectors that may be among a query's best."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for asked, ids, _, upper in _bounds(batch, queries, low, step):
+                least = np.array([sure.get(q, -np.inf) for q in asked.tolist()])
+                q, v = np.nonzero((upper >= least[:, None]) & (upper > -np.inf))
+                yield pa.RecordBatch.from_arrays([pa.array(asked[q]), pa.array(ids[v]), pa.array(upper[q, v])], ["query_id", "vec_id", "bound"])
+
+    return cells.transform(map_batches, run, "query_id long, vec_id long, bound double")
+
+
+def exact_scores(vectors: DataFrame, pairs: DataFrame, queries: Queries) -> DataFrame:
+    """``query_id, vec_id, score`` for pairs of a written table; each exact vector is read once for all of its queries."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out: list[tuple[int, int, int]] = []
+            for vec, vector, asking in zip(*(batch.column(c) for c in ("vec_id", "vector", "asking"))):
+                data, asking = vector.values.to_numpy(), asking.values.to_numpy()
+                ids, matrix = queries.by_width[len(data)]
+                out += zip(asking.tolist(), [vec.as_py()] * len(asking), (matrix[np.searchsorted(ids, asking)] @ data).tolist())
+            if out:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out))), ["query_id", "vec_id", "score"])
+
+    wanted = stage_table(pairs.groupBy("vec_id").agg(F.collect_list("query_id").alias("asking")), "wanted")
+    read = by_id(vectors, wanted, "vec_id", longs=pairs.count())
+    return stage_table(read.transform(map_batches, run, "query_id long, vec_id long, score long"), "scores")
+
+
+def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score`` of each query's ``k`` highest inner products.
 
     Both tables hold ``vec_id`` (long, unique) and ``vector`` (array<long>,
@@ -70,27 +128,31 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, cell_bits: int = 4) ->
     query meets only vectors of its own length. With fewer than ``k`` others it
     gets them all; with none it has no rows.
     """
-    n, m = vectors.count(), queries.count()
-    lanes, blocks = max(1, -(-n // VECTORS_PER_BLOCK)), max(1, -(-m // QUERIES_PER_BLOCK))
-    own = lambda df, parts: df.select("vec_id", "vector", F.size("vector").alias("width"), F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part"))
-    each = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    left = own(vectors, lanes).withColumnRenamed("part", "lane").withColumn("block", each(blocks))
-    right = own(queries, blocks).withColumnRenamed("part", "block").withColumn("lane", each(lanes))
-
-    def search(a: pa.Table, b: pa.Table) -> pa.Table:
-        names = ["query_id", "vec_id", "score"]
-        if not a.num_rows or not b.num_rows:
-            return pa.table([pa.array([], pa.int64())] * 3, names)
-        ids, data = _matrix(a.sort_by("vec_id"))
-        query_ids, query_data = _matrix(b)
-        at, vec, score = best_in_block(query_data, query_ids, data, ids, k, cell_bits)
-        return pa.table([query_ids[at], vec, score], names)
-
-    send_package(vectors.sparkSession)
-    keys = ["lane", "block", "width"]
-    near = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    # of equal vectors only the first can be found, and one more where a query is among them
+    same = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    exact = stage_table(vectors.select("vec_id", "vector", same.alias("same")).where(F.col("same") <= k + 1).drop("same"), "exact-vectors")
+    low, high = exact.agg(F.min(F.array_min("vector")), F.max(F.array_max("vector"))).first()
+    if low is None:
+        return exact.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0).cast("long").alias("score"))
+    step = (high - low) // 256 + 1
+    cells = stage_table(to_cells(exact, low, step), "vector-cells")
+    blocks = max(1, -(-queries.count() // QUERIES_PER_BLOCK))
+    best = lambda order: F.row_number().over(Window.partitionBy("query_id").orderBy(*order))
+    found = []
+    for block in range(blocks):
+        asked = Queries(queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).select("vec_id", "vector").toArrow())
+        near = candidates(cells, asked, sure_scores(cells, asked, k, low, step), low, step)
+        near = stage_table(near.withColumn("place", best([F.desc("bound"), "vec_id"])), "candidates")
+        first = exact_scores(exact, near.where(F.col("place") <= 2 * k), asked)
+        kth = first.withColumn("place", best([F.desc("score")])).where(F.col("place") == k).select("query_id", F.col("score").alias("kth"))
+        # at most one row for each query of the block
+        open_ = near.where(F.col("place") > 2 * k).join(F.broadcast(kth), "query_id", "left").where("kth is null or bound >= kth")
+        found += [first, exact_scores(exact, stage_table(open_.select("query_id", "vec_id"), "open"), asked)]
+        remove_stages(vectors.sparkSession, [near])
+    scores = found[0]
+    for more in found[1:]:
+        scores = scores.union(more)
+    return scores.withColumn("rank", best([F.desc("score"), "vec_id"])).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -99,12 +161,15 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     Components count in steps of 1/256. Vectors that are null or hold a null or
     non-finite component take no part, neither do empty ones.
     """
+    return top_k(*embedding_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet")), 5)
+
+
+def embedding_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The vectors that take part, in whole numbers, and those of them that are queries."""
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    raw = F.col("embedding").cast("array<double>")
     vectors = (
-        spark.read.parquet(f"{sf_dir}/embeddings.parquet")
-        .select("vec_id", raw.alias("x"))
+        embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("x"))
         .where(F.col("vec_id").isNotNull() & (F.size("x") > 0) & F.forall("x", finite))
         .select("vec_id", F.transform("x", lambda x: F.floor(x * 256).cast("long")).alias("vector"))
     )
-    return top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+    return vectors, vectors.where(F.col("vec_id") % 50 == 0)
