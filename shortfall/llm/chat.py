@@ -31,23 +31,31 @@ class Template:
     learn: tuple[str, ...] = ("assistant",)
 
     def escape(self, text: str) -> str:
-        """Double every backslash, and break each control string with one after its first character."""
-        text = text.replace("\\", "\\\\")
-        for mark in (self.open.strip(), self.named, self.close.strip()):
-            text = text.replace(mark, f"{mark[0]}\\{mark[1:]}")
-        return text
+        """Double every backslash, and break each control string with one after its first character.
+
+        Control strings that overlap, as in ``####``, are broken wherever one begins.
+        """
+        marks = "|".join(re.escape(mark) for mark in (self.open.strip(), self.named, self.close.strip()))
+        return re.sub(f"(?=({marks})).", r"\g<0>\\", text.replace("\\", "\\\\"), flags=re.S)
 
     def segments(self, role: str, text: str) -> list[tuple[str, bool]]:
         """The turn's pieces in order, each with its loss flag."""
         return [(f"{self.open}{self.escape(role)}{self.named}", False), (self.escape(text), role in self.learn), (self.close, False)]
 
-    def read(self, formatted: str) -> list[tuple[str, str]]:
-        """Roles and texts of formatted turns."""
+    def read(self, formatted: str) -> tuple[list[tuple[str, str]], str]:
+        """Roles and texts of the whole turns that ``formatted`` begins with, and what is left after them."""
         o, n, c = map(re.escape, (self.open, self.named, self.close))
         plain = lambda s: re.sub(r"\\(.)", r"\1", s, flags=re.S)
-        return [(plain(r), plain(t)) for r, t in re.findall(f"{o}(.*?){n}(.*?){c}", formatted, re.S)]
+        turns, end = [], 0
+        for m in re.finditer(f"{o}(.*?){n}(.*?){c}", formatted, re.S):
+            if m.start() != end:
+                break
+            turns.append((plain(m[1]), plain(m[2])))
+            end = m.end()
+        return turns, formatted[end:]
 
 
+READ_CHARS = 1 << 20  # formatted text that is read back at once
 SEGMENTS = "array<struct<text:string,loss:boolean>>"
 
 
@@ -92,7 +100,22 @@ def conversation_digests(turns: DataFrame, template: Template = Template()) -> D
         names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "in_order"]
         state: list = []
         done: list[tuple] = []
-        close = lambda s: (s[0], s[1], s[2].hexdigest(), s[3], s[4].hexdigest(), s[5], s[6])
+        held = 0
+        unread: list[str] = []  # formatted text of the conversation, turns run together
+
+        def read(s: list) -> None:
+            turns, rest = template.read("".join(unread))
+            unread[:] = [rest]
+            for role, text in turns:
+                s[1] += 1
+                s[2].update(f"{role}\n{text}\n".encode())
+
+        def close(s: list) -> tuple:
+            read(s)
+            if unread.pop():
+                raise ValueError(f"conversation {s[0]} does not read back")
+            return s[0], s[1], s[2].hexdigest(), s[3], s[4].hexdigest(), s[5], s[6]
+
         for batch in batches:
             for c, pieces, ok in zip(*(batch.column(x).to_pylist() for x in ("conv_id", "segments", "in_order"))):
                 if not state or state[0] != c:
@@ -100,9 +123,11 @@ def conversation_digests(turns: DataFrame, template: Template = Template()) -> D
                         done.append(close(state))
                     state = [c, 0, hashlib.sha256(), 0, hashlib.sha256(), 0, True]
                 formatted = "".join(p["text"] for p in pieces)
-                for role, text in template.read(formatted):
-                    state[1] += 1
-                    state[2].update(f"{role}\n{text}\n".encode())
+                unread.append(formatted)
+                held += len(formatted)
+                if held > READ_CHARS:
+                    read(state)
+                    held = 0
                 for p in pieces:
                     if p["loss"]:
                         learned = re.sub(r"\\(.)", r"\1", p["text"], flags=re.S)
