@@ -9,6 +9,7 @@ out before.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ from shortfall.llm.workers import map_batches
 
 TRAIN_DOCS = 3000  # labelled documents that the field is fitted on
 TRAIN_LINES = 200  # longer documents are not fitted on
+JOINED_DOCS = 3  # documents whose lines make up one sequence to learn from
 LEAST_CONTENT = 0.5  # share of words in content lines
 LEAST_WORDS = 50
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -149,7 +151,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> LineField:
     """Fit the field on at most ``TRAIN_DOCS`` documents of ``labels`` (``doc_id, quality``).
 
     The lines of good documents count as content, those of bad ones as
-    boilerplate. Without usable labels everything is content.
+    boilerplate. A few documents, good and bad by chance, make up each sequence, so
+    the field learns how often labels change as well as how lines look. Without
+    usable labels everything is content.
     """
     chosen = labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
     chosen = chosen.orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id").limit(TRAIN_DOCS)
@@ -162,9 +166,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> LineField:
                 yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["quality", "lines"])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").transform(map_batches, run, "quality int, lines binary").collect()
-    lines = [np.frombuffer(r.lines).reshape(-1, FEATURES) for r in sorted(rows)]
-    count = np.array([len(x) for x in lines], np.int64)
-    labels = np.repeat([int(r.quality > 0) for r in sorted(rows)], count).astype(np.int64)
+    rows.sort(key=lambda r: (zlib.crc32(r.lines), r.lines, r.quality))  # a fixed order that mixes labels
+    lines = [np.frombuffer(r.lines).reshape(-1, FEATURES) for r in rows]
+    labels = np.repeat([int(r.quality > 0) for r in rows], list(map(len, lines))).astype(np.int64)
+    count = np.array([sum(map(len, lines[i : i + JOINED_DOCS])) for i in range(0, len(lines), JOINED_DOCS)], np.int64)
     return fit_field(np.concatenate(lines) if lines else np.zeros((0, FEATURES)), np.cumsum(count) - count, count, labels)
 
 
