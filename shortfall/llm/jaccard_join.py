@@ -3,13 +3,16 @@
 N-grams have one global order, that of their keys. Cutting it into fragments
 cuts every document's set the same way, and serves twice. First, two sets that
 differ in k n-grams at most agree on a whole fragment if there are more than k
-of them, so equal fragments find every candidate pair. Second, overlaps are
-counted fragment by fragment and summed per pair, so a very long document never
-meets another as a whole.
+of them, so equal fragments find every candidate pair. Small fragments, in which
+unlike documents often agree, are spared as far as that allows. Second, overlaps
+are counted fragment by fragment and summed per pair, so a very long document
+never meets another as a whole. Before that, histograms of the n-grams' keys rule
+out the pairs that have too little in common, which are most.
 
 Groups of near copies are not compared pair by pair. Equal sets are one node.
-All documents that share a fragment are compared with the first of them only,
-their center; what is linked that way is one component already. Two members that
+If more than ``SMALL_GROUP`` documents share a fragment, they are compared with
+the first of them only, their center; what is linked that way is one component
+already. Two members that
 the center does not link can still be alike, but only if they have enough of the
 center in common, or n-grams that the center lacks. A prefix of those n-grams
 finds such pairs, which edits made one by one hardly ever form.
@@ -30,6 +33,7 @@ from shortfall.llm.workers import map_batches
 from shortfall.session import remove_stages, stage_table
 
 OVERLAP_FRAGMENTS = 4
+SMALL_GROUP = 8
 
 
 def gram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,8 +58,8 @@ def gram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 def fragment_plan(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For bands of set sizes: where each begins, its number of fragments, and the differences a linked pair may have.
 
-    Sets that link lie in one band or in neighbouring ones. A few fragments more
-    than needed make up for empty ones, in which unlike sets agree.
+    Sets that link lie in one band or in neighbouring ones. There are more
+    fragments than needed, so that each set can leave out its smallest ones.
     """
     begin = [1]
     while begin[-1] <= largest:
@@ -64,11 +68,16 @@ def fragment_plan(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, n
     begin.append(begin[-1] + 1)
     top = np.array(begin[1:]) - 1
     differ = 2 * top * (100 - percent) // (100 + percent)
-    return np.array(begin[:-1]), np.where(differ == 0, 1, differ + 3 + differ // 16), differ
+    return np.array(begin[:-1]), np.where(differ == 0, 1, differ + 3 + differ // 4), differ
 
 
 def fragments(at: np.ndarray, key: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text index and signature of every fragment by which texts are found."""
+    """Text index and signature of every fragment by which texts are found.
+
+    These are a text's largest fragments, one more than those in which a linked
+    text may differ. The largest fragment that two linked texts have in common is
+    among them for both, as all others in common come after it.
+    """
     size = np.diff(at)
     begin, number, differ = fragment_plan(percent, int(size.max(initial=1)))
     doc, out = [], []
@@ -80,9 +89,13 @@ def fragments(at: np.ndarray, key: np.ndarray, percent: int) -> tuple[np.ndarray
         first = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (owner[1:] != owner[:-1]))) if len(key) else np.zeros(0, np.int64)
         sums = np.add.reduceat(mix(key), first) if len(first) else key
         seed = (band[owner[first]] << 40 | place[first]).astype(np.uint64)
-        doc.append(owner[first])
-        out.append(mix(sums + mix(seed)))
-        filled = np.bincount(owner[first], minlength=len(size))
+        text, signature = owner[first], mix(sums + mix(seed))
+        filled = np.bincount(text, minlength=len(size))
+        order = np.lexsort((signature, -np.diff(np.append(first, len(key))), text))
+        rank = np.arange(len(order)) - np.repeat(np.cumsum(filled) - filled, filled)
+        largest = order[rank <= differ[band[text]]]
+        doc.append(text[largest])
+        out.append(signature[largest])
         for i in np.flatnonzero((size > 0) & (parts - filled >= parts - differ[band])):
             empty = np.setdiff1d(np.arange(parts[i]), place[at[i] : at[i + 1]])
             doc.append(np.full(len(empty), i))
@@ -107,29 +120,96 @@ def set_sizes(docs: DataFrame, n: int) -> DataFrame:
 
 
 def shared_fragments(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``center, member``: each document with the first of those it shares a fragment with."""
+    """``center, member, large``: pairs of documents that share a fragment.
+
+    Up to ``SMALL_GROUP`` documents with one fragment make all their pairs; of a
+    ``large`` group, each is paired with the first.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             doc, signature = fragments(*gram_sets(part.column("text"), n), percent)
             yield _columns(["signature", "doc_id"], signature, part.column("doc_id").to_numpy()[doc])
 
+    def pairs(sign: np.ndarray, doc: np.ndarray, center: int | None) -> Iterator[pa.RecordBatch]:
+        """Pairs of whole groups; ``center`` is that of the first group, if it began earlier."""
+        start = np.flatnonzero(np.append(True, sign[1:] != sign[:-1]))
+        size = np.diff(np.append(start, len(sign)))
+        first, large = doc[start], size > SMALL_GROUP
+        if center is not None:
+            first[0], large[0] = center, True
+        first, large, group = np.repeat(first, size), np.repeat(large, size), np.repeat(np.arange(len(size)), size)
+        found = [np.stack([first[large], doc[large], large[large]])]
+        for lag in range(1, SMALL_GROUP):
+            both = (group[lag:] == group[:-lag]) & ~large[lag:]
+            found.append(np.stack([doc[:-lag][both], doc[lag:][both], large[lag:][both]]))
+        found = np.concatenate(found, axis=1)
+        found = np.unique(found[:, found[0] != found[1]], axis=1)
+        if found.size:
+            yield _columns(["center", "member", "large"], found[0], found[1], found[2].astype(bool))
+
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, center = None, 0
+        sign, doc, center = np.zeros(0, np.int64), np.zeros(0, np.int64), None  # the last group so far, or only its center
+        last = None
         for batch in batches:
-            sign, doc = batch.column("signature").to_numpy(), batch.column("doc_id").to_numpy()
-            if not len(sign):
+            if not batch.num_rows:
                 continue
-            new = np.append(sign[0] != last, sign[1:] != sign[:-1])
-            start = np.maximum.accumulate(np.where(new, np.arange(len(sign)), -1))
-            first = np.where(start < 0, center, doc[start])
-            last, center = sign[-1], first[-1]
-            other = first != doc
-            if other.any():
-                yield _columns(["center", "member"], *np.unique(np.stack([first[other], doc[other]]), axis=1))
+            sign, doc = (np.append(held, batch.column(c).to_numpy()) for held, c in ((sign, "signature"), (doc, "doc_id")))
+            center = center if sign[0] == last else None
+            last = sign[-1]
+            begin = int(np.searchsorted(sign, last))
+            goes_on = center if begin == 0 else None
+            if goes_on is None and len(sign) - begin <= SMALL_GROUP:  # not known yet whether it is large
+                if begin:
+                    yield from pairs(sign[:begin], doc[:begin], center)
+                sign, doc, center = sign[begin:], doc[begin:], None
+            else:
+                yield from pairs(sign, doc, center)
+                sign, doc, center = sign[:0], doc[:0], doc[begin] if goes_on is None else goes_on
+        if len(sign):
+            yield from pairs(sign, doc, None)
 
     cuts = docs.select("doc_id", "text").transform(map_batches, cut, "signature long, doc_id long")
-    return cuts.repartition("signature").sortWithinPartitions("signature", "doc_id").transform(map_batches, meet, "center long, member long").distinct()
+    return cuts.repartition("signature").sortWithinPartitions("signature", "doc_id").transform(map_batches, meet, "center long, member long, large boolean").distinct()
+
+
+def histograms(docs: DataFrame, n: int) -> DataFrame:
+    """``doc_id, bins``: how many of a document's n-grams have keys in each of equal ranges, a byte each.
+
+    The number of ranges is a power of two, with two to four n-grams in each on average.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            at, key = gram_sets(part.column("text"), n)
+            size = np.diff(at)
+            bits = np.frexp(np.maximum(size // 2, 1))[1] - 1
+            edge = np.append(0, np.cumsum(1 << bits.astype(np.int64)))
+            owner = np.repeat(np.arange(len(size)), size)
+            place = edge[owner] + (key >> np.uint64(1) >> (63 - bits[owner]).astype(np.uint64)).astype(np.int64)
+            # keys are spread evenly, so no range comes near 255
+            bins = np.minimum(np.bincount(place, minlength=edge[-1]), 255).astype(np.uint8)
+            yield _columns(["doc_id", "bins"], part.column("doc_id"), pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(edge.astype(np.int32)), pa.py_buffer(bins)]))
+
+    return docs.select("doc_id", "text").transform(map_batches, run, "doc_id long, bins binary")
+
+
+def possible_links(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The ``center, member`` of ``pairs`` that may link: two sets have no more in common than the smaller count in each range."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = np.zeros(batch.num_rows, bool)
+            for i, two in enumerate(zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())):
+                x, y = (np.frombuffer(b, np.uint8).astype(np.int64) for b in sorted(two, key=len))
+                y = y.reshape(len(x), -1).sum(axis=1)
+                keep[i] = (100 + percent) * np.minimum(x, y).sum() >= percent * (x.sum() + y.sum())
+            yield batch.select(["center", "member"]).filter(pa.array(keep))
+
+    bins = stage_table(histograms(docs, n), "histograms")
+    of = lambda node, name: bins.select(F.col("doc_id").alias(node), F.col("bins").alias(name))
+    both = pairs.join(of("center", "x"), "center").join(of("member", "y"), "member")
+    return both.select("center", "member", "x", "y").transform(map_batches, run, "center long, member long").distinct()
 
 
 def overlaps(docs: DataFrame, pairs: DataFrame, n: int, percent: int | None = None) -> DataFrame:
@@ -239,15 +319,18 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     close = (100 + percent) * F.col("common") >= percent * (F.col("n_center") + F.col("n_member"))
     links = lambda pairs: pairs.where(close).select(F.col("center").alias("a"), F.col("member").alias("b"))
 
-    stars = stage_table(overlaps(docs, stage_table(shared_fragments(alone, n, percent), "stars"), n), "overlaps")
-    labels = stage_table(components(links(stars)), "labels")
-    # only where a center has several members, and one that it does not link
-    open_centers = stars.groupBy("center").agg(F.count("*").alias("members"), F.bool_or(~close).alias("open")).where("members > 1 and open")
+    met = stage_table(shared_fragments(alone, n, percent), "met")
+    possible = stage_table(possible_links(alone, met.select("center", "member").distinct(), n, percent), "possible")
+    linked = stage_table(links(overlaps(docs, possible, n)), "linked")
+    labels = stage_table(components(linked), "labels")
+    # only where the center of a large group has several members, and one that it does not link
+    stars = met.where("large").join(linked.select(F.col("a").alias("center"), F.col("b").alias("member"), F.lit(True).alias("close")), ["center", "member"], "left")
+    open_centers = stars.groupBy("center").agg(F.count("*").alias("members"), F.bool_or(F.col("close").isNull()).alias("open")).where("members > 1 and open")
     several = stage_table(stars.join(open_centers, "center").select("center", "member"), "several")
     lacking = stage_table(overlaps(docs, several, n, percent), "lacking")
     rest = stage_table(unlinked_pairs(lacking, labels, percent), "rest")
-    joined = components(links(stars).union(links(overlaps(docs, rest, n))))
-    remove_stages(docs.sparkSession, [firsts, stars, labels, several, lacking, rest])
+    joined = components(linked.union(links(overlaps(docs, rest, n))))
+    remove_stages(docs.sparkSession, [firsts, met, possible, linked, labels, several, lacking, rest])
 
     named = F.col("doc_id").isNotNull()
     return (

@@ -38,6 +38,11 @@ def send_package(spark: SparkSession) -> None:
 
 
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``df.mapInArrow`` with this package at hand in the workers."""
+    """``df.mapInArrow`` with this package at hand in the workers, which give back a finished task's memory."""
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
     send_package(df.sparkSession)
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(run_and_release, schema)
