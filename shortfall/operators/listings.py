@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortfall.functions.dates import first_roc_day, last_roc_day, roc_day
@@ -81,8 +81,8 @@ def unlisted_gaps(items: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def yearly_prices(items: DataFrame, last_year: int) -> DataFrame:
-    """``drug_code, year, price``: the mean of a code's daily prices over the days of each year on which it has one.
+def price_stretches(items: DataFrame) -> DataFrame:
+    """``drug_code, stretches``: for each code, the runs of days with one price (``from_day, next_day, price``).
 
     A code's days are cut where any of its records begins or ends; within such a
     stretch one record gives the price, as in :func:`prices_at`. Equal periods are
@@ -92,27 +92,34 @@ def yearly_prices(items: DataFrame, last_year: int) -> DataFrame:
     merged = listed_periods(items).groupBy("drug_code", "start", "end").agg(F.max(period).alias("p"))
     codes = merged.groupBy("drug_code").agg(F.collect_list("p").alias("periods"))
     edges = F.array_sort(F.array_distinct(F.flatten(F.transform("periods", lambda p: F.array(p.start, F.date_add(p.end, 1))))))
-    stretches = codes.withColumn("edges", edges).select("drug_code", "periods", "edges", F.posexplode("edges").alias("i", "from_day")).select(
-        "drug_code", "from_day", F.try_element_at("edges", F.col("i") + 2).alias("next_day"),
-        F.array_max(F.filter("periods", lambda p: (p.start <= F.col("from_day")) & (p.end >= F.col("from_day")))).price.alias("price"),
-    ).where(F.col("price").isNotNull() & (F.year("from_day") <= last_year))
-    years = F.sequence(F.year("from_day"), F.least(F.year(F.date_sub("next_day", 1)), F.lit(last_year)))
-    days = F.datediff(F.least("next_day", F.make_date(F.col("year") + 1, F.lit(1), F.lit(1))), F.greatest("from_day", F.make_date("year", F.lit(1), F.lit(1))))
-    return (
-        stretches.withColumn("year", F.explode(years))
-        .withColumn("days", days)
-        .groupBy("drug_code", "year")
-        .agg((F.sum(F.col("price") * F.col("days")) / F.sum("days")).alias("price"))
-    )
+
+    def stretch(day: Column, i: Column) -> Column:
+        held = F.filter("periods", lambda p: (p.start <= day) & (p.end >= day))
+        return F.struct(day.alias("from_day"), F.try_element_at("edges", i + 2).alias("next_day"), F.array_max(held).price.alias("price"))
+
+    stretches = F.filter(F.transform("edges", stretch), lambda s: s.price.isNotNull())
+    return codes.withColumn("edges", edges).select("drug_code", stretches.alias("stretches"))
+
+
+def yearly_price(claim_year: Column) -> Column:
+    """The mean of a code's daily prices over the days of a claim year on which it has one, from its ``stretches``; else null."""
+    year = F.least(F.greatest(claim_year, F.lit(-1910)), F.lit(8000)) + 1911  # no listing comes near these bounds
+    first, after = F.make_date(year, F.lit(1), F.lit(1)), F.make_date(year + 1, F.lit(1), F.lit(1))
+    within = F.filter("stretches", lambda s: (s.from_day < after) & (s.next_day > first))
+    days = lambda s: F.datediff(F.least(s.next_day, after), F.greatest(s.from_day, first))
+    paid = F.aggregate(within, F.lit(0.0), lambda total, s: total + s.price * days(s))
+    return F.try_divide(paid, F.aggregate(within, F.lit(0), lambda total, s: total + days(s)))
 
 
 def annual_spend(items: DataFrame, linked_claims: DataFrame) -> DataFrame:
-    """Claimed quantity, what it cost at the year's mean prices, and the quantity without a price, per group and claim year."""
-    last = linked_claims.agg(F.max("claim_year")).first()[0]
-    prices = yearly_prices(items, (last or 0) + 1911).select("drug_code", (F.col("year") - 1911).alias("claim_year"), "price")
+    """Claimed quantity, what it cost at the year's mean prices, and the quantity without a price, per group and claim year.
+
+    Claims meet one row per code, and prices are worked out for claimed years only.
+    """
+    priced = linked_claims.join(price_stretches(items), "drug_code", "left").withColumn("price", yearly_price(F.col("claim_year")))
     qty = quantity()
-    return linked_claims.join(prices, ["drug_code", "claim_year"], "left").groupBy("shortage_group_key", "claim_year").agg(
-        F.sum(qty).alias("claim_qty"),
+    return priced.groupBy("shortage_group_key", "claim_year").agg(
+        quantity(F.sum("qty"), F.sum("qty_large")).alias("claim_qty"),
         F.sum(F.coalesce(qty * F.col("price"), F.lit(0.0))).alias("spend"),
         F.sum(F.when(F.col("price").isNull(), qty).otherwise(0.0)).alias("unpriced_qty"),
     )

@@ -343,8 +343,8 @@ def reimbursement_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def annual_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reimbursement spending per group and claim year."""
-    p = _p(spark, source_dir)
-    return L.annual_spend(p.src.items, p.linked_claims)
+    s = Sources.load(spark, source_dir)
+    return L.annual_spend(s.items, D.linked_claims(s.claims, M.product_master(s.items, s.licenses)))
 
 
 def manufacturer_exit_scenario(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

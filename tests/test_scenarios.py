@@ -140,3 +140,19 @@ def test_very_large_quantities_are_summed_whole(spark):
     got = {r.shortage_group_key: r for r in D.demand_percentile(D.annual_group_demand(linked), D.latest_year(linked)).collect()}
     assert got["G"].total_claim_qty_latest_year == pytest.approx(1.5e32)
     assert got["H"].demand_rank_percentile == got["I"].demand_rank_percentile
+
+
+def test_spending_meets_one_row_per_code(spark):
+    from shortfall.operators import listings as L
+
+    items = spark.createDataFrame(
+        [(1, "A", "1100101", "1101231", "2"), (2, "A", "1110101", "9991231", "4"), (3, "B", "0900101", "9991231", "1")],
+        "src_line long, drug_code string, valid_from string, valid_to string, price string",
+    )
+    assert L.price_stretches(items).count() == 2
+    claims = spark.createDataFrame(
+        [("g", "A", 110, 10, 0.0), ("g", "A", 111, 10, 0.0), ("g", "B", 2_000_000_000, 5, 0.0), ("g", "C", 111, 1, 0.0)],
+        "shortage_group_key string, drug_code string, claim_year int, qty int, qty_large double",
+    )
+    got = {r.claim_year: (r.claim_qty, r.spend, r.unpriced_qty) for r in L.annual_spend(items, claims).collect()}
+    assert got == {110: (10.0, 20.0, 0.0), 111: (11.0, 40.0, 1.0), 2_000_000_000: (5.0, 0.0, 5.0)}
