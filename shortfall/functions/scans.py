@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # value: executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FILTER_BITS = 1 << 23  # a filter of 1 MB, whatever the number of ids
+LEAST_BITS, MOST_BITS = 1 << 23, 1 << 26  # filters of 1 to 8 MB
 
 
 def first_values(df: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
@@ -54,13 +54,13 @@ def first_values(df: DataFrame, columns: Sequence[str], limit: int) -> DataFrame
     return cells.mapInArrow(run, "column_name string, value string, first_line long")
 
 
-def _number_bits(data: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
-    """Place in the filter of the digits ``data[start : start + length]``."""
+def _number_bits(data: np.ndarray, start: np.ndarray, length: int, bits: int) -> np.ndarray:
+    """Place in a filter of ``bits`` bits of the digits ``data[start : start + length]``."""
     value = np.zeros(len(start), np.uint64)
     for i in range(length):
         value = value * np.uint64(10) + (data[start + i] - 48).astype(np.uint64)
     mixed = (value + np.uint64((length & 63) << 58)) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(64 - FILTER_BITS.bit_length() + 1)).astype(np.int64)
+    return (mixed >> np.uint64(64 - bits.bit_length() + 1)).astype(np.int64)
 
 
 def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,12 +70,12 @@ def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def _each_bit(numbers: DataFrame) -> DataFrame:
+def _each_bit(numbers: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, at = _text_bytes(batch.column(0))
-            size = np.diff(at)
-            bits = [_number_bits(data, at[:-1][size == n], n) for n in np.unique(size).tolist()]
+            length = np.diff(at)
+            bits = [_number_bits(data, at[:-1][length == n], n, size) for n in np.unique(length).tolist()]
             if bits:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(bits))], ["bit"])
 
@@ -83,10 +83,14 @@ def _each_bit(numbers: DataFrame) -> DataFrame:
 
 
 def number_filter(numbers: DataFrame) -> bytes:
-    """A filter that lets all ``numbers`` (texts of ASCII digits, in the only column) pass, and few others."""
-    words = _each_bit(numbers).groupBy((F.col("bit") / 32).cast("int").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("bits"))
-    found = words.toArrow()  # at most FILTER_BITS / 32 rows
-    out = np.zeros(FILTER_BITS // 32, "<u4")
+    """A filter that lets all ``numbers`` (texts of ASCII digits, in the only column) pass, and few others.
+
+    It has about 16 bits for each number, up to ``MOST_BITS`` in all.
+    """
+    size = min(max(LEAST_BITS, 1 << (16 * numbers.count()).bit_length()), MOST_BITS)
+    words = _each_bit(numbers, size).groupBy((F.col("bit") / 32).cast("int").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("bits"))
+    found = words.toArrow()  # at most MOST_BITS / 32 rows
+    out = np.zeros(size // 32, "<u4")
     out[found.column("word").to_numpy()] = found.column("bits").to_numpy()
     return out.tobytes()
 
@@ -96,7 +100,7 @@ def numbers_within(df: DataFrame, columns: Sequence[str], lengths: Sequence[int]
     lengths = sorted(set(lengths))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(np.frombuffer(passing, np.uint8), bitorder="little").astype(bool)
+        held = np.frombuffer(passing, np.uint8)
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -107,7 +111,8 @@ def numbers_within(df: DataFrame, columns: Sequence[str], lengths: Sequence[int]
             row, text = [], []
             for n in lengths:
                 start = np.flatnonzero(count[n:] - count[:-n] == n)
-                start = start[bits[_number_bits(data, start, n)]]
+                bit = _number_bits(data, start, n, 8 * len(held))
+                start = start[(held[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1]
                 row.append(np.searchsorted(at, start, "right") - 1)
                 text += [data[s : s + n].tobytes().decode() for s in start.tolist()]
             lines = batch.column("src_line").take(pa.array(np.concatenate(row)))

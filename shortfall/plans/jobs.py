@@ -459,7 +459,7 @@ def _mentioning(s: Sources, ids: DataFrame) -> DataFrame:
 
 def rows_mentioning_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources.load(spark, source_dir)
-    return _mentioning(s, _harvest(spark, s))
+    return _mentioning(s, stage_table(_harvest(spark, s), "license_ids"))
 
 
 def shared_item_claim_codes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -152,3 +152,14 @@ def test_long_fields_and_wide_records_are_kept(spark):
     df = spark.createDataFrame([("f/1.csv", "other", content)], "file_name string, dataset string, content binary")
     got = {r["record_no"]: r["record"] for r in EX.extract_records(df).collect()}
     assert len(got[1]["a"]) == 200_000 and got[2] == {"a": "2", "b": "3", "extra_1": "4"}
+
+
+def test_number_filter_grows_with_the_ids(spark):
+    from shortfall.functions import scans
+
+    ids = spark.range(10_000_000, 11_000_000).selectExpr("cast(id as string) as variant")
+    passing = scans.number_filter(ids)
+    rows = spark.range(10_990_000, 11_010_000).selectExpr("id as src_line", "cast(id as string) as text")
+    found = {r.src_line for r in scans.numbers_within(rows, ["text"], [8], passing).collect()}
+    assert set(range(10_990_000, 11_000_000)) <= found
+    assert len(found) < 10_000 + 600
