@@ -179,30 +179,25 @@ def best_join_pair(matrix: DataFrame) -> DataFrame:
 
 
 def _marked_columns(df: DataFrame, table: str, limit: int, marker: str) -> DataFrame:
-    """Flagged columns of one table, from two grouped aggregates and no sort.
+    """Flagged columns of one table, from two global aggregates and no sort.
 
     A column is flagged when its earliest non-blank value holding the marker
     is among its first ``limit`` non-blank values, that is, when fewer than
     ``limit`` non-blank values come before it. The first aggregate finds, per
     column, the ``src_line`` of the earliest marked value; the second counts
-    the non-blank values before it. Both combine map-side, so each task sends
-    one row per column whatever the table's size, and no column is ever
-    sorted. Rows that repeat a ``src_line`` are copies, so they are marked
+    the non-blank values before it, in those columns and lines only. Each task
+    sends one row whatever the table's size, and no column is ever sorted. Rows that repeat a ``src_line`` are copies, so they are marked
     alike and count once each, as in file order.
     """
-    cells = long_values(df, table).where(T.blank_to_null("value").isNotNull())
-    first_marked = (
-        cells.where(F.lower("value").contains(marker))
-        .groupBy("column_name")
-        .agg(F.min("src_line").alias("marked_line"))
-    )
-    # One row per column of the table: a bounded broadcast.
-    before = (
-        cells.join(F.broadcast(first_marked), "column_name")
-        .groupBy("column_name", "marked_line")
-        .agg(F.count_if(F.col("src_line") < F.col("marked_line")).alias("before"))
-    )
-    return before.where(F.col("before") < limit).select(F.lit(table).alias("table_name"), "column_name")
+    text = lambda c: F.col(c).cast("string")
+    line = lambda c: F.min(F.when(F.lower(text(c)).contains(marker), F.col("src_line"))).alias(c)
+    # one row, as wide as the table
+    first_marked = {c: n for c, n in df.agg(*map(line, source_cols(df))).first().asDict().items() if n is not None}
+    if not first_marked:
+        return df.sparkSession.createDataFrame([], "table_name string, column_name string")
+    earlier = df.where(F.col("src_line") < max(first_marked.values()))
+    before = earlier.agg(*[F.count_if(T.blank_to_null(text(c)).isNotNull() & (F.col("src_line") < n)).alias(c) for c, n in first_marked.items()])
+    return before.unpivot([], list(first_marked), "column_name", "before").where(F.col("before") < limit).select(F.lit(table).alias("table_name"), "column_name")
 
 
 def detect_id_url_columns(tables: Mapping[str, DataFrame], limit: int = URL_SCAN_LIMIT,

@@ -498,9 +498,8 @@ def sample_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 def joinability_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Broken links among the four sources, one check per row."""
     s = Sources.load(spark, source_dir)
-    ids = _harvest(spark, s)
-    p = Pipeline(s)
-    matched = R.recall_matches(s.recalls, p.master)
+    ids = stage_table(_harvest(spark, s), "license_ids")
+    matched = R.recall_matches(s.recalls, M.product_master(s.items, s.licenses))
     checks = [
         ("shared_codes", SA.shared_codes(s.claims, s.items).agg(F.count("*").alias("m")), 0),
         ("license_ids", ids.agg(F.count("*").alias("m")), 0),
