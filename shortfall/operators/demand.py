@@ -92,16 +92,20 @@ def code_groups(master: DataFrame) -> DataFrame:
     return master.select("drug_code", "shortage_group_key").distinct()
 
 
+def claims_per_code(claims: DataFrame) -> DataFrame:
+    """The two parts of the claimed quantity and the number of claim rows per code and year."""
+    return claims_typed(claims).groupBy("drug_code", "claim_year").agg(
+        F.sum("qty").alias("qty"), F.sum("qty_large").alias("qty_large"), F.count("*").alias("claim_rows")
+    )
+
+
 def linked_claims(claims: DataFrame, master: DataFrame) -> DataFrame:
     """Claims summed per code and year, then linked to their groups.
 
     One row per ``(group, year, code)`` with the two parts of its quantity and
     the number of raw claim rows behind it. Unknown codes drop out.
     """
-    per_code = claims_typed(claims).groupBy("drug_code", "claim_year").agg(
-        F.sum("qty").alias("qty"), F.sum("qty_large").alias("qty_large"), F.count("*").alias("claim_rows")
-    )
-    return per_code.join(code_groups(master), "drug_code")
+    return claims_per_code(claims).join(code_groups(master), "drug_code")
 
 
 def latest_year(linked: DataFrame) -> Column:

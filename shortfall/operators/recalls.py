@@ -82,15 +82,16 @@ def master_match_index(master: DataFrame) -> tuple[DataFrame, DataFrame]:
     return by_key, by_name
 
 
-def recall_matches(recalls: DataFrame, master: DataFrame) -> DataFrame:
+def recall_matches(recalls: DataFrame, master: DataFrame, index: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Distinct ``(src_line, group, confidence)``: ``high`` by license key,
-    ``low`` by name for lines with no key. Nulls never match."""
+    ``low`` by name for lines with no key. Nulls never match. ``index`` is the
+    master's :func:`master_match_index`, if it is at hand already."""
     prepared = _checked(recalls).select(
         "src_line",
         F.array_distinct(T.license_key_list("license_numbers")).alias("keys"),
         T.match_name("product").alias("match_name"),
     )
-    by_key, by_name = master_match_index(master)
+    by_key, by_name = index or master_match_index(master)
     high = (
         prepared.select("src_line", F.explode("keys").alias("license_key"))
         .join(by_key, "license_key")
@@ -104,10 +105,10 @@ def recall_matches(recalls: DataFrame, master: DataFrame) -> DataFrame:
     return high.unionByName(low).distinct()
 
 
-def matched_events(recalls: DataFrame, master: DataFrame) -> DataFrame:
+def matched_events(recalls: DataFrame, master: DataFrame, index: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Matches with the event's date and severity attached."""
     events = recall_events_clean(recalls).dropDuplicates(["src_line"])
-    return recall_matches(recalls, master).join(events, "src_line")
+    return recall_matches(recalls, master, index).join(events, "src_line")
 
 
 def _window_counts(as_of: str | _dt.date) -> list:

@@ -4,7 +4,8 @@ recall lines and claims arrive as files.
 Late rows (dated before rows already seen) need no special handling: the
 features are counts against a fixed as-of date, not event-time windows, so
 every row is folded in whenever it arrives and nothing is dropped by a
-watermark. The master is a static table joined to each micro-batch.
+watermark. The master is a static table: what recalls are matched by is taken
+from it once per run, and claims meet it only after all batches are summed.
 """
 
 from __future__ import annotations
@@ -17,21 +18,24 @@ from pyspark.sql import functions as F
 from shortfall.functions.dates import as_date
 from shortfall.operators import demand as D
 from shortfall.operators import recalls as R
+from shortfall.session import stage_table
 from shortfall.streaming.deltas import read_deltas, run_to_end
 
 RECALL_DELTA_SCHEMA = (
     "shortage_group_key string, c12 bigint, c24 bigint, severe boolean, latest date, any_high boolean"
 )
-CLAIM_DELTA_SCHEMA = "shortage_group_key string, claim_year int, drug_code string, qty decimal(38,12), qty_large double"
+CLAIM_DELTA_SCHEMA = "claim_year int, drug_code string, qty decimal(38,12), qty_large double"
 
 
 def recall_partials(master: DataFrame, as_of: str | _dt.date):
     """Per-group partial recall features of one micro-batch. Recall lines are
     disjoint between batches, so counts add up across epochs."""
     a = as_date(as_of)
+    by_key, by_name = R.master_match_index(master)
+    index = stage_table(by_key, "match_keys"), stage_table(by_name, "match_names")
 
     def partials(batch: DataFrame) -> DataFrame:
-        m = R.matched_events(batch, master)
+        m = R.matched_events(batch, master, index)
         d = F.col("recall_date")
         return m.groupBy("shortage_group_key").agg(
             F.count_distinct(F.when(d.between(F.add_months(a, -12), a), F.col("src_line"))).alias("c12"),
@@ -74,26 +78,22 @@ def stream_recall_features(spark: SparkSession, recall_stream: DataFrame, master
     return recall_features_from_deltas(spark, sink_dir, master)
 
 
-def claim_partials(master: DataFrame):
-    """Per ``(group, year, code)`` quantity of one micro-batch of claims."""
+def claim_partials(batch: DataFrame) -> DataFrame:
+    """Per ``(year, code)`` quantity of one micro-batch of claims."""
+    return D.claims_per_code(batch).select("claim_year", "drug_code", "qty", "qty_large")
 
-    def partials(batch: DataFrame) -> DataFrame:
-        return D.linked_claims(batch, master).select("shortage_group_key", "claim_year", "drug_code", "qty", "qty_large")
-
-    return partials
 
-
-def annual_demand_from_deltas(spark: SparkSession, sink_dir: str) -> DataFrame:
+def annual_demand_from_deltas(spark: SparkSession, sink_dir: str, master: DataFrame) -> DataFrame:
     """Current claimed quantity and distinct codes per group and year."""
-    per_code = read_deltas(spark, sink_dir, CLAIM_DELTA_SCHEMA).groupBy(
-        "shortage_group_key", "claim_year", "drug_code"
-    ).agg(F.sum("qty").alias("qty"), F.sum("qty_large").alias("qty_large"))
-    return D.annual_group_demand_table(per_code)
+    per_code = read_deltas(spark, sink_dir, CLAIM_DELTA_SCHEMA).groupBy("claim_year", "drug_code").agg(
+        F.sum("qty").alias("qty"), F.sum("qty_large").alias("qty_large")
+    )
+    return D.annual_group_demand_table(per_code.join(D.code_groups(master), "drug_code"))
 
 
 def stream_annual_demand(spark: SparkSession, claims_stream: DataFrame, master: DataFrame,
                          sink_dir: str, checkpoint_dir: str) -> DataFrame:
     """Fold every available claims file into the demand deltas, then return
     the current annual demand per group."""
-    run_to_end(claims_stream, claim_partials(master), sink_dir, checkpoint_dir)
-    return annual_demand_from_deltas(spark, sink_dir)
+    run_to_end(claims_stream, claim_partials, sink_dir, checkpoint_dir)
+    return annual_demand_from_deltas(spark, sink_dir, master)

@@ -37,3 +37,9 @@ def test_claims_stream_matches_batch(spark, data_dir, tmp_dir):
     got = SJ.stream_annual_demand(spark, stream, master, sink, ckpt)
     want = D.annual_group_demand_table(D.linked_claims(src.claims, master))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_claims_are_linked_once_and_not_per_batch(spark):
+    claims = spark.createDataFrame([(1, "113", "A", "2"), (2, "113", "A", "3"), (3, "113", "B", "4")], "src_line long, claim_year string, drug_code string, qty_total string")
+    sums = {(r.claim_year, r.drug_code): float(r.qty) for r in SJ.claim_partials(claims).collect()}
+    assert sums == {(113, "A"): 5.0, (113, "B"): 4.0}
