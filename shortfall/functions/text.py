@@ -114,13 +114,13 @@ def license_key(c: Column | str) -> Column:
     Null when fewer than five digits exist. The series prefix of a license
     number is deliberately ignored, so different licenses can share a key.
     """
-    digits = F.regexp_replace(_col(c), r"(?U)\D", "")
-    return F.when(F.length(digits) >= 5, F.substring(digits, -5, 5))
+    digits = F.regexp_replace(_col(c), r"(?U)\D+", "")
+    return F.nullif(F.regexp_extract(digits, ".{5}$", 0), F.lit(""))
 
 
 def license_key_expr(x: Column) -> Column:
     """:func:`license_key` for a lambda variable inside ``transform``."""
-    digits = F.regexp_replace(x, r"(?U)\D", "")
+    digits = F.regexp_replace(x, r"(?U)\D+", "")
     return F.when(F.length(digits) >= 5, F.substring(digits, -5, 5))
 
 

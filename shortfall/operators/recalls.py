@@ -82,16 +82,15 @@ def master_match_index(master: DataFrame) -> tuple[DataFrame, DataFrame]:
     return by_key, by_name
 
 
-def recall_matches(recalls: DataFrame, master: DataFrame, index: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+def recall_matches(recalls: DataFrame, master: DataFrame) -> DataFrame:
     """Distinct ``(src_line, group, confidence)``: ``high`` by license key,
-    ``low`` by name for lines with no key. Nulls never match. ``index`` is the
-    master's :func:`master_match_index`, if it is at hand already."""
+    ``low`` by name for lines with no key. Nulls never match."""
     prepared = _checked(recalls).select(
         "src_line",
         F.array_distinct(T.license_key_list("license_numbers")).alias("keys"),
         T.match_name("product").alias("match_name"),
     )
-    by_key, by_name = index or master_match_index(master)
+    by_key, by_name = master_match_index(master)
     high = (
         prepared.select("src_line", F.explode("keys").alias("license_key"))
         .join(by_key, "license_key")
@@ -105,10 +104,43 @@ def recall_matches(recalls: DataFrame, master: DataFrame, index: tuple[DataFrame
     return high.unionByName(low).distinct()
 
 
-def matched_events(recalls: DataFrame, master: DataFrame, index: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+def matched_events(recalls: DataFrame, master: DataFrame) -> DataFrame:
     """Matches with the event's date and severity attached."""
     events = recall_events_clean(recalls).dropDuplicates(["src_line"])
-    return recall_matches(recalls, master, index).join(events, "src_line")
+    return recall_matches(recalls, master).join(events, "src_line")
+
+
+def recalls_by_match(recalls: DataFrame, as_of: str | _dt.date) -> DataFrame:
+    """Recall lines summed by what they match groups with: their set of license
+    keys or, for lines with no key, their name.
+
+    ``c12`` and ``c24`` count the lines dated within the trailing 12 and 24
+    months. Sums of disjoint recall lines add up.
+    """
+    a = as_date(as_of)
+    keys = F.array_sort(F.array_distinct(T.license_key_list("license_numbers")))
+    lines = _checked(recalls).where(F.col("src_line").isNotNull()).dropDuplicates(["src_line"]).select(
+        keys.alias("keys"),
+        T.match_name("product").alias("match_name"),
+        notice_date("notice_date").alias("d"),
+        T.severity_flag("recall_level").alias("is_severe"),
+    )
+    lines = lines.withColumn("match_name", F.when(F.size("keys") == 0, F.col("match_name")))
+    return lines.where((F.size("keys") > 0) | F.col("match_name").isNotNull()).groupBy("keys", "match_name").agg(
+        F.count_if(F.col("d").between(F.add_months(a, -12), a)).alias("c12"),
+        F.count_if(F.col("d").between(F.add_months(a, -24), a)).alias("c24"),
+        F.bool_or("is_severe").alias("severe"),
+        F.max("d").alias("latest"),
+    )
+
+
+def matched_sums(sums: DataFrame, master: DataFrame) -> DataFrame:
+    """Rows of :func:`recalls_by_match` with each group that they match, once, and the confidence."""
+    by_key, by_name = master_match_index(master)
+    high = sums.withColumn("license_key", F.explode("keys")).join(by_key, "license_key").dropDuplicates(["keys", "shortage_group_key"])
+    low = sums.where("match_name is not null").join(by_name, "match_name")
+    columns = ["shortage_group_key", "c12", "c24", "severe", "latest"]
+    return high.select(*columns, F.lit("high").alias("match_confidence")).union(low.select(*columns, F.lit("low")))
 
 
 def _window_counts(as_of: str | _dt.date) -> list:

@@ -4,8 +4,8 @@ recall lines and claims arrive as files.
 Late rows (dated before rows already seen) need no special handling: the
 features are counts against a fixed as-of date, not event-time windows, so
 every row is folded in whenever it arrives and nothing is dropped by a
-watermark. The master is a static table: what recalls are matched by is taken
-from it once per run, and claims meet it only after all batches are summed.
+watermark. The master is a static table: recalls and claims meet it only after
+all batches are summed.
 """
 
 from __future__ import annotations
@@ -15,48 +15,20 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.functions.dates import as_date
 from shortfall.operators import demand as D
 from shortfall.operators import recalls as R
-from shortfall.session import stage_table
 from shortfall.streaming.deltas import read_deltas, run_to_end
 
-RECALL_DELTA_SCHEMA = (
-    "shortage_group_key string, c12 bigint, c24 bigint, severe boolean, latest date, any_high boolean"
-)
+RECALL_DELTA_SCHEMA = "keys array<string>, match_name string, c12 bigint, c24 bigint, severe boolean, latest date"
 CLAIM_DELTA_SCHEMA = "claim_year int, drug_code string, qty decimal(38,12), qty_large double"
 
 
-def recall_partials(master: DataFrame, as_of: str | _dt.date):
-    """Per-group partial recall features of one micro-batch. Recall lines are
-    disjoint between batches, so counts add up across epochs."""
-    a = as_date(as_of)
-    by_key, by_name = R.master_match_index(master)
-    index = stage_table(by_key, "match_keys"), stage_table(by_name, "match_names")
-
-    def partials(batch: DataFrame) -> DataFrame:
-        m = R.matched_events(batch, master, index)
-        d = F.col("recall_date")
-        return m.groupBy("shortage_group_key").agg(
-            F.count_distinct(F.when(d.between(F.add_months(a, -12), a), F.col("src_line"))).alias("c12"),
-            F.count_distinct(F.when(d.between(F.add_months(a, -24), a), F.col("src_line"))).alias("c24"),
-            F.coalesce(F.bool_or("is_severe"), F.lit(False)).alias("severe"),
-            F.max("recall_date").alias("latest"),
-            F.bool_or(F.col("match_confidence") == "high").alias("any_high"),
-        )
-
-    return partials
-
-
 def recall_features_from_deltas(spark: SparkSession, sink_dir: str, master: DataFrame) -> DataFrame:
     """Current recall features for every master group from all committed epochs."""
-    per_group = read_deltas(spark, sink_dir, RECALL_DELTA_SCHEMA).groupBy("shortage_group_key").agg(
-        F.sum("c12").alias("c12"),
-        F.sum("c24").alias("c24"),
-        F.bool_or("severe").alias("severe"),
-        F.max("latest").alias("latest"),
-        F.bool_or("any_high").alias("any_high"),
-    )
+    totals = [F.sum("c12").alias("c12"), F.sum("c24").alias("c24"), F.bool_or("severe").alias("severe"), F.max("latest").alias("latest")]
+    sums = read_deltas(spark, sink_dir, RECALL_DELTA_SCHEMA).groupBy("keys", "match_name").agg(*totals)
+    any_high = F.bool_or(F.col("match_confidence") == "high").alias("any_high")
+    per_group = R.matched_sums(sums, master).groupBy("shortage_group_key").agg(*totals, any_high)
     groups = master.select("shortage_group_key").distinct()
     return groups.join(per_group, "shortage_group_key", "left").select(
         "shortage_group_key",
@@ -74,7 +46,7 @@ def stream_recall_features(spark: SparkSession, recall_stream: DataFrame, master
                            as_of: str | _dt.date, sink_dir: str, checkpoint_dir: str) -> DataFrame:
     """Fold every available recall file into the feature deltas, then return
     the current features."""
-    run_to_end(recall_stream, recall_partials(master, as_of), sink_dir, checkpoint_dir)
+    run_to_end(recall_stream, lambda batch: R.recalls_by_match(batch, as_of), sink_dir, checkpoint_dir)
     return recall_features_from_deltas(spark, sink_dir, master)
 
 
