@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C1B  # odd, and 3 modulo 8, which keeps the order of powers high
 _INVERSE = pow(_BASE, -1, 1 << 64)

@@ -7,6 +7,8 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +81,26 @@ def work_dir(spark: SparkSession, source_dir: str, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/shortfall/{tag}/{purpose}"
 
 
+ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand Python workers about 2 MB at a time, unless the session has a limit of its own.
+
+    By default a batch has 10,000 rows, which for long texts takes tens of
+    megabytes in every task, once in the JVM and once in the worker.
+    """
+    own = spark.conf.get(ARROW_BYTES, None)
+    if own is None:
+        spark.conf.set(ARROW_BYTES, str(1 << 21))
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(ARROW_BYTES)
+
+
 _stages: list[tuple[SparkSession, str]] = []
 
 
@@ -107,7 +129,8 @@ def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/shortfall/stages/{purpose}-{uuid.uuid4().hex}"
     _stages.append((spark, path))
-    df.write.parquet(path)
+    with small_batches(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
