@@ -15,7 +15,8 @@ the first of them only, their center; what is linked that way is one component
 already. Two members that
 the center does not link can still be alike, but only if they have enough of the
 center in common, or n-grams that the center lacks. A prefix of those n-grams
-finds such pairs, which edits made one by one hardly ever form.
+finds such pairs, which edits made one by one hardly ever form; they too are
+compared only as far as their histograms leave it open.
 """
 
 from __future__ import annotations
@@ -194,8 +195,11 @@ def histograms(docs: DataFrame, n: int) -> DataFrame:
     return docs.select("doc_id", "text").transform(map_batches, run, "doc_id long, bins binary")
 
 
-def possible_links(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The ``center, member`` of ``pairs`` that may link: two sets have no more in common than the smaller count in each range."""
+def possible_links(docs: DataFrame, pairs: DataFrame, n: int, percent: int, bins: DataFrame | None = None) -> DataFrame:
+    """The ``center, member`` of ``pairs`` that may link: two sets have no more in common than the smaller count in each range.
+
+    ``bins`` are the documents' :func:`histograms`, if they are at hand already.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,7 +210,7 @@ def possible_links(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> D
                 keep[i] = (100 + percent) * np.minimum(x, y).sum() >= percent * (x.sum() + y.sum())
             yield batch.select(["center", "member"]).filter(pa.array(keep))
 
-    bins = stage_table(histograms(docs, n), "histograms")
+    bins = stage_table(histograms(docs, n), "histograms") if bins is None else bins
     of = lambda node, name: bins.select(F.col("doc_id").alias(node), F.col("bins").alias(name))
     both = pairs.join(of("center", "x"), "center").join(of("member", "y"), "member")
     return both.select("center", "member", "x", "y").transform(map_batches, run, "center long, member long").distinct()
@@ -320,7 +324,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     links = lambda pairs: pairs.where(close).select(F.col("center").alias("a"), F.col("member").alias("b"))
 
     met = stage_table(shared_fragments(alone, n, percent), "met")
-    possible = stage_table(possible_links(alone, met.select("center", "member").distinct(), n, percent), "possible")
+    bins = stage_table(histograms(alone, n), "histograms")
+    possible = stage_table(possible_links(alone, met.select("center", "member").distinct(), n, percent, bins), "possible")
     linked = stage_table(links(overlaps(docs, possible, n)), "linked")
     labels = stage_table(components(linked), "labels")
     # only where the center of a large group has several members, and one that it does not link
@@ -328,9 +333,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     open_centers = stars.groupBy("center").agg(F.count("*").alias("members"), F.bool_or(F.col("close").isNull()).alias("open")).where("members > 1 and open")
     several = stage_table(stars.join(open_centers, "center").select("center", "member"), "several")
     lacking = stage_table(overlaps(docs, several, n, percent), "lacking")
-    rest = stage_table(unlinked_pairs(lacking, labels, percent), "rest")
+    rest = stage_table(possible_links(alone, unlinked_pairs(lacking, labels, percent), n, percent, bins), "rest")
     joined = components(linked.union(links(overlaps(docs, rest, n))))
-    remove_stages(docs.sparkSession, [firsts, met, possible, linked, labels, several, lacking, rest])
+    remove_stages(docs.sparkSession, [firsts, met, bins, possible, linked, labels, several, lacking, rest])
 
     named = F.col("doc_id").isNotNull()
     return (
