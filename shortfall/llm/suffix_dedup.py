@@ -203,11 +203,11 @@ def crowded_strings(cut: DataFrame, length: int) -> DataFrame:
     return spans.union(by_id(strings, again, "string").select("doc_id", "span"))
 
 
-def repeated_strings(cut: DataFrame, length: int, share: int = 200_000) -> DataFrame:
+def repeated_strings(cut: DataFrame, length: int, share: int = 25_000) -> DataFrame:
     """``doc_id, span`` of repeats within blocks (a written table); ``span`` is start * 2^32 + end.
 
-    A task orders about ``share`` blocks at a time. Cores with more than ``CROWD``
-    blocks are left to ``crowded_strings``.
+    A task orders about ``share`` blocks at a time, each of which takes 2.5 KB
+    meanwhile. Cores with more than ``CROWD`` blocks are left to ``crowded_strings``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

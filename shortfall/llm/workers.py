@@ -43,6 +43,7 @@ def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
     def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from run(batches)
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()  # what NumPy and Python have freed
 
     send_package(df.sparkSession)
     return df.mapInArrow(run_and_release, schema)
