@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shortfall.llm.graph import by_id, components
@@ -274,6 +274,23 @@ def overlaps(docs: DataFrame, pairs: DataFrame, n: int, percent: int | None = No
     )
 
 
+def _with_component(stars: DataFrame, labels: DataFrame) -> DataFrame:
+    return stars.join(labels.withColumnRenamed("node", "member"), "member", "left").withColumn("component", F.coalesce("component", "member"))
+
+
+def open_groups(met: DataFrame, labels: DataFrame) -> DataFrame:
+    """``center, member`` of the large groups in which members may still have to be linked.
+
+    Links join components only, so a group that lies in one component is done.
+    So is one whose members all met under the same earlier center.
+    """
+    spread = _with_component(met.where("large"), labels).groupBy("center").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    stars = met.where("large").join(spread.where("low < high"), "center").select("center", "member")
+    stars = stage_table(stars.withColumn("first", F.min("center").over(Window.partitionBy("member"))), "open-stars")
+    firsts = stars.groupBy("center").agg(F.min("first").alias("low"), F.max("first").alias("high"))
+    return stars.join(firsts.where("low < high or low = center"), "center").select("center", "member")
+
+
 def unlinked_pairs(stars: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """``center, member``: pairs of members of one center, in different components, that may link although the center does not link one of them.
 
@@ -281,10 +298,9 @@ def unlinked_pairs(stars: DataFrame, labels: DataFrame, percent: int) -> DataFra
     shares one of those in ``extra``. That holds for any center the two have, so
     only the first of those is asked.
     """
-    centers = stars.groupBy("member").agg(F.collect_set("center").alias("centers"))
-    first = F.filter("centers", lambda c: c < F.col("center")).alias("earlier")
-    stars = stars.join(centers, "member").select(*stars.columns, first)
-    named = stars.join(labels.withColumnRenamed("node", "member"), "member", "left").withColumn("component", F.coalesce("component", "member"))
+    centers = F.collect_set("center").over(Window.partitionBy("member"))
+    # a written table, as it is read several times below
+    named = stage_table(_with_component(stars.withColumn("earlier", F.filter(centers, lambda c: c < F.col("center"))), labels), "named")
     alone = (100 + percent) * F.col("common") < percent * (F.col("n_center") + F.col("n_member"))
     apart = (F.col("x.component") != F.col("y.component")) & ~F.arrays_overlap("x.earlier", "y.earlier")
     pair = [F.greatest("x.member", "y.member").alias("member"), F.least("x.member", "y.member").alias("center")]
@@ -328,10 +344,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     possible = stage_table(possible_links(alone, met.select("center", "member").distinct(), n, percent, bins), "possible")
     linked = stage_table(links(overlaps(docs, possible, n)), "linked")
     labels = stage_table(components(linked), "labels")
-    # only where the center of a large group has several members, and one that it does not link
-    stars = met.where("large").join(linked.select(F.col("a").alias("center"), F.col("b").alias("member"), F.lit(True).alias("close")), ["center", "member"], "left")
-    open_centers = stars.groupBy("center").agg(F.count("*").alias("members"), F.bool_or(F.col("close").isNull()).alias("open")).where("members > 1 and open")
-    several = stage_table(stars.join(open_centers, "center").select("center", "member"), "several")
+    several = stage_table(open_groups(met, labels), "several")
     lacking = stage_table(overlaps(docs, several, n, percent), "lacking")
     rest = stage_table(possible_links(alone, unlinked_pairs(lacking, labels, percent), n, percent, bins), "rest")
     joined = components(linked.union(links(overlaps(docs, rest, n))))
