@@ -42,12 +42,15 @@ def byte_letters() -> dict[str, int]:
 
 
 class Table:
-    """Look up many 64-bit keys at once; a missing key gives ``missing``."""
+    """Look up many 64-bit keys at once; a missing key gives ``missing``. There is room for ``room`` keys at least."""
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray, missing: int) -> None:
-        bits = max(4, (4 * len(keys)).bit_length())
+    def __init__(self, keys: np.ndarray, values: np.ndarray, missing: int, room: int = 0) -> None:
+        bits = max(4, (4 * len(keys)).bit_length(), (2 * room).bit_length())
         self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
         self.keys, self.values = np.full(1 << bits, -1, np.int64), np.full(1 << bits, missing, np.int32)
+        self.add(keys, values)
+
+    def add(self, keys: np.ndarray, values: np.ndarray) -> None:
         at, left = self._slot(keys), np.arange(len(keys))
         while len(left):
             free = left[self.keys[at[left]] < 0]
@@ -273,7 +276,7 @@ class Vocabulary:
         return out
 
     def encode(self, texts: list[str], known: WordIds, split: Callable[[str], list[str]]) -> list[bytes]:
-        """Packed ids of whole texts; ``split`` cuts what lies between added tokens into words."""
+        """Packed ids of whole texts; ``split`` readies what lies between added tokens for ``known``, as its words or otherwise."""
         if not any(token in text for token in self.added for text in texts):
             return known.texts(list(map(split, texts)))
         parts = [self.special.split(text) for text in texts]

@@ -12,20 +12,18 @@ from __future__ import annotations
 
 import hashlib
 import os
-import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shortfall.llm.bpe import Vocabulary
 from shortfall.llm.textscan import slices
-from shortfall.llm.wordids import WordIds, packed
+from shortfall.llm.wordtable import WordTable, fold
 from shortfall.llm.workers import map_batches
 from shortfall.session import stage_table
 
@@ -128,28 +126,18 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return ranked.transform(map_batches, place, f"{fields}, sequence_id long, offset long")
 
 
-# How the vocabulary splits lower-cased text before merging; white space is dropped.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+_loaded: dict[str, tuple[Vocabulary, WordTable]] = {}
 
-_loaded: dict[str, tuple[Vocabulary, WordIds]] = {}
 
-
-def _vocabulary(spec: str) -> tuple[Vocabulary, WordIds]:
+def _vocabulary(spec: str) -> tuple[Vocabulary, WordTable]:
     """The vocabulary of a tokenizer file's content, read once in each worker process."""
     name = hashlib.sha256(spec.encode()).hexdigest()
     if name not in _loaded:
         v = Vocabulary(spec)
-        _loaded[name] = v, WordIds(lambda words: packed(*v.merge_many([w.encode() for w in words])))
+        _loaded[name] = v, WordTable(v.merge_many)
     return _loaded[name]
 
 
-def split_words(text: str) -> list[str]:
-    """The words that the vocabulary's scheme encodes one by one: composed letters, in lower case."""
-    text = unicodedata.normalize("NFC", text)
-    # lower() gives a final sigma its own form; the scheme goes letter by letter
-    return PIECES.findall("".join(map(str.lower, text)) if "\u03a3" in text else text.lower())
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """The token runs to pack: ``doc_id, piece, start, length, ids_crc32``.
 
@@ -164,7 +152,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v, known = _vocabulary(spec)
         for part in slices(batches):
-            texts = v.encode([t or "" for t in part.column("text").to_pylist()], known, split_words)
+            texts = v.encode([t or "" for t in part.column("text").to_pylist()], known, fold)
             rows = [
                 (i, n, a // 4, len(ids[a : a + step]) // 4, zlib.crc32(ids[a : a + step]))
                 for i, ids in enumerate(x + end for x in texts)
@@ -183,7 +171,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each document's tokens lie in sequences of at most ``CAPACITY`` tokens."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(token_pieces(docs, path))
+    # written first, so that a task never needs a second worker for the next step, which would load the vocabulary too
+    return pack(stage_table(token_pieces(docs, path), "token-pieces"))
 
 
 def document_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -78,9 +78,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def span_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
     """Keys of the byte strings ``data[start:end]``; with ``fold_case``, A-Z count as a-z."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_FOLDED if fold_case else _BYTES)[data] * _power("up", len(data)), out=sums[1:])
-    return mix((sums[end] - sums[start]) * _power("down", len(data) + 1)[start] + (end - start).astype(np.uint64))
+    return keys_between((_FOLDED if fold_case else _BYTES)[data], start, end)
+
+
+def keys_between(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Keys of the runs ``values[start:end]`` of random odd numbers that stand for letters."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power("up", len(values)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * _power("down", len(values) + 1)[start] + (end - start).astype(np.uint64))
 
 
 def words(data: np.ndarray, at: np.ndarray, fold_case: bool = False) -> Words:
