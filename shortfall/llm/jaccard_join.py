@@ -35,6 +35,7 @@ from shortfall.session import remove_stages, stage_table
 
 OVERLAP_FRAGMENTS = 4
 SMALL_GROUP = 8
+LOOK_AHEAD = 64
 
 
 def gram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -221,7 +222,9 @@ def overlaps(docs: DataFrame, pairs: DataFrame, n: int, percent: int | None = No
 
     With ``percent``, ``extra`` are the first of the member's n-grams that the
     center lacks, as many as the member may lack of a linked partner, and one
-    more; half of each key is enough to find who shares them.
+    more; half of each key is enough to find who shares them. Those that several
+    of a center's first members have come last, in one order for all its members:
+    what an edited center lacks, nearly all of them share.
     """
     most_lacking = lambda size: 0 if percent is None else size - -(-percent * size // 100) + 1
 
@@ -238,32 +241,40 @@ def overlaps(docs: DataFrame, pairs: DataFrame, n: int, percent: int | None = No
             )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, own, size, seen, held = ["center", "member", "fragment", "n_center", "n_member", "common"], None, 0, None, None
+        names, own, size, seen, held, usual = ["center", "member", "fragment", "n_center", "n_member", "common"], None, 0, None, None, None
         for batch in batches:
-            out, extra = [], []
+            out, extra, last = [], [], []
             lists = batch.column("grams")
             edge, values = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)
-            for i, (center, fragment, member, n_member) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("center", "fragment", "member", "n_member")))):
+            rows = list(zip(*(batch.column(c).to_pylist() for c in ("center", "fragment", "member", "n_member"))))
+            for i, (center, fragment, member, n_member) in enumerate(rows):
                 here = values[edge[i] : edge[i + 1]]
                 if center == member:
-                    own, size, held = (center, fragment), n_member, np.append(here, np.uint64(2**64 - 1))
+                    own, size, held, usual = (center, fragment), n_member, np.append(here, np.uint64(2**64 - 1)), None
                 elif own == (center, fragment) and seen != (center, fragment, member):
                     both = held[np.searchsorted(held[:-1], here)] == here
                     out.append((center, member, fragment, size, n_member, int(both.sum())))
-                    extra.append(here[~both][: most_lacking(n_member)].astype(np.uint32).view(np.int32))
+                    if usual is None:
+                        ahead = [values[edge[k] : edge[k + 1]] for k in range(i, min(i + LOOK_AHEAD, len(rows))) if rows[k][:2] == own] if percent else []
+                        found, times = np.unique(np.concatenate([here[:0], *ahead]), return_counts=True)
+                        usual = np.append(found[times > 1], np.uint64(2**64 - 1))
+                    lacks = here[~both]
+                    late = usual[np.searchsorted(usual[:-1], lacks)] == lacks
+                    for kept, grams in ((extra, lacks[~late]), (last, lacks[late])):
+                        kept.append(grams[: most_lacking(n_member)].astype(np.uint32).view(np.int32))
                 seen = (center, fragment, member)
             if out:
-                edge = pa.array(np.append(0, np.cumsum(list(map(len, extra)))).astype(np.int32))
-                columns = [*map(pa.array, np.array(out, np.int64).T), pa.ListArray.from_arrays(edge, pa.array(np.concatenate(extra)))]
-                yield pa.RecordBatch.from_arrays(columns, [*names, "extra"])
+                joined = [pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(list(map(len, x)))).astype(np.int32)), pa.array(np.concatenate(x))) for x in (extra, last)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, np.array(out, np.int64).T), *joined], [*names, "extra", "last"])
 
     wanted = stage_table(pairs.select("center", "member").union(pairs.select("center", "center").distinct()), "wanted")
     ids = stage_table(wanted.select(F.col("member").alias("doc_id")).distinct(), "ids")
     sets = by_id(docs.select("doc_id", "text"), ids, "doc_id", "left_semi").transform(map_batches, cut, "member long, fragment int, n_member long, grams array<long>")
     order = ["center", "fragment", F.col("member") != F.col("center"), "member"]
     dealt = by_id(sets, wanted, "member").repartition("center", "fragment").sortWithinPartitions(*order)
-    partial = dealt.transform(map_batches, count, "center long, member long, fragment long, n_center long, n_member long, common long, extra array<int>")
-    lacking = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("fragment", "extra"))), lambda x: x.extra))
+    partial = dealt.transform(map_batches, count, "center long, member long, fragment long, n_center long, n_member long, common long, extra array<int>, last array<int>")
+    in_order = lambda name: F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("fragment", name))), lambda x: x[name]))
+    lacking = F.concat(in_order("extra"), in_order("last"))
     counted = partial.groupBy("center", "member", "n_center", "n_member")
     if percent is None:
         return counted.agg(F.sum("common").alias("common"))
@@ -295,8 +306,9 @@ def unlinked_pairs(stars: DataFrame, labels: DataFrame, percent: int) -> DataFra
     """``center, member``: pairs of members of one center, in different components, that may link although the center does not link one of them.
 
     Of a linked pair, both share enough n-grams with the center, or the pair
-    shares one of those in ``extra``. That holds for any center the two have, so
-    only the first of those is asked.
+    shares one of those in ``extra``. What comes before the first they share, the
+    other one lacks, so it stands early in both. That holds for any center the two
+    have, so only the first of those is asked.
     """
     centers = F.collect_set("center").over(Window.partitionBy("member"))
     # a written table, as it is read several times below
@@ -314,10 +326,11 @@ def unlinked_pairs(stars: DataFrame, labels: DataFrame, percent: int) -> DataFra
     on = (F.col("x.center") == F.col("y.center")) & (F.col("x.n") == F.col("y.n_member")) & (F.col("x.c") == F.col("y.common")) & apart
     counted = x.join(named.alias("y"), on).select(*pair)
 
-    grams = named.select("center", "member", "component", "n_member", "earlier", alone.alias("alone"), F.explode("extra").alias("gram"))
+    grams = named.select("center", "member", "component", "n_member", "earlier", alone.alias("alone"), F.posexplode("extra").alias("before", "gram"))
     x, y = grams.where("alone").alias("x"), grams.alias("y")
-    sizes = 100 * F.least("x.n_member", "y.n_member") >= percent * F.greatest("x.n_member", "y.n_member")
-    shared = x.join(y, (F.col("x.center") == F.col("y.center")) & (F.col("x.gram") == F.col("y.gram")) & apart & sizes).select(*pair)
+    left = F.least(F.col("x.n_member") - F.col("x.before"), F.col("y.n_member") - F.col("y.before"))
+    early = (100 + percent) * left >= percent * (F.col("x.n_member") + F.col("y.n_member"))
+    shared = x.join(y, (F.col("x.center") == F.col("y.center")) & (F.col("x.gram") == F.col("y.gram")) & apart & early).select(*pair)
     return counted.union(shared).distinct()
 
 
