column_overlap_matrix: strip only cells with white space at an end

Symptom: comparing the columns of claims and items took 843 CPU seconds per GB of input, nearly all of it in the two scans.
Evidence: each cell was stripped up to three times, in a filter for blanks and again for its value, and stripping walks the whole text; the item scan took 51 s of JVM CPU, the claim scan 25 s.
Fix: look at a cell's first and last character and strip only where one is white space; blanks are left out when shared values are counted, so no filter works out every cell a second time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1355 -> 778 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 80 -> 36 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7910 -> 3749 s, shuffle 4.88 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 5.52 GB, longest task 129 -> 52 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1558 -> 658 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 88 -> 30 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -139,12 +139,15 @@ def candidate_join_columns(tables: Mapping[str, DataFrame], min_values: int = KE
 
 
 def _distinct_stripped(df: DataFrame, table: str) -> DataFrame:
-    return (
-        long_values(df, table)
-        .select("column_name", T.blank_to_null("value").alias("value"))
-        .where(F.col("value").isNotNull())
-        .distinct()
-    )
+    """Each column's distinct stripped values; blank ones count as ``""``.
+
+    Stripping a text costs far more than looking at its ends, so only texts with
+    white space there are stripped. The value is never null: Spark would look for
+    nulls before a join, and work out every cell once more for that.
+    """
+    value, white = F.col("value"), lambda c: c.isin(*T.WS_CHARS)
+    stripped = F.when(white(F.left(value, F.lit(1))) | white(F.right(value, F.lit(1))), T.strip(value)).otherwise(value)
+    return long_values(df, table).where("value is not null").select("column_name", F.coalesce(stripped, F.lit("")).alias("value")).distinct()
 
 
 def column_overlap_matrix(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -157,7 +160,7 @@ def column_overlap_matrix(left: DataFrame, right: DataFrame) -> DataFrame:
     spark = left.sparkSession
     lv = _distinct_stripped(left, "left").withColumnRenamed("column_name", "left_column")
     rv = _distinct_stripped(right, "right").withColumnRenamed("column_name", "right_column")
-    shared = lv.join(rv, "value").groupBy("left_column", "right_column").agg(F.count("*").alias("shared"))
+    shared = lv.join(rv, "value").groupBy("left_column", "right_column").agg(F.count_if(F.col("value") != "").alias("shared"))
     pairs = spark.createDataFrame(
         [(lc, i, rc, j) for i, lc in enumerate(source_cols(left)) for j, rc in enumerate(source_cols(right))],
         "left_column string, left_pos int, right_column string, right_pos int",

@@ -45,6 +45,16 @@ def test_overlap_matrix_and_best_pair(spark):
     assert [(b["left_column"], b["right_column"], b["shared"]) for b in best] == [("code", "c1", 1)]
 
 
+def test_overlap_looks_at_each_cell_once(spark):
+    # made-up cells: the same value with and without white space around it, blanks on both sides, nulls
+    left = spark.createDataFrame([("A1", None, 0), (" A1", " ", 1), ("A1\t", "", 1), ("", None, 2)], "code string, other string, src_line bigint")
+    right = spark.createDataFrame([("A1", None, 0), ("A1 ", "\u3000", 1), (" ", "a1", 2)], "c1 string, c2 string, src_line bigint")
+    matrix = PR.column_overlap_matrix(left, right)
+    assert {(r["left_column"], r["right_column"]): r["shared"] for r in matrix.collect()} == {("code", "c1"): 1, ("code", "c2"): 0, ("other", "c1"): 0, ("other", "c2"): 0}
+    filters = [x for x in matrix._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x]
+    assert filters and not any("trim(" in x for x in filters)
+
+
 def test_rows_mentioning_ids_equals_brute_force(spark):
     rnd = random.Random(3)
     # Made-up license rows with digit-bearing text in several columns.
