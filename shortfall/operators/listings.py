annual_spend: shuffle only what decides groups and claimed years' prices

Symptom: on 0.10 GB of input, annual_spend wrote and read 399 MB of shuffle.
Evidence: current item versions (73 MB) carried names and vendors that no result needs; price periods were dealt twice (142 MB), with their dates in them twice and with years that have no claims.
Fix: build the master from the columns that decide a product's group, leave out price records before the first or after the last claimed year, and send each date once; records without a day are dropped after the aggregation, so dates are no longer worked out twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1648 -> 996 s, shuffle 3.89 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.65 GB, longest task 71 -> 25 s, peak JVM execution memory of a task 671 -> 470 MB; at 6 GB of input CPU 8918 -> 4476 s, shuffle 26.59 -> 22.30 GB, spill 8.45 -> 0.00 GB, read 4.43 -> 3.89 GB, longest task 121 -> 41 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 1444 -> 1276 s, shuffle 3.78 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.64 GB, longest task 67 -> 34 s, peak JVM execution memory of a task 671 -> 470 MB.

@@ -60,11 +60,21 @@ def price_changes(items: DataFrame, groups: DataFrame, before: str | _dt.date, n
 
 
 def listed_periods(items: DataFrame) -> DataFrame:
-    """``drug_code, src_line, valid_from, start, end, price`` for every record with
-    readable bounds that holds a day; ``start`` and ``end`` are dates, ``valid_from`` is the number as given."""
+    """``drug_code, src_line, valid_from, start, end, price`` for every record; ``start`` and
+    ``end`` are dates, ``valid_from`` is the number as given.
+
+    A record holds a day only if ``start <= end``, which is false or null for the
+    others. They are best left out after an aggregation: Spark moves an earlier filter
+    to the scan and works out both dates there once more.
+    """
     require_columns(items, ("drug_code", "src_line", "valid_from", "valid_to", "price"), "items")
     start, end = first_roc_day(number("valid_from")), last_roc_day(number("valid_to"))
-    return items.select("drug_code", "src_line", number("valid_from").alias("valid_from"), start.alias("start"), end.alias("end"), number("price").alias("price")).where("start <= end")
+    return items.select("drug_code", "src_line", number("valid_from").alias("valid_from"), start.alias("start"), end.alias("end"), number("price").alias("price"))
+
+
+def listed_in_years(items: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Without the records that hold no day of the ROC years ``first`` to ``last``."""
+    return items.where((number("valid_to") >= first * F.lit(10_000.0)) & (number("valid_from") < (last + F.lit(1.0)) * F.lit(10_000.0)))
 
 
 def unlisted_gaps(items: DataFrame, groups: DataFrame) -> DataFrame:
@@ -73,7 +83,7 @@ def unlisted_gaps(items: DataFrame, groups: DataFrame) -> DataFrame:
     Of the periods that start on one day only the longest matters, so a group has
     at most one row per calendar day, however many products it holds.
     """
-    periods = groups.join(listed_periods(items), "drug_code").groupBy("shortage_group_key", "start").agg(F.max("end").alias("end"))
+    periods = groups.join(listed_periods(items).where("start <= end"), "drug_code").groupBy("shortage_group_key", "start").agg(F.max("end").alias("end"))
     before = Window.partitionBy("shortage_group_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     gaps = periods.withColumn("gap_start", F.date_add(F.max("end").over(before), 1)).where("start > gap_start")
     return gaps.select(
@@ -88,9 +98,10 @@ def price_stretches(items: DataFrame) -> DataFrame:
     stretch one record gives the price, as in :func:`prices_at`. Equal periods are
     merged first, so repeated records add nothing.
     """
-    period = F.struct("valid_from", (-F.col("src_line")).alias("line"), "start", "end", "price")
-    merged = listed_periods(items).groupBy("drug_code", "start", "end").agg(F.max(period).alias("p"))
-    codes = merged.groupBy("drug_code").agg(F.collect_list("p").alias("periods"))
+    record = F.struct("valid_from", (-F.col("src_line")).alias("line"), "price")
+    merged = listed_periods(items).groupBy("drug_code", "start", "end").agg(F.max(record).alias("r"))
+    period = F.struct("r.valid_from", "r.line", "start", "end", "r.price")
+    codes = merged.groupBy("drug_code").agg(F.filter(F.collect_list(period), lambda p: p.start <= p.end).alias("periods"))
     edges = F.array_sort(F.array_distinct(F.flatten(F.transform("periods", lambda p: F.array(p.start, F.date_add(p.end, 1))))))
 
     def stretch(day: Column, i: Column) -> Column:

@@ -40,6 +40,10 @@ MASTER_COLUMNS = (
     "matched_license",
 )
 
+# What a product's current version, license and shortage group depend on.
+GROUP_ITEM_COLUMNS = ("drug_code", "src_line", "valid_from", "valid_to", "composition", "dosage_form", "atc_code", "license_url")
+GROUP_LICENSE_COLUMNS = ("license_number", "src_line", "main_ingredients", "dosage_form")
+
 UNKNOWN = "UNKNOWN"
 
 

@@ -342,9 +342,13 @@ def reimbursement_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def annual_spend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reimbursement spending per group and claim year."""
+    """Reimbursement spending per group and claim year. Prices of years before or after all claims are left out."""
     s = Sources.load(spark, source_dir)
-    return L.annual_spend(s.items, D.linked_claims(s.claims, M.product_master(s.items, s.licenses)))
+    year = T.number("claim_year").try_cast("int")
+    years = s.claims.select(F.struct(F.min(year).alias("first"), F.max(year).alias("last"))).scalar()
+    priced = L.listed_in_years(s.items, years.getField("first"), years.getField("last"))
+    g = s.for_groups()
+    return L.annual_spend(priced, D.linked_claims(s.claims, M.product_master(g.items, g.licenses)))
 
 
 def manufacturer_exit_scenario(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -59,6 +59,16 @@ class Sources:
                 found[table] = extracts.sparkSession.createDataFrame([], schema(table))
         return cls(found[ITEMS], found[LICENSES], found[CLAIMS], found[RECALLS])
 
+    def for_groups(self) -> "Sources":
+        """The same sources for jobs that only ask which group a product is in.
+
+        Items and licenses keep the columns that decide it. A master made from them has
+        the same codes and groups, carries no other texts through its shuffles and
+        leaves their fields null.
+        """
+        kept = lambda df, columns: df.select(*[c for c in columns if c in df.columns])
+        return Sources(kept(self.items, M.GROUP_ITEM_COLUMNS), kept(self.licenses, M.GROUP_LICENSE_COLUMNS), self.claims, self.recalls)
+
     def known_at(self, day: str | _dt.date) -> "Sources":
         """What was known on a past day: recalls dated up to it, and claims of years that had ended. Items and licenses stay as they are."""
         tomorrow = F.date_add(as_date(day), 1)

@@ -156,3 +156,30 @@ def test_spending_meets_one_row_per_code(spark):
     )
     got = {r.claim_year: (r.claim_qty, r.spend, r.unpriced_qty) for r in L.annual_spend(items, claims).collect()}
     assert got == {110: (10.0, 20.0, 0.0), 111: (11.0, 40.0, 1.0), 2_000_000_000: (5.0, 0.0, 5.0)}
+
+
+def test_spending_reads_only_what_it_needs(spark, tmp_dir):
+    from shortfall.plans import jobs
+
+    item = {"chinese_name": "x", "vendor": "v", "plant_name": "p", "license_url": "http://x?licId=01012345"}
+    periods = [("A", "1100101", "1101231", "9"), ("A", "1120101", "1120630", "2"), ("A", "1120701", "9991231", "4"), ("A", "1120701", "9991231", "5"),
+               ("A", "1150101", "9991231", "7"), ("B", "N/A", None, "1"), ("B", "1130631", "1130631", "3"), ("C", "990101", "1111231", "1")]
+    rows = {
+        "benefit_items": [item | {"drug_code": c, "composition": None if c == "B" else f"{c} 1MG", "valid_from": f, "valid_to": t, "price": p} for c, f, t, p in periods],
+        "drug_licenses": [{"license_number": "第012345號", "main_ingredients": "X", "dosage_form": "f"}],
+        "benefit_claims": [{"claim_year": y, "drug_code": c, "bundled_qty_total": "10"} for y, c in (("113.9", "A "), ("113.9", "A"), ("114", "A"), ("113", "B"), ("113", "C"), (None, "A"), ("114", "D"))],
+        "drug_recalls": [{}],
+    }
+    for name, data in rows.items():
+        table(spark, name, data).write.parquet(f"{tmp_dir}/{name}.parquet")
+    spent = jobs.annual_spend(spark, tmp_dir)
+    assert sorted(map(tuple, spent.collect())) == [
+        ("X|F|A 1MG|UNKNOWN", 113, 20.0, 80.0, 0.0), ("X|F|A 1MG|UNKNOWN", 114, 10.0, 40.0, 0.0),
+        ("X|F|C 1MG|UNKNOWN", 113, 10.0, 0.0, 10.0), ("X|F|UNKNOWN|UNKNOWN", 113, 10.0, 0.0, 10.0)]
+    plan = spent._jdf.queryExecution().optimizedPlan().toString()
+    assert not any(f"{c}, {c}#" in plan for c in ("chinese_name", "vendor", "plant_name"))
+    full, narrow = Sources.load(spark, tmp_dir), Sources.load(spark, tmp_dir).for_groups()
+    groups = lambda s: sorted(map(tuple, Pipeline(s).master.select("drug_code", "shortage_group_key").collect()))
+    assert groups(full) == groups(narrow)
+    listed = L.listed_in_years(full.items, F.lit(113), F.lit(114)).select("src_line").collect()
+    assert sorted(r[0] for r in listed) == [2, 3, 6]
