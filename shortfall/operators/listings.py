@@ -77,13 +77,29 @@ def listed_in_years(items: DataFrame, first: Column, last: Column) -> DataFrame:
     return items.where((number("valid_to") >= first * F.lit(10_000.0)) & (number("valid_from") < (last + F.lit(1.0)) * F.lit(10_000.0)))
 
 
+def unbroken_periods(items: DataFrame) -> DataFrame:
+    """``drug_code, start, end`` of each run of days on which a code is listed without a break.
+
+    Of a code's periods that start on one day only the longest is kept before they
+    are put in order, so a code has at most one row per calendar day there.
+    """
+    periods = listed_periods(items).groupBy("drug_code", "start").agg(F.max("end").alias("end")).where("start <= end")
+    code = Window.partitionBy("drug_code").orderBy("start")
+    reached = F.max("end").over(code.rowsBetween(Window.unboundedPreceding, -1))
+    last = F.max("end").over(code.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    first = periods.select("drug_code", "start", reached.alias("reached"), last.alias("last")).where("reached is null or start > date_add(reached, 1)")
+    # a run ends on the day that had been reached when the next one begins
+    return first.select("drug_code", "start", F.coalesce(F.lead("reached").over(code), "last").alias("end"))
+
+
 def unlisted_gaps(items: DataFrame, groups: DataFrame) -> DataFrame:
     """Runs of days on which no code of a group is listed, though some were before and after.
 
-    Of the periods that start on one day only the longest matters, so a group has
-    at most one row per calendar day, however many products it holds.
+    Codes bring one row per unbroken run of listed days, which are far fewer than
+    their records. Of the runs that start on one day only the longest matters, so a
+    group has at most one row per calendar day, however many products it holds.
     """
-    periods = groups.join(listed_periods(items).where("start <= end"), "drug_code").groupBy("shortage_group_key", "start").agg(F.max("end").alias("end"))
+    periods = groups.join(unbroken_periods(items), "drug_code").groupBy("shortage_group_key", "start").agg(F.max("end").alias("end"))
     before = Window.partitionBy("shortage_group_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     gaps = periods.withColumn("gap_start", F.date_add(F.max("end").over(before), 1)).where("start > gap_start")
     return gaps.select(

@@ -337,8 +337,8 @@ def listing_price_changes(spark: SparkSession, source_dir: str, before: str = "2
 
 def reimbursement_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Periods in which none of a group's products was reimbursed, though some were before and after."""
-    p = _p(spark, source_dir)
-    return L.unlisted_gaps(p.src.items, p.master.select("drug_code", "shortage_group_key"))
+    s = Sources.load(spark, source_dir)
+    return L.unlisted_gaps(s.items, Pipeline(s.for_groups()).master.select("drug_code", "shortage_group_key"))
 
 
 def annual_spend(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -183,3 +183,31 @@ def test_spending_reads_only_what_it_needs(spark, tmp_dir):
     assert groups(full) == groups(narrow)
     listed = L.listed_in_years(full.items, F.lit(113), F.lit(114)).select("src_line").collect()
     assert sorted(r[0] for r in listed) == [2, 3, 6]
+
+
+def test_gaps_from_unbroken_periods_equal_brute_force(spark):
+    import datetime as dt
+
+    r = random.Random(4)
+    first = dt.date(2023, 12, 1)
+    roc = lambda n: str((first + dt.timedelta(n)).year - 1911) + (first + dt.timedelta(n)).strftime("%m%d")
+    rows, days = [{"drug_code": "C1", "valid_from": "N/A", "valid_to": "1130101"}, {"drug_code": "C2", "valid_from": "1121201"}], {}
+    for _ in range(60):
+        code, start, length = f"C{r.randrange(12)}", r.randrange(120), r.randrange(-3, 12)  # some end before they start
+        rows += [{"drug_code": code, "valid_from": roc(start), "valid_to": roc(start + length)}] * r.choice([1, 1, 2])
+        days.setdefault(code, set()).update(range(start, start + length + 1))
+    items = table(spark, "benefit_items", rows)
+
+    def runs(held):
+        starts, ends = [sorted(d for d in held if d + step not in held) for step in (-1, 1)]
+        return list(zip(starts, ends))
+
+    number = lambda day: (day - first).days
+    got = sorted((x.drug_code, number(x.start), number(x.end)) for x in L.unbroken_periods(items).collect())
+    assert got == sorted((code, *run) for code, held in days.items() for run in runs(held)) and len(got) < len(rows)
+    groups = spark.createDataFrame([(f"C{i}", f"G{i % 4}") for i in range(12)], "drug_code string, shortage_group_key string")
+    want = []
+    for g in range(4):
+        held = runs(set().union(*(days.get(f"C{i}", set()) for i in range(g, 12, 4))))
+        want += [(f"G{g}", end + 1, start - 1, start - end - 1) for (_, end), (start, _) in zip(held, held[1:])]
+    assert sorted((x.shortage_group_key, number(x.gap_start), number(x.gap_end), x.days) for x in L.unlisted_gaps(items, groups).collect()) == want
